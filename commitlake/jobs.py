@@ -10,9 +10,23 @@ live in ``commitlake.operators``, ``commitlake.plans`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from commitlake.operators import gold, silver
-from commitlake.sources.tables import read_bronze
+from pyspark.sql import functions as F
+
+from commitlake.operators import analytics, corrected, forks, gold, incremental, quality, silver
+from commitlake.plans import build, refresh, storage, views
+from commitlake.plans.storage import TableStore
+from commitlake.streaming import streams
+from commitlake.sources import archive
+from commitlake.sources.tables import (
+    ARCHIVE,
+    BRONZE,
+    PRIOR_CONTRIBUTIONS,
+    fresh_work_dir,
+    read_bronze,
+    read_table,
+    shared_dir,
+    table_path,
+)
 
 AS_OF = gold.DEFAULT_AS_OF
 
@@ -149,3 +163,348 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.freshness_report(Silver.load(spark, data_dir).pushes, AS_OF)
+
+
+# --- data quality -----------------------------------------------------------
+
+def _check_relations(s: Silver, as_of=AS_OF) -> dict[str, DataFrame]:
+    daily = s.daily(as_of, ordered=False)
+    return {
+        "raw_events": s.bronze,
+        "typed_events": s.typed,
+        "push_events": s.pushes,
+        "push_commits": s.commits,
+        "repo_dimension": s.repos(as_of),
+        "daily_activity": daily,
+        "user_contributions": gold.user_contributions(s.pushes, as_of),
+        "team_performance": s.team_performance(),
+        "quality_metrics": gold.quality_metrics(s.pushes, as_of, ordered=False),
+    }
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.not_null_counts(_check_relations(Silver.load(spark, data_dir)))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_values(_check_relations(Silver.load(spark, data_dir)))
+
+
+def check_unique_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.composite_key_duplicates(Silver.load(spark, data_dir).daily(ordered=False))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unaccepted_values(_check_relations(Silver.load(spark, data_dir)))
+
+
+def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.non_positive_counts(_check_relations(Silver.load(spark, data_dir)))
+
+
+def check_is_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unreadable_timestamps(Silver.load(spark, data_dir).typed)
+
+
+def check_push_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.push_rule_violations(Silver.load(spark, data_dir).pushes, AS_OF)
+
+
+def check_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bronze_row_problems(Silver.load(spark, data_dir).bronze)
+
+
+def test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check in one run.
+
+    Push and typed events feed most checks; they are checkpointed once to the
+    shared folder so each is parsed a single time and the suite's plan does
+    not repeat their lineage.
+    """
+    s = Silver.load(spark, data_dir)
+    shared_dir(spark)
+    s._pushes = s.pushes.checkpoint()
+    relations = _check_relations(s)
+    relations["typed_events"] = relations["typed_events"].checkpoint()
+    return quality.test_suite(relations, AS_OF)
+
+
+# --- incremental ------------------------------------------------------------
+
+def _prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PRIOR_CONTRIBUTIONS)
+
+
+def _landed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive lines as they would land (earliest delivery per file), as bronze."""
+    return archive.landed_documents(read_table(spark, data_dir, ARCHIVE))
+
+
+def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    return incremental.refresh_window(s.pushes, _prior(spark, data_dir))
+
+
+def incremental_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert contributions from newly arrived archive documents into the stored table.
+
+    The result is written as a new snapshot beside (never over) the target.
+    """
+    prepare_session(spark)
+    batch = gold.user_contributions(silver.push_events(_landed_bronze(spark, data_dir)), AS_OF)
+    result = incremental.delete_insert(_prior(spark, data_dir), batch)
+    store = TableStore(spark, fresh_work_dir(spark, "contributions"))
+    return store.replace("user_contributions_snapshot", result)
+
+
+def contributions_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    return incremental.corrected_refresh(s.pushes, _prior(spark, data_dir), AS_OF)
+
+
+def late_pushes_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    pushes = silver.push_events(_landed_bronze(spark, data_dir))
+    return incremental.pushes_behind_cutoff(pushes, _prior(spark, data_dir))
+
+
+def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "incremental-build"))
+    return build.incremental_build(spark, s.bronze, store, AS_OF, _prior(spark, data_dir))
+
+
+def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "full-build"))
+    return build.full_build(spark, s.bronze, store, AS_OF)
+
+
+# --- opt-in corrections -----------------------------------------------------
+
+def repo_dimension_fork_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    return gold.repo_dimension(s.pushes, s.forks, AS_OF, fork_match="id")
+
+
+def repo_health_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.repo_health(Silver.load(spark, data_dir).commits, keys=("push_repo_owner", "push_repo_name"))
+
+
+def daily_activity_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    merged = silver.merged_events(s.pushes, s.forks, with_owner=True)
+    return gold.daily_activity(merged, AS_OF, keys=("repo_owner", "repo_name"), ordered=False)
+
+
+def team_activity_event_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    return corrected.team_activity_event_level(s.pushes, s.forks)
+
+
+# --- reports ----------------------------------------------------------------
+
+def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver.load(spark, data_dir)
+    return analytics.repo_activity_summary(s.pushes, s.forks)
+
+
+def branch_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.branch_activity(Silver.load(spark, data_dir).pushes)
+
+
+def author_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.author_daily_commits(Silver.load(spark, data_dir).commits)
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_deliveries(Silver.load(spark, data_dir).bronze)
+
+
+def identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.identity_changes(Silver.load(spark, data_dir).bronze)
+
+
+def event_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_type_daily(Silver.load(spark, data_dir).typed)
+
+
+def pull_request_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.pull_request_daily(Silver.load(spark, data_dir).bronze)
+
+
+def issue_label_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.issue_label_daily(Silver.load(spark, data_dir).bronze)
+
+
+def recording_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.recording_lag_daily(Silver.load(spark, data_dir).bronze)
+
+
+def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_activity_profile(Silver.load(spark, data_dir).pushes)
+
+
+def weekly_top_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekly_top_repositories(Silver.load(spark, data_dir).pushes)
+
+
+def repeated_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeated_commits(Silver.load(spark, data_dir).commits)
+
+
+def team_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.team_spelling_conflicts(Silver.load(spark, data_dir).teams())
+
+
+def short_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.short_name_collisions(Silver.load(spark, data_dir).repos())
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_daily_active_users(Silver.load(spark, data_dir).merged)
+
+
+def approx_repo_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_repo_contributors(Silver.load(spark, data_dir).commits)
+
+
+def approx_message_length_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_message_length_median(Silver.load(spark, data_dir).commits)
+
+
+def fork_network_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forks.fork_network_roots(Silver.load(spark, data_dir).forks)
+
+
+def fork_network_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forks.fork_network_sizes(fork_network_roots(spark, data_dir))
+
+
+# --- stored layouts and views ---------------------------------------------
+
+def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fork events as a live named view over the bronze folder."""
+    prepare_session(spark)
+    return views.register_fork_events_view(spark, table_path(data_dir, BRONZE))
+
+
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-commit table stored as a table, replaced in full on each run."""
+    s = Silver.load(spark, data_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "tables"))
+    return store.replace("push_commits", s.commits)
+
+
+def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged feed stored partitioned by event date; read back with the date column."""
+    s = Silver.load(spark, data_dir)
+    path = fresh_work_dir(spark, "merged-by-date")
+    feed = storage.with_activity_date(s.merged, F.col("event_created_at"))
+    storage.write_partitioned_by_date(feed, path, "activity_date")
+    return storage.read_partitioned(spark, path, feed.schema)
+
+
+def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity partitioned by date, files clustered by repository name."""
+    s = Silver.load(spark, data_dir)
+    path = fresh_work_dir(spark, "daily-clustered")
+    daily = s.daily(ordered=False)
+    storage.write_partitioned_by_date(daily, path, "activity_date", cluster_by=["repo_name"])
+    return storage.read_partitioned(spark, path, daily.schema).select(*daily.columns)
+
+
+def daily_activity_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build daily activity, land the archive, then rewrite only touched date partitions."""
+    s = Silver.load(spark, data_dir)
+    work = fresh_work_dir(spark, "daily-refresh")
+    table = f"{work}/daily_activity"
+    daily = s.daily(ordered=False)
+    storage.write_partitioned_by_date(daily, table, "activity_date")
+
+    landing = archive.ArchiveLanding(spark, f"{work}/bronze_landed", f"{work}/ledger", f"{work}/quarantine")
+    landing.land(read_table(spark, data_dir, ARCHIVE))
+    appended = landing.committed_rows().select("event_data", "event_time")
+    refresh.refresh_daily_partitions(s.bronze, appended, table, AS_OF)
+    return storage.read_partitioned(spark, table, daily.schema).select(*daily.columns)
+
+
+# --- landing ----------------------------------------------------------------
+
+def _landing(spark: SparkSession, work: str) -> archive.ArchiveLanding:
+    return archive.ArchiveLanding(spark, f"{work}/bronze_landed", f"{work}/ledger", f"{work}/quarantine")
+
+
+def land_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new archive files into bronze; returns the rows appended by this run."""
+    prepare_session(spark)
+    landing = _landing(spark, fresh_work_dir(spark, "landing"))
+    landing.land(read_table(spark, data_dir, ARCHIVE))
+    return landing.committed_rows()
+
+
+def restart_landing_after_stop(spark: SparkSession, data_dir: str, files_per_run: int = 7) -> DataFrame:
+    """Land the archive over several runs that each stop after ``files_per_run`` files.
+
+    Each run resumes from the ledger written by the previous ones; the union of
+    what they committed is returned and equals one uninterrupted landing.
+    """
+    prepare_session(spark)
+    landing = _landing(spark, fresh_work_dir(spark, "landing-restart"))
+    lines = read_table(spark, data_dir, ARCHIVE)
+    while landing.land(lines, max_files=files_per_run, files_per_commit=3) > 0:
+        pass
+    return landing.committed_rows()
+
+
+# --- streaming --------------------------------------------------------------
+
+def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return streams.stream_source(spark, data_dir, read_bronze(spark, data_dir).schema, f"{BRONZE}.parquet")
+
+
+def stream_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-typed")
+    streams.stream_to_files(streams.typed_events_stream(_bronze_stream(spark, data_dir)), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_fork_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-forks")
+    streams.stream_to_files(streams.fork_events_stream(_bronze_stream(spark, data_dir)), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-daily")
+    job = streams.DailyActivityStream(spark, f"{work}/facts", f"{work}/result", AS_OF)
+    streams.run_foreach_batch(_bronze_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
+    return job.result()
+
+
+def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-quality")
+    job = streams.QualityMetricsStream(spark, f"{work}/facts", f"{work}/result", AS_OF)
+    streams.run_foreach_batch(_bronze_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
+    return job.result()
+
+
+def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    schema = read_table(spark, data_dir, ARCHIVE).schema
+    return streams.stream_source(spark, data_dir, schema, f"{ARCHIVE}.parquet")
+
+
+def stream_land_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-landing")
+    landing = _landing(spark, work)
+    streams.run_foreach_batch(_archive_stream(spark, data_dir), streams.landing_handler(landing), f"{work}/checkpoint")
+    return landing.committed_rows()
+
+
+def stream_contributions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-upsert")
+    job = streams.ContributionsUpsertStream(spark, _landing(spark, work), f"{work}/contributions", _prior(spark, data_dir), AS_OF)
+    streams.run_foreach_batch(_archive_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
+    return job.result()

@@ -181,7 +181,12 @@ def push_events(bronze: DataFrame) -> DataFrame:
     commit rows and regrouping them, which would move each commit m times
     through the shuffle.
     """
-    grouped = push_deliveries(bronze).groupBy(*PUSH_IDENTITY).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    return push_events_from_deliveries(push_deliveries(bronze))
+
+
+def push_events_from_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Collapse typed push deliveries equal in all identity values into push rows."""
+    grouped = deliveries.groupBy(*PUSH_IDENTITY).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     commits = parse_commits(F.col("push_commits_array"))
     parsed = F.flatten(F.transform(commits, lambda c: F.array_repeat(_commit_struct(c), F.col("_copies"))))
     return grouped.select(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit(dt.date(1970, 1, 1))
+EPOCH = dt.date(1970, 1, 1)
 
 
 def as_of_literal(as_of: dt.datetime | str) -> Column:
@@ -23,7 +23,7 @@ def hour_index(ts: Column) -> Column:
     Built from the date and the hour of day so it does not depend on the session
     time zone.
     """
-    return (F.datediff(F.to_date(ts), EPOCH).cast("bigint") * 24 + F.hour(ts)).cast("bigint")
+    return (F.datediff(F.to_date(ts), F.lit(EPOCH)).cast("bigint") * 24 + F.hour(ts)).cast("bigint")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -22,7 +22,11 @@ from commitlake.operators.gold import (
     qualifying_contributions,
 )
 
-LATE_ALLOWANCE = F.expr("INTERVAL 24 HOURS")
+LATE_ALLOWANCE_HOURS = 24
+
+
+def _allowance() -> Column:
+    return F.expr(f"INTERVAL {LATE_ALLOWANCE_HOURS} HOURS")
 
 
 def high_water_mark(target: DataFrame) -> Column:
@@ -32,13 +36,13 @@ def high_water_mark(target: DataFrame) -> Column:
 
 def refresh_cutoff(target: DataFrame) -> Column:
     """Start of the refresh window: high-water mark less exactly 24 hours."""
-    return high_water_mark(target) - LATE_ALLOWANCE
+    return high_water_mark(target) - _allowance()
 
 
 def capped_cutoff(target: DataFrame, as_of) -> Column:
     """Cutoff from the mark capped at ``as_of``, so a future-dated row cannot skip real data."""
     mark = F.least(high_water_mark(target), as_of_literal(as_of))
-    return mark - LATE_ALLOWANCE
+    return mark - _allowance()
 
 
 def refresh_window(pushes: DataFrame, target: DataFrame) -> DataFrame:

@@ -1,0 +1,223 @@
+"""Independent DuckDB statements of what several models return.
+
+They run over the input tables registered as views under their own names
+(``raw_events``, ``prior_contributions``) and are written directly from the
+model definitions, without the Spark code, so tests can compare the two.
+``AS_OF`` is the fixed build timestamp the jobs use.
+"""
+
+from __future__ import annotations
+
+AS_OF = "TIMESTAMP '2024-03-31 12:00:00'"
+
+# Typed pushes, forks and the merged feed, shared by the statements below.
+_SILVER = r"""
+WITH docs AS (
+  SELECT event_data, event_time
+  FROM raw_events
+  WHERE json_valid(event_data) AND json_type(event_data) = 'OBJECT'
+), typed AS (
+  SELECT
+    event_data,
+    json_extract_string(event_data, '$.id') AS event_id,
+    json_extract(event_data, '$.id') IS NOT NULL AS has_id,
+    json_extract_string(event_data, '$.type') AS event_type,
+    json_extract_string(event_data, '$.public') AS public_text,
+    json_extract_string(event_data, '$.created_at') AS created_text,
+    CASE WHEN regexp_matches(json_extract_string(event_data, '$.created_at'),
+                             '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})?$')
+         THEN TRY_CAST(regexp_extract(json_extract_string(event_data, '$.created_at'),
+                             '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})?$', 1) AS TIMESTAMP)
+    END AS created_at,
+    TRY_CAST(json_extract_string(event_data, '$.actor.id') AS BIGINT) AS user_id,
+    json_extract_string(event_data, '$.actor.login') AS user_login,
+    json_extract_string(event_data, '$.actor.display_login') AS display_login,
+    json_extract_string(event_data, '$.actor.avatar_url') AS avatar_url,
+    TRY_CAST(json_extract_string(event_data, '$.repo.id') AS BIGINT) AS repo_id,
+    json_extract_string(event_data, '$.repo.name') AS full_name,
+    json_extract_string(event_data, '$.payload.push_id') AS push_id_text,
+    json_extract_string(event_data, '$.payload.repository_id') AS repository_id_text,
+    json_extract_string(event_data, '$.payload.ref') AS ref,
+    json_extract_string(event_data, '$.payload.head') AS head,
+    json_extract_string(event_data, '$.payload.before') AS before_sha,
+    json_extract_string(event_data, '$.payload.size') AS size_text,
+    json_extract_string(event_data, '$.payload.distinct_size') AS distinct_size_text,
+    json_extract(event_data, '$.payload.commits') AS commits,
+    TRY_CAST(json_extract_string(event_data, '$.payload.forkee.id') AS BIGINT) AS forkee_id
+  FROM docs
+), pushes AS (
+  SELECT
+    event_id, event_type, public_text, created_at, user_id, user_login, display_login, avatar_url, repo_id,
+    CASE WHEN full_name IS NULL THEN NULL ELSE coalesce(split_part(full_name, '/', 1), '') END AS repo_owner,
+    CASE WHEN full_name IS NULL THEN NULL ELSE coalesce(split_part(full_name, '/', 2), '') END AS repo_name,
+    push_id_text, repository_id_text, ref,
+    replace(ref, 'refs/heads/', '') AS branch_name,
+    head, before_sha, size_text, distinct_size_text, CAST(commits AS VARCHAR) AS commits_text,
+    json_array_length(commits) AS number_of_commits,
+    count(*) AS copies
+  FROM typed
+  WHERE event_type = 'PushEvent' AND has_id AND json_type(commits) = 'ARRAY' AND json_array_length(commits) > 0
+  GROUP BY ALL
+), forks AS (
+  SELECT event_id, created_at, user_id, user_login, repo_id, full_name AS original_repo,
+         CASE WHEN full_name IS NULL THEN NULL ELSE coalesce(split_part(full_name, '/', 1), '') END AS repo_owner,
+         CASE WHEN full_name IS NULL THEN NULL ELSE coalesce(split_part(full_name, '/', 2), '') END AS repo_name,
+         forkee_id
+  FROM typed
+  WHERE event_type = 'ForkEvent' AND has_id
+), push_commit_rows AS (
+  SELECT p.event_id, p.created_at, p.user_login, p.repo_owner, p.repo_name, p.branch_name,
+         json_extract_string(c.value, '$.sha') AS commit_sha,
+         json_extract_string(c.value, '$.message') AS commit_message,
+         json_extract_string(c.value, '$.author.email') AS author_email
+  FROM pushes p, json_each(p.commits_text) c
+), merged AS (
+  SELECT event_id, created_at AS event_created_at, user_login, repo_name, branch_name,
+         'Push' AS activity_type, CAST(count(DISTINCT commit_sha) AS BIGINT) AS metric_value
+  FROM push_commit_rows
+  WHERE event_id IS NOT NULL AND created_at IS NOT NULL AND user_login IS NOT NULL
+  GROUP BY event_id, created_at, user_login, repo_name, branch_name
+  UNION ALL
+  SELECT event_id, created_at, user_login, repo_name, NULL, 'Fork', 1
+  FROM forks
+  WHERE event_id IS NOT NULL AND created_at IS NOT NULL AND user_login IS NOT NULL
+)
+"""
+
+DAILY_ACTIVITY_SQL = _SILVER + f"""
+SELECT CAST(event_created_at AS DATE) AS activity_date, repo_name,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT CASE WHEN activity_type = 'Push' THEN event_id END) AS BIGINT) AS push_events,
+       CAST(count(DISTINCT CASE WHEN activity_type = 'Fork' THEN event_id END) AS BIGINT) AS fork_events,
+       CAST(count(DISTINCT user_login) AS BIGINT) AS active_users,
+       {AS_OF} AS updated_at
+FROM merged
+WHERE event_created_at IS NOT NULL AND repo_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+USER_CONTRIBUTIONS_SQL = _SILVER + f"""
+SELECT user_id, user_login,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS total_contributions,
+       CAST(count(DISTINCT repo_id) AS BIGINT) AS repos_contributed_to,
+       min(created_at) AS first_contribution_date,
+       max(created_at) AS last_contribution_date,
+       {AS_OF} AS updated_at
+FROM pushes
+WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL
+  AND repo_id IS NOT NULL AND created_at IS NOT NULL
+GROUP BY user_id, user_login
+"""
+
+REPO_HEALTH_SQL = _SILVER + """
+, per_name AS (
+  SELECT repo_name,
+         CAST(count(DISTINCT commit_sha) AS BIGINT) AS total_commits,
+         CASE WHEN max(created_at) IS NULL THEN NULL
+              ELSE greatest(1, date_diff('day', CAST(min(created_at) AS DATE), CAST(max(created_at) AS DATE))) END AS days_active,
+         avg(length(commit_message)) AS avg_commit_message_length,
+         CAST(count(DISTINCT author_email) AS BIGINT) AS unique_contributors
+  FROM push_commit_rows
+  WHERE repo_name IS NOT NULL
+  GROUP BY repo_name
+)
+SELECT repo_name, total_commits, CAST(days_active AS BIGINT) AS days_active,
+       CAST(total_commits AS DOUBLE) / days_active AS commits_per_day,
+       CAST(avg_commit_message_length AS DOUBLE) AS avg_commit_message_length, unique_contributors
+FROM per_name
+"""
+
+QUALITY_METRICS_SQL = _SILVER + f"""
+, per_day AS (
+  SELECT date_trunc('day', created_at) AS metric_date,
+         count(*) AS total_events,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+         CAST(count(DISTINCT repo_id) AS BIGINT) AS unique_repositories,
+         sum(number_of_commits) AS commit_sum,
+         0 AS events_without_commits,
+         count(*) FILTER (WHERE repo_owner IS NULL OR repo_name IS NULL) AS events_without_repo_info
+  FROM pushes
+  GROUP BY 1
+)
+SELECT CAST(metric_date AS TIMESTAMP) AS metric_date, CAST(total_events AS BIGINT) AS total_events,
+       unique_users, unique_repositories,
+       ((200 * commit_sum + total_events) // (2 * total_events)) / 100.0 AS avg_commits_per_push,
+       CAST(events_without_commits AS BIGINT) AS events_without_commits,
+       CAST(events_without_repo_info AS BIGINT) AS events_without_repo_info,
+       ((200 * 100 * (events_without_commits + events_without_repo_info) + total_events) // (2 * total_events)) / 100.0 AS error_rate,
+       CASE WHEN 100 * (events_without_commits + events_without_repo_info) < total_events THEN 'Excellent'
+            WHEN 100 * (events_without_commits + events_without_repo_info) < 5 * total_events THEN 'Good'
+            WHEN 100 * (events_without_commits + events_without_repo_info) < 10 * total_events THEN 'Fair'
+            ELSE 'Poor' END AS quality_rating,
+       {AS_OF} AS last_updated
+FROM per_day
+"""
+
+TEAM_PUSH_CADENCE_SQL = _SILVER + """
+, gaps AS (
+  SELECT lower(trim(repo_owner)) AS team_key,
+         date_diff('hour', date_trunc('hour', created_at),
+                   date_trunc('hour', lead(created_at) OVER (PARTITION BY repo_owner ORDER BY created_at))) AS gap
+  FROM pushes
+  WHERE repo_owner IS NOT NULL AND created_at IS NOT NULL
+)
+SELECT team_key, CAST(avg(gap) AS DOUBLE) AS avg_hours_between_commits
+FROM gaps
+GROUP BY team_key
+"""
+
+HOURLY_ACTIVITY_PROFILE_SQL = _SILVER + """
+SELECT CAST(isodow(created_at) AS BIGINT) AS weekday, CAST(hour(created_at) AS BIGINT) AS hour,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS pushes,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS pushers,
+       CAST(sum(number_of_commits) AS BIGINT) AS commits
+FROM pushes
+WHERE created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FRESHNESS_REPORT_SQL = _SILVER + f"""
+, agg AS (SELECT max(created_at) AS latest_event_time, CAST(count(*) AS BIGINT) AS total_events FROM pushes)
+SELECT latest_event_time, total_events,
+       CAST(date_diff('hour', date_trunc('hour', latest_event_time), date_trunc('hour', {AS_OF})) AS BIGINT) AS hours_since_last_event,
+       CASE WHEN date_diff('hour', date_trunc('hour', latest_event_time), date_trunc('hour', {AS_OF})) <= 24 THEN 'Fresh'
+            WHEN date_diff('hour', date_trunc('hour', latest_event_time), date_trunc('hour', {AS_OF})) <= 48 THEN 'Stale'
+            ELSE 'Very Stale' END AS freshness_status,
+       CASE WHEN date_diff('hour', date_trunc('hour', latest_event_time), date_trunc('hour', {AS_OF})) <= 24 THEN chr(9989)
+            WHEN date_diff('hour', date_trunc('hour', latest_event_time), date_trunc('hour', {AS_OF})) <= 48 THEN chr(9888) || chr(65039)
+            ELSE chr(10060) END AS status_icon
+FROM agg
+"""
+
+REPO_DIMENSION_SQL = _SILVER + f"""
+, names AS (
+  SELECT DISTINCT repo_id, repo_name, repo_owner FROM pushes
+  WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL AND repo_owner IS NOT NULL
+), activity AS (
+  SELECT repo_id, min(created_at) AS first_activity_date, max(created_at) AS last_activity_date,
+         CAST(count(DISTINCT event_id) AS BIGINT) AS total_events
+  FROM pushes WHERE repo_id IS NOT NULL GROUP BY repo_id
+), fork_counts AS (
+  SELECT original_repo, count(*) AS fork_count FROM forks WHERE original_repo IS NOT NULL GROUP BY original_repo
+)
+SELECT n.repo_id, n.repo_name, n.repo_owner, a.first_activity_date, a.last_activity_date, a.total_events,
+       CAST(coalesce(f.fork_count, 0) AS BIGINT) AS fork_count, {AS_OF} AS updated_at
+FROM names n
+LEFT JOIN activity a USING (repo_id)
+LEFT JOIN fork_counts f ON f.original_repo = n.repo_name
+"""
+
+FORK_EVENTS_COUNT_SQL = _SILVER + """
+SELECT CAST(count(*) AS BIGINT) AS fork_rows, CAST(count(DISTINCT event_id) AS BIGINT) AS fork_ids FROM forks
+"""
+
+ORACLE_SQL = {
+    "daily_activity": DAILY_ACTIVITY_SQL,
+    "user_contributions": USER_CONTRIBUTIONS_SQL,
+    "repo_health": REPO_HEALTH_SQL,
+    "quality_metrics": QUALITY_METRICS_SQL,
+    "team_push_cadence": TEAM_PUSH_CADENCE_SQL,
+    "hourly_activity_profile": HOURLY_ACTIVITY_PROFILE_SQL,
+    "freshness_report": FRESHNESS_REPORT_SQL,
+    "repo_dimension": REPO_DIMENSION_SQL,
+}

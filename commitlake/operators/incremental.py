@@ -41,7 +41,9 @@ def refresh_cutoff(target: DataFrame) -> Column:
 
 def capped_cutoff(target: DataFrame, as_of) -> Column:
     """Cutoff from the mark capped at ``as_of``, so a future-dated row cannot skip real data."""
-    mark = F.least(high_water_mark(target), as_of_literal(as_of))
+    hwm = high_water_mark(target)
+    # least() skips nulls, so an empty target must stay null explicitly.
+    mark = F.when(hwm.isNotNull(), F.least(hwm, as_of_literal(as_of)))
     return mark - _allowance()
 
 

@@ -1,0 +1,19 @@
+"""Spark models agree with independent DuckDB statements of the same models."""
+
+import pytest
+
+from commitlake import jobs
+from commitlake.operators.reference_sql import ORACLE_SQL
+from compare import duckdb_rows, rows_multiset, spark_rows
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_duckdb(spark, name, folder):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    s_cols, s_rows = spark_rows(getattr(jobs, name)(spark, data_dir))
+    d_cols, d_rows = duckdb_rows(ORACLE_SQL[name], data_dir)
+    assert s_cols == d_cols
+    assert rows_multiset(s_rows) == rows_multiset(d_rows)

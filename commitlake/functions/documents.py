@@ -111,8 +111,14 @@ def is_json_object(text: Column, doc: Column) -> Column:
 
 
 def with_document(df: DataFrame, text_col: str = "event_data") -> DataFrame:
-    """Add ``doc`` (parsed document, null when not a JSON object) and ``is_object``."""
-    parsed = df.withColumn("_doc", parse_document(F.col(text_col)))
+    """Add ``doc`` (parsed document, null when not a JSON object) and ``is_object``.
+
+    The parse is produced by a one-row generator. Filters on document fields
+    cannot be pushed below a generator, so Catalyst cannot copy the
+    ``from_json`` call into each predicate that reads a field: every document
+    is parsed once, however many fields the query filters on.
+    """
+    parsed = df.select("*", F.inline(F.array(F.struct(parse_document(F.col(text_col)).alias("_doc")))))
     ok = is_json_object(F.col(text_col), F.col("_doc"))
     return (
         parsed.withColumn("is_object", ok)
@@ -136,8 +142,8 @@ def as_bool(text: Column) -> Column:
 
 def as_wallclock(text: Column) -> Column:
     """created_at text to timestamp_ntz; an offset suffix is dropped, not applied."""
-    body = F.regexp_extract(text, CREATED_AT_PATTERN, 1)
-    return F.when(text.rlike(CREATED_AT_PATTERN), body.try_cast("timestamp_ntz"))
+    body = F.regexp_extract(text, CREATED_AT_PATTERN, 1)  # '' when the text does not match
+    return F.when(body != "", body.try_cast("timestamp_ntz"))
 
 
 def is_json_array(text: Column) -> Column:

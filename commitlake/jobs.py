@@ -443,17 +443,21 @@ def land_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.committed_rows()
 
 
-def restart_landing_after_stop(spark: SparkSession, data_dir: str, files_per_run: int = 7) -> DataFrame:
-    """Land the archive over several runs that each stop after ``files_per_run`` files.
+def restart_landing_after_stop(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
+    """Land the archive in runs that stop part-way, resuming from the ledger.
 
-    Each run resumes from the ledger written by the previous ones; the union of
-    what they committed is returned and equals one uninterrupted landing.
+    The first ``stops`` runs each stop after about a third of the files (two
+    commit units per run); the last run finishes. What the runs committed
+    together is returned and equals one uninterrupted landing.
     """
     prepare_session(spark)
     landing = _landing(spark, fresh_work_dir(spark, "landing-restart"))
     lines = read_table(spark, data_dir, ARCHIVE)
-    while landing.land(lines, max_files=files_per_run, files_per_commit=3) > 0:
-        pass
+    files = archive.earliest_deliveries(lines).count()
+    per_run = max(1, -(-files // (stops + 1)))
+    for _ in range(stops):
+        landing.land(lines, max_files=per_run, files_per_commit=max(1, -(-per_run // 2)))
+    landing.land(lines)
     return landing.committed_rows()
 
 

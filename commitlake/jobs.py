@@ -51,6 +51,18 @@ class Silver:
         prepare_session(spark)
         return cls(read_bronze(spark, data_dir))
 
+    def materialize(self) -> "Silver":
+        """Checkpoint push and fork events to the shared folder.
+
+        For jobs that read them several times: each document is then parsed
+        once, and the later stages restart from storage rather than from
+        bronze if an executor is lost.
+        """
+        shared_dir(self.bronze.sparkSession)
+        self._pushes = self.pushes.checkpoint()
+        self._forks = self.forks.checkpoint()
+        return self
+
     @property
     def typed(self) -> DataFrame:
         return silver.typed_events(self.bronze)
@@ -154,7 +166,7 @@ def team_push_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver.load(spark, data_dir).team_performance()
+    return Silver.load(spark, data_dir).materialize().team_performance()
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +195,11 @@ def _check_relations(s: Silver, as_of=AS_OF) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.not_null_counts(_check_relations(Silver.load(spark, data_dir)))
+    return quality.not_null_counts(_check_relations(Silver.load(spark, data_dir).materialize()))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_values(_check_relations(Silver.load(spark, data_dir)))
+    return quality.duplicate_values(_check_relations(Silver.load(spark, data_dir).materialize()))
 
 
 def check_unique_composite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,11 +207,11 @@ def check_unique_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unaccepted_values(_check_relations(Silver.load(spark, data_dir)))
+    return quality.unaccepted_values(_check_relations(Silver.load(spark, data_dir).materialize()))
 
 
 def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.non_positive_counts(_check_relations(Silver.load(spark, data_dir)))
+    return quality.non_positive_counts(_check_relations(Silver.load(spark, data_dir).materialize()))
 
 
 def check_is_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,9 +233,7 @@ def test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     shared folder so each is parsed a single time and the suite's plan does
     not repeat their lineage.
     """
-    s = Silver.load(spark, data_dir)
-    shared_dir(spark)
-    s._pushes = s.pushes.checkpoint()
+    s = Silver.load(spark, data_dir).materialize()
     relations = _check_relations(s)
     relations["typed_events"] = relations["typed_events"].checkpoint()
     return quality.test_suite(relations, AS_OF)

@@ -90,8 +90,13 @@ class Silver:
     def repos(self, as_of=AS_OF) -> DataFrame:
         return gold.repo_dimension(self.pushes, self.forks, as_of)
 
+    @property
+    def feed(self) -> DataFrame:
+        """Single-parse push and fork rows, for distinct counts over the merged feed."""
+        return silver.activity_feed(self.bronze)
+
     def daily(self, as_of=AS_OF, ordered=True) -> DataFrame:
-        return gold.daily_activity(self.merged, as_of, ordered=ordered)
+        return gold.daily_activity(self.feed, as_of, ordered=ordered)
 
     def teams(self) -> DataFrame:
         return gold.team_dimension(self.repos(), self.forks)
@@ -302,9 +307,8 @@ def repo_health_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_activity_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver.load(spark, data_dir)
-    merged = silver.merged_events(s.pushes, s.forks, with_owner=True)
-    return gold.daily_activity(merged, AS_OF, keys=("repo_owner", "repo_name"), ordered=False)
+    feed = silver.activity_feed(Silver.load(spark, data_dir).bronze, with_owner=True)
+    return gold.daily_activity(feed, AS_OF, keys=("repo_owner", "repo_name"), ordered=False)
 
 
 def team_activity_event_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +376,7 @@ def short_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_daily_active_users(Silver.load(spark, data_dir).merged)
+    return analytics.approx_daily_active_users(Silver.load(spark, data_dir).feed)
 
 
 def approx_repo_contributors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,3 +306,33 @@ def merged_events(pushes: DataFrame, forks: DataFrame, with_owner: bool = False)
         *([F.col("fork_repo_owner").alias("repo_owner")] if with_owner else []),
     )
     return push_part.unionByName(fork_part)
+
+
+def activity_feed(bronze: DataFrame, with_owner: bool = False) -> DataFrame:
+    """Push and fork activity rows from a single parse of bronze, ungrouped.
+
+    Yields, for every push delivery and every fork row that ``merged_events``
+    would include, its (event_id, event_created_at, user_login, repo_name,
+    activity_type) and, with ``with_owner``, the owner. Repeated deliveries
+    stay repeated, so this feed suits distinct counts (daily activity and its
+    variants) but not ``metric_value``. Pushes and forks come from one scan and
+    one parse instead of one each.
+    """
+    d = F.col("doc")
+    t = d["type"]
+    commits = d["payload"]["commits"]
+    repo_name = d["repo"]["name"]
+    is_push = (t == PUSH) & is_json_array(commits) & (F.json_array_length(commits) > 0)
+    rows = documents(bronze).where(
+        (is_push | (t == FORK)) & _has_id_key(F.col("event_data"), d)
+    ).select(
+        d["id"].alias("event_id"),
+        as_wallclock(d["created_at"]).alias("event_created_at"),
+        d["actor"]["login"].alias("user_login"),
+        split_part(repo_name, 2).alias("repo_name"),
+        F.when(t == PUSH, F.lit("Push")).otherwise(F.lit("Fork")).alias("activity_type"),
+        *([split_part(repo_name, 1).alias("repo_owner")] if with_owner else []),
+    )
+    return rows.where(
+        F.col("event_id").isNotNull() & F.col("event_created_at").isNotNull() & F.col("user_login").isNotNull()
+    )

@@ -127,6 +127,40 @@ def with_document(df: DataFrame, text_col: str = "event_data") -> DataFrame:
     )
 
 
+_SURROGATE_PAIR = r"(\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2})"
+
+
+def _utf8_of_pair(escape: Column) -> Column:
+    """The character an escaped UTF-16 surrogate pair (a 12-character string) stands for."""
+    hi = F.conv(F.substring(escape, 3, 4), 16, 10).cast("bigint")
+    lo = F.conv(F.substring(escape, 9, 4), 16, 10).cast("bigint")
+    cp = F.lit(0x10000) + (hi - 0xD800) * 1024 + (lo - 0xDC00)
+
+    def byte(v):
+        return F.lpad(F.hex(v), 2, "0")
+
+    utf8 = F.concat(
+        byte(F.lit(0xF0) + F.shiftright(cp, 18)),
+        byte(F.lit(0x80) + F.shiftright(cp, 12).bitwiseAND(0x3F)),
+        byte(F.lit(0x80) + F.shiftright(cp, 6).bitwiseAND(0x3F)),
+        byte(F.lit(0x80) + cp.bitwiseAND(0x3F)),
+    )
+    return F.decode(F.unhex(utf8), "UTF-8")
+
+
+def json_text(text: Column) -> Column:
+    """Nested JSON text with characters outside the Basic Multilingual Plane written as-is.
+
+    Spark re-serialises a nested array or object with such characters (emoji,
+    for instance) escaped as UTF-16 surrogate pairs; the documents carry them
+    as plain UTF-8. Each escaped pair is replaced by its character, so the text
+    matches the document's own. Only texts containing an escape do the work.
+    """
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 1))
+    restored = F.aggregate(pairs, text, lambda acc, p: F.replace(acc, p, _utf8_of_pair(p)))
+    return F.when(F.contains(text, F.lit("\\u")), restored).otherwise(text)
+
+
 def as_long(text: Column) -> Column:
     """JSON text to bigint: integers or digit strings, fractions truncated, else null."""
     return F.coalesce(

@@ -43,7 +43,14 @@ WITH docs AS (
     json_extract_string(event_data, '$.payload.size') AS size_text,
     json_extract_string(event_data, '$.payload.distinct_size') AS distinct_size_text,
     json_extract(event_data, '$.payload.commits') AS commits,
-    TRY_CAST(json_extract_string(event_data, '$.payload.forkee.id') AS BIGINT) AS forkee_id
+    TRY_CAST(json_extract_string(event_data, '$.payload.forkee.id') AS BIGINT) AS forkee_id,
+    json_extract_string(event_data, '$.payload.forkee.full_name') AS forkee_full_name,
+    json_extract_string(event_data, '$.actor.id') AS actor_id_text,
+    json_extract_string(event_data, '$.payload.action') AS action,
+    json_extract_string(event_data, '$.payload.pull_request.merged') AS pr_merged_nested,
+    json_extract_string(event_data, '$.payload.issue.labels[*].name') AS label_names,
+    json_type(event_data, '$.payload.issue.labels') AS labels_type,
+    event_time
   FROM docs
 ), pushes AS (
   SELECT
@@ -59,17 +66,21 @@ WITH docs AS (
   WHERE event_type = 'PushEvent' AND has_id AND json_type(commits) = 'ARRAY' AND json_array_length(commits) > 0
   GROUP BY ALL
 ), forks AS (
-  SELECT event_id, created_at, user_id, user_login, repo_id, full_name AS original_repo,
+  SELECT event_id, event_type, public_text, created_at, user_id, user_login, display_login, repo_id, full_name AS original_repo,
          CASE WHEN full_name IS NULL THEN NULL ELSE coalesce(split_part(full_name, '/', 1), '') END AS repo_owner,
          CASE WHEN full_name IS NULL THEN NULL ELSE coalesce(split_part(full_name, '/', 2), '') END AS repo_name,
-         forkee_id
+         forkee_id, forkee_full_name
   FROM typed
   WHERE event_type = 'ForkEvent' AND has_id
 ), push_commit_rows AS (
   SELECT p.event_id, p.created_at, p.user_login, p.repo_owner, p.repo_name, p.branch_name,
+         TRY_CAST(p.push_id_text AS BIGINT) AS push_id, p.user_id, p.repo_id,
          json_extract_string(c.value, '$.sha') AS commit_sha,
          json_extract_string(c.value, '$.message') AS commit_message,
-         json_extract_string(c.value, '$.author.email') AS author_email
+         json_extract_string(c.value, '$.author.email') AS author_email,
+         json_extract_string(c.value, '$.author.name') AS author_name,
+         json_extract_string(c.value, '$.url') AS commit_url,
+         CASE json_extract_string(c.value, '$.distinct') WHEN 'true' THEN true WHEN 'false' THEN false END AS is_distinct_commit
   FROM pushes p, json_each(p.commits_text) c
 ), merged AS (
   SELECT event_id, created_at AS event_created_at, user_login, repo_name, branch_name,
@@ -211,7 +222,285 @@ FORK_EVENTS_COUNT_SQL = _SILVER + """
 SELECT CAST(count(*) AS BIGINT) AS fork_rows, CAST(count(DISTINCT event_id) AS BIGINT) AS fork_ids FROM forks
 """
 
+_BOOL = "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+FORK_EVENTS_SQL = _SILVER + f"""
+SELECT event_id, event_type, {_BOOL.format('public_text')} AS fork_is_public_event, created_at AS fork_event_created_at,
+       user_id AS fork_user_id, user_login AS fork_user_login, display_login AS fork_user_display_login,
+       repo_id AS fork_repo_id, original_repo AS fork_original_repo, repo_owner AS fork_repo_owner,
+       repo_name AS fork_repo_name, forkee_id AS fork_forkee_id, forkee_full_name AS forked_repo,
+       CASE WHEN forkee_full_name IS NULL THEN NULL ELSE split_part(forkee_full_name, '/', 1) END AS forked_repo_owner,
+       CASE WHEN forkee_full_name IS NULL THEN NULL ELSE split_part(forkee_full_name, '/', 2) END AS forked_repo_name
+FROM forks
+"""
+
+PUSH_COMMITS_SQL = _SILVER + """
+SELECT event_id, created_at AS push_event_created_at, user_login AS push_user_login, repo_owner AS push_repo_owner,
+       repo_name AS push_repo_name, commit_sha, author_name, author_email, commit_message, commit_url,
+       is_distinct_commit, branch_name AS push_branch_name, push_id
+FROM push_commit_rows
+"""
+
+MERGED_EVENTS_SQL = _SILVER + """
+SELECT event_id, event_created_at, user_login, repo_name, branch_name, activity_type, metric_value FROM merged
+"""
+
+_TEAMS = """
+, names AS (
+  SELECT DISTINCT repo_id, repo_name, repo_owner FROM pushes
+  WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL AND repo_owner IS NOT NULL
+), team_dim AS (
+  SELECT DISTINCT lower(trim(team_name)) AS team_key, team_name FROM (
+    SELECT repo_owner AS team_name FROM names
+    UNION SELECT split_part(original_repo, '/', 1) FROM forks WHERE original_repo IS NOT NULL
+  )
+), daily AS (
+  SELECT CAST(event_created_at AS DATE) AS activity_date, repo_name,
+         count(DISTINCT event_id) AS total_events,
+         count(DISTINCT CASE WHEN activity_type = 'Push' THEN event_id END) AS push_events,
+         count(DISTINCT user_login) AS active_users
+  FROM merged WHERE event_created_at IS NOT NULL AND repo_name IS NOT NULL GROUP BY 1, 2
+), weekly AS (
+  SELECT lower(trim(n.repo_owner)) AS team_key, CAST(date_trunc('week', d.activity_date) AS DATE) AS activity_week,
+         CAST(count(DISTINCT d.total_events) AS BIGINT) AS total_events,
+         CAST(count(DISTINCT d.repo_name) AS BIGINT) AS active_repos,
+         CAST(count(DISTINCT d.active_users) AS BIGINT) AS active_members,
+         CAST(sum(d.push_events) AS BIGINT) AS total_commits
+  FROM daily d JOIN names n ON d.repo_name = n.repo_name
+  GROUP BY 1, 2
+), team_forks AS (
+  SELECT lower(trim(split_part(original_repo, '/', 1))) AS team_key, count(*) AS forks_received
+  FROM forks WHERE original_repo IS NOT NULL GROUP BY 1
+), gaps AS (
+  SELECT lower(trim(repo_owner)) AS team_key,
+         date_diff('hour', date_trunc('hour', created_at),
+                   date_trunc('hour', lead(created_at) OVER (PARTITION BY repo_owner ORDER BY created_at))) AS gap
+  FROM pushes WHERE repo_owner IS NOT NULL AND created_at IS NOT NULL
+), cadence AS (
+  SELECT team_key, avg(gap) AS avg_hours FROM gaps GROUP BY team_key
+)
+"""
+
+TEAM_DIMENSION_SQL = _SILVER + _TEAMS + "SELECT team_key, team_name FROM team_dim"
+
+TEAM_WEEKLY_ACTIVITY_SQL = _SILVER + _TEAMS + "SELECT * FROM weekly"
+
+TEAM_FORK_COUNTS_SQL = _SILVER + _TEAMS + "SELECT team_key, CAST(forks_received AS BIGINT) AS forks_received FROM team_forks"
+
+TEAM_PERFORMANCE_SQL = _SILVER + _TEAMS + """
+SELECT t.team_name, w.activity_week, w.total_events, w.active_repos, w.active_members, w.total_commits,
+       CAST(coalesce(f.forks_received, 0) AS BIGINT) AS forks_received,
+       CAST(coalesce(c.avg_hours, 0) AS DOUBLE) AS avg_hours_between_commits,
+       CASE WHEN w.active_members = 0 THEN NULL
+            ELSE ((200 * w.total_commits + w.active_members) // (2 * w.active_members)) / 100.0 END AS commits_per_member
+FROM team_dim t
+JOIN weekly w ON w.team_key = t.team_key
+LEFT JOIN team_forks f ON f.team_key = t.team_key
+LEFT JOIN cadence c ON c.team_key = t.team_key
+"""
+
+CHECK_PUSH_RULES_SQL = _SILVER + f"""
+SELECT 'missing_required' AS rule, event_id, event_type, created_at AS push_event_created_at, user_id AS push_user_id, repo_id AS push_repo_id
+FROM pushes WHERE event_id IS NULL OR event_type IS NULL OR created_at IS NULL OR user_id IS NULL OR repo_id IS NULL
+UNION ALL
+SELECT 'time_out_of_range', event_id, event_type, created_at, user_id, repo_id
+FROM pushes WHERE created_at < TIMESTAMP '2010-01-01 00:00:00' OR created_at > {AS_OF}
+UNION ALL
+SELECT 'missing_repo_name', event_id, event_type, created_at, user_id, repo_id
+FROM pushes WHERE repo_owner IS NULL OR repo_owner = '' OR repo_name IS NULL OR repo_name = ''
+UNION ALL
+SELECT 'commit_count_mismatch', event_id, event_type, created_at, user_id, repo_id
+FROM pushes WHERE TRY_CAST(size_text AS BIGINT) < 0
+"""
+
+REPO_ACTIVITY_SUMMARY_SQL = _SILVER + """
+, push_side AS (
+  SELECT repo_id, count(DISTINCT event_id) AS pushes, count(DISTINCT commit_sha) AS distinct_commits,
+         count(DISTINCT author_email) AS distinct_authors, min(created_at) AS first_push_at, max(created_at) AS last_push_at
+  FROM push_commit_rows WHERE repo_id IS NOT NULL GROUP BY repo_id
+), fork_side AS (
+  SELECT repo_id, count(DISTINCT event_id) AS forks_received FROM forks WHERE repo_id IS NOT NULL GROUP BY repo_id
+)
+SELECT coalesce(p.repo_id, f.repo_id) AS repo_id,
+       CAST(coalesce(p.pushes, 0) AS BIGINT) AS pushes,
+       CAST(coalesce(p.distinct_commits, 0) AS BIGINT) AS distinct_commits,
+       CAST(coalesce(p.distinct_authors, 0) AS BIGINT) AS distinct_authors,
+       CAST(coalesce(f.forks_received, 0) AS BIGINT) AS forks_received,
+       p.first_push_at, p.last_push_at
+FROM push_side p FULL OUTER JOIN fork_side f ON p.repo_id = f.repo_id
+"""
+
+BRANCH_ACTIVITY_SQL = _SILVER + """
+SELECT repo_owner, repo_name, branch_name,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS pushes,
+       CAST(count(DISTINCT commit_sha) AS BIGINT) AS distinct_commits,
+       max(created_at) AS last_push_at
+FROM push_commit_rows
+WHERE repo_owner IS NOT NULL AND repo_name IS NOT NULL AND branch_name IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+AUTHOR_DAILY_COMMITS_SQL = _SILVER + r"""
+, authored AS (
+  SELECT lower(regexp_replace(author_email, '^\s+|\s+$', '', 'g')) AS author, CAST(created_at AS DATE) AS activity_date,
+         commit_sha, event_id, repo_owner, repo_name
+  FROM push_commit_rows WHERE author_email IS NOT NULL AND created_at IS NOT NULL
+)
+SELECT author, activity_date,
+       CAST(count(DISTINCT commit_sha) AS BIGINT) AS commits,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS pushes,
+       CAST(count(DISTINCT CASE WHEN repo_owner IS NOT NULL AND repo_name IS NOT NULL THEN (repo_owner, repo_name) END) AS BIGINT) AS repositories
+FROM authored WHERE author <> ''
+GROUP BY 1, 2
+"""
+
+REPEATED_COMMITS_SQL = _SILVER + """
+SELECT commit_sha, CAST(count(DISTINCT event_id) AS BIGINT) AS pushes,
+       CAST(count(DISTINCT branch_name) AS BIGINT) AS branches,
+       CAST(count(DISTINCT CASE WHEN repo_owner IS NOT NULL AND repo_name IS NOT NULL THEN (repo_owner, repo_name) END) AS BIGINT) AS repositories,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM push_commit_rows WHERE commit_sha IS NOT NULL AND event_id IS NOT NULL
+GROUP BY commit_sha HAVING count(DISTINCT event_id) >= 2
+"""
+
+EVENT_TYPE_DAILY_SQL = _SILVER + """
+SELECT CAST(created_at AS DATE) AS event_date, event_type, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS events, CAST(count(DISTINCT actor_id_text) AS BIGINT) AS actors
+FROM typed WHERE event_type IS NOT NULL GROUP BY 1, 2
+"""
+
+PULL_REQUEST_DAILY_SQL = _SILVER + """
+SELECT CAST(created_at AS DATE) AS event_date, full_name AS repo_name,
+       CAST(count(DISTINCT CASE WHEN action = 'opened' THEN event_id END) AS BIGINT) AS opened,
+       CAST(count(DISTINCT CASE WHEN action = 'closed' THEN event_id END) AS BIGINT) AS closed,
+       CAST(count(DISTINCT CASE WHEN action = 'closed' AND pr_merged_nested = 'true' THEN event_id END) AS BIGINT) AS merged
+FROM typed
+WHERE event_type = 'PullRequestEvent' AND event_id IS NOT NULL AND full_name IS NOT NULL AND created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ISSUE_LABEL_DAILY_SQL = _SILVER + """
+, opened AS (
+  SELECT CAST(created_at AS DATE) AS event_date, event_id,
+         CASE WHEN labels_type = 'ARRAY' AND len(label_names) > 0 THEN label_names ELSE [NULL::VARCHAR] END AS labels
+  FROM typed
+  WHERE event_type = 'IssuesEvent' AND action = 'opened' AND event_id IS NOT NULL AND created_at IS NOT NULL
+)
+SELECT event_date, label, CAST(count(DISTINCT event_id) AS BIGINT) AS issues
+FROM (SELECT event_date, event_id, unnest(labels) AS label FROM opened)
+GROUP BY 1, 2
+"""
+
+RECORDING_LAG_DAILY_SQL = _SILVER + """
+, lags AS (
+  SELECT CAST(created_at AS DATE) AS event_date, (epoch_us(event_time) - epoch_us(created_at)) / 1000000.0 AS lag
+  FROM typed WHERE created_at IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT event_date, CAST(count(*) AS BIGINT) AS rows, CAST(avg(lag) AS DOUBLE) AS avg_lag_seconds,
+       CAST(max(lag) AS DOUBLE) AS max_lag_seconds, CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS late_rows
+FROM lags GROUP BY 1
+"""
+
+WEEKLY_TOP_REPOSITORIES_SQL = _SILVER + """
+, per_repo AS (
+  SELECT CAST(date_trunc('week', created_at) AS DATE) AS week, repo_owner || '/' || repo_name AS repository,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS pushers, CAST(count(DISTINCT event_id) AS BIGINT) AS pushes
+  FROM pushes
+  WHERE created_at IS NOT NULL AND repo_owner IS NOT NULL AND repo_name IS NOT NULL AND user_id IS NOT NULL
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY pushers DESC, repository ASC) AS BIGINT) AS rank FROM per_repo
+)
+SELECT week, rank, repository, pushers, pushes FROM ranked WHERE rank <= 10
+"""
+
+DUPLICATE_DELIVERIES_SQL = _SILVER + """
+SELECT event_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT event_data) AS BIGINT) AS distinct_documents,
+       min(event_time) AS first_recorded, max(event_time) AS last_recorded
+FROM typed WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING count(*) >= 2
+"""
+
+IDENTITY_CHANGES_SQL = _SILVER + """
+, pairs AS (
+  SELECT DISTINCT 'actor' AS entity, user_id AS entity_id, user_login AS name FROM typed WHERE user_id IS NOT NULL AND user_login IS NOT NULL
+  UNION
+  SELECT DISTINCT 'repo', repo_id, full_name FROM typed WHERE repo_id IS NOT NULL AND full_name IS NOT NULL
+)
+SELECT entity, entity_id, CAST(count(*) AS BIGINT) AS name_count, list_sort(list(name)) AS names
+FROM pairs GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+INCREMENTAL_WINDOW_SQL = _SILVER + """
+SELECT user_id, user_login, event_id, repo_id, created_at AS event_created_at
+FROM pushes
+WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AND repo_id IS NOT NULL
+  AND created_at >= (SELECT max(last_contribution_date) FROM prior_contributions) - INTERVAL 24 HOURS
+"""
+
+TYPED_EVENTS_SQL = """
+WITH docs AS (
+  SELECT CASE WHEN json_valid(event_data) AND json_type(event_data) = 'OBJECT' THEN event_data END AS d
+  FROM raw_events
+), base AS (
+  SELECT d, json_extract_string(d, '$.type') AS t FROM docs
+)
+SELECT
+  json_extract_string(d, '$.id') AS event_id,
+  t AS event_type,
+  json_extract_string(d, '$.repo.id') AS repo_id,
+  json_extract_string(d, '$.repo.name') AS repo_name,
+  json_extract_string(d, '$.actor.id') AS actor_id,
+  json_extract_string(d, '$.actor.login') AS actor_login,
+  json_extract_string(d, '$.created_at') AS event_created_at,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.ref') END AS push_ref,
+  CASE WHEN t = 'PushEvent' THEN TRY_CAST(json_extract_string(d, '$.payload.size') AS BIGINT) END AS push_size,
+  CASE WHEN t = 'PushEvent' THEN TRY_CAST(json_extract_string(d, '$.payload.distinct_size') AS BIGINT) END AS push_distinct_size,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.head') END AS push_head,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.before') END AS push_before,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.commits') END AS push_commits_array,
+  CASE WHEN t = 'PushEvent' AND json_type(d, '$.payload.commits') = 'ARRAY'
+       THEN CAST(json_array_length(d, '$.payload.commits') AS BIGINT) END AS push_commits_count,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.commits_sha') END AS push_commits_sha,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.commits_author_email') END AS push_commits_author_email,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.commits_author_name') END AS push_commits_author_name,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.commits_message') END AS push_commits_message,
+  CASE WHEN t = 'PushEvent' THEN json_extract_string(d, '$.payload.commits_distinct') END AS push_commits_distinct,
+  CASE WHEN t = 'PullRequestEvent' THEN TRY_CAST(json_extract_string(d, '$.payload.number') AS BIGINT) END AS pr_number,
+  CASE WHEN t = 'PullRequestEvent' THEN json_extract_string(d, '$.payload.action') END AS pr_action,
+  CASE WHEN t = 'PullRequestEvent' THEN json_extract_string(d, '$.payload.pull_request_title') END AS pr_title,
+  CASE WHEN t = 'PullRequestEvent' THEN json_extract_string(d, '$.payload.pull_request_user_login') END AS pr_user_login,
+  CASE WHEN t = 'PullRequestEvent' THEN json_extract_string(d, '$.payload.pull_request_merged') END AS pr_merged,
+  CASE WHEN t = 'IssuesEvent' THEN TRY_CAST(json_extract_string(d, '$.payload.number') AS BIGINT) END AS issue_number,
+  CASE WHEN t = 'IssuesEvent' THEN json_extract_string(d, '$.payload.action') END AS issue_action,
+  CASE WHEN t = 'IssuesEvent' THEN json_extract_string(d, '$.payload.issue_title') END AS issue_title,
+  CASE WHEN t = 'IssuesEvent' THEN json_extract_string(d, '$.payload.issue_user_login') END AS issue_user_login,
+  CASE WHEN t = 'IssuesEvent' THEN json_extract_string(d, '$.payload.issue_labels') END AS issue_labels
+FROM base
+"""
+
 ORACLE_SQL = {
+    "typed_events": TYPED_EVENTS_SQL,
+    "fork_events": FORK_EVENTS_SQL,
+    "push_commits": PUSH_COMMITS_SQL,
+    "merged_events": MERGED_EVENTS_SQL,
+    "team_dimension": TEAM_DIMENSION_SQL,
+    "team_weekly_activity": TEAM_WEEKLY_ACTIVITY_SQL,
+    "team_fork_counts": TEAM_FORK_COUNTS_SQL,
+    "team_performance": TEAM_PERFORMANCE_SQL,
+    "check_push_rules": CHECK_PUSH_RULES_SQL,
+    "repo_activity_summary": REPO_ACTIVITY_SUMMARY_SQL,
+    "branch_activity": BRANCH_ACTIVITY_SQL,
+    "author_daily_commits": AUTHOR_DAILY_COMMITS_SQL,
+    "repeated_commits": REPEATED_COMMITS_SQL,
+    "event_type_daily": EVENT_TYPE_DAILY_SQL,
+    "pull_request_daily": PULL_REQUEST_DAILY_SQL,
+    "issue_label_daily": ISSUE_LABEL_DAILY_SQL,
+    "recording_lag_daily": RECORDING_LAG_DAILY_SQL,
+    "weekly_top_repositories": WEEKLY_TOP_REPOSITORIES_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "identity_changes": IDENTITY_CHANGES_SQL,
+    "incremental_window": INCREMENTAL_WINDOW_SQL,
     "daily_activity": DAILY_ACTIVITY_SQL,
     "user_contributions": USER_CONTRIBUTIONS_SQL,
     "repo_health": REPO_HEALTH_SQL,

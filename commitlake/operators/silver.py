@@ -16,6 +16,7 @@ from commitlake.functions.documents import (
     as_long,
     as_wallclock,
     is_json_array,
+    json_text,
     parse_commits,
     split_part,
     with_document,
@@ -103,7 +104,7 @@ def typed_events(bronze: DataFrame) -> DataFrame:
         only(PUSH, as_long(p["distinct_size"])).alias("push_distinct_size"),
         only(PUSH, p["head"]).alias("push_head"),
         only(PUSH, p["before"]).alias("push_before"),
-        only(PUSH, p["commits"]).alias("push_commits_array"),
+        only(PUSH, json_text(p["commits"])).alias("push_commits_array"),
         only(PUSH, array_length(p["commits"])).alias("push_commits_count"),
         only(PUSH, p["commits_sha"]).alias("push_commits_sha"),
         only(PUSH, p["commits_author_email"]).alias("push_commits_author_email"),
@@ -119,7 +120,7 @@ def typed_events(bronze: DataFrame) -> DataFrame:
         only(ISSUES, p["action"]).alias("issue_action"),
         only(ISSUES, p["issue_title"]).alias("issue_title"),
         only(ISSUES, p["issue_user_login"]).alias("issue_user_login"),
-        only(ISSUES, p["issue_labels"]).alias("issue_labels"),
+        only(ISSUES, json_text(p["issue_labels"])).alias("issue_labels"),
     )
 
 
@@ -157,7 +158,7 @@ def push_deliveries(bronze: DataFrame) -> DataFrame:
         p["before"].alias("push_before_commit_sha"),
         as_long(p["size"]).alias("push_total_commits"),
         as_long(p["distinct_size"]).alias("push_distinct_commits"),
-        commits.alias("push_commits_array"),
+        json_text(commits).alias("push_commits_array"),
     )
 
 

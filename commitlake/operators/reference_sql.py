@@ -10,11 +10,12 @@ from __future__ import annotations
 
 AS_OF = "TIMESTAMP '2024-03-31 12:00:00'"
 
-# Typed pushes, forks and the merged feed, shared by the statements below.
-_SILVER = r"""
+# Typed pushes, forks and the merged feed over a bronze-shaped source
+# (event_data, event_time), shared by the statements below.
+_SILVER_TEMPLATE = r"""
 WITH docs AS (
   SELECT event_data, event_time
-  FROM raw_events
+  FROM {source}
   WHERE json_valid(event_data) AND json_type(event_data) = 'OBJECT'
 ), typed AS (
   SELECT
@@ -84,17 +85,30 @@ WITH docs AS (
   FROM pushes p, json_each(p.commits_text) c
 ), merged AS (
   SELECT event_id, created_at AS event_created_at, user_login, repo_name, branch_name,
-         'Push' AS activity_type, CAST(count(DISTINCT commit_sha) AS BIGINT) AS metric_value
+         'Push' AS activity_type, CAST(count(DISTINCT commit_sha) AS BIGINT) AS metric_value, repo_owner
   FROM push_commit_rows
   WHERE event_id IS NOT NULL AND created_at IS NOT NULL AND user_login IS NOT NULL
-  GROUP BY event_id, created_at, user_login, repo_name, branch_name
+  GROUP BY event_id, created_at, user_login, repo_name, branch_name, repo_owner
   UNION ALL
-  SELECT event_id, created_at, user_login, repo_name, NULL, 'Fork', 1
+  SELECT event_id, created_at, user_login, repo_name, NULL, 'Fork', 1, repo_owner
   FROM forks
   WHERE event_id IS NOT NULL AND created_at IS NOT NULL AND user_login IS NOT NULL
 )
 """
 
+# Archive lines as one uninterrupted landing appends them: each file from its
+# earliest delivery, lines blank after removing spaces, tabs and carriage returns skipped.
+LANDED_LINES = r"""(
+  SELECT a.file_name, a.line_no, a.line AS event_data, a.received_at AS event_time
+  FROM archive_lines a
+  JOIN (SELECT file_name, min(received_at) AS received_at FROM archive_lines GROUP BY file_name) e
+    ON a.file_name = e.file_name AND a.received_at = e.received_at
+  WHERE regexp_replace(a.line, '[ \t\r]', '', 'g') <> ''
+)"""
+
+_SILVER = _SILVER_TEMPLATE.replace("{source}", "raw_events")
+_LANDED_SILVER = _SILVER_TEMPLATE.replace("{source}", LANDED_LINES)
+
 DAILY_ACTIVITY_SQL = _SILVER + f"""
 SELECT CAST(event_created_at AS DATE) AS activity_date, repo_name,
        CAST(count(DISTINCT event_id) AS BIGINT) AS total_events,
@@ -245,6 +259,170 @@ MERGED_EVENTS_SQL = _SILVER + """
 SELECT event_id, event_created_at, user_login, repo_name, branch_name, activity_type, metric_value FROM merged
 """
 
+PARTITION_LAYOUT_SQL = _SILVER + """
+SELECT event_id, event_created_at, user_login, repo_name, branch_name, activity_type, metric_value,
+       CAST(event_created_at AS DATE) AS activity_date
+FROM merged
+"""
+
+PUSH_COMMIT_POSITIONS_SQL = _SILVER + """
+SELECT p.event_id, TRY_CAST(p.push_id_text AS BIGINT) AS push_id, CAST(c.key AS BIGINT) AS position,
+       json_extract_string(c.value, '$.sha') AS commit_sha
+FROM pushes p, json_each(p.commits_text) c
+"""
+
+DAILY_ACTIVITY_BY_FULL_NAME_SQL = _SILVER + f"""
+SELECT CAST(event_created_at AS DATE) AS activity_date, repo_owner, repo_name,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT CASE WHEN activity_type = 'Push' THEN event_id END) AS BIGINT) AS push_events,
+       CAST(count(DISTINCT CASE WHEN activity_type = 'Fork' THEN event_id END) AS BIGINT) AS fork_events,
+       CAST(count(DISTINCT user_login) AS BIGINT) AS active_users,
+       {AS_OF} AS updated_at
+FROM merged
+WHERE event_created_at IS NOT NULL AND repo_owner IS NOT NULL AND repo_name IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+REPO_HEALTH_BY_FULL_NAME_SQL = _SILVER + """
+, per_name AS (
+  SELECT repo_owner, repo_name,
+         CAST(count(DISTINCT commit_sha) AS BIGINT) AS total_commits,
+         CASE WHEN max(created_at) IS NULL THEN NULL
+              ELSE greatest(1, date_diff('day', CAST(min(created_at) AS DATE), CAST(max(created_at) AS DATE))) END AS days_active,
+         avg(length(commit_message)) AS avg_commit_message_length,
+         CAST(count(DISTINCT author_email) AS BIGINT) AS unique_contributors
+  FROM push_commit_rows
+  WHERE repo_owner IS NOT NULL AND repo_name IS NOT NULL
+  GROUP BY repo_owner, repo_name
+)
+SELECT repo_owner, repo_name, total_commits, CAST(days_active AS BIGINT) AS days_active,
+       CAST(total_commits AS DOUBLE) / days_active AS commits_per_day,
+       CAST(avg_commit_message_length AS DOUBLE) AS avg_commit_message_length, unique_contributors
+FROM per_name
+"""
+
+TEAM_ACTIVITY_EVENT_LEVEL_SQL = _SILVER + """
+, events AS (
+  SELECT repo_owner AS owner, repo_name AS name, created_at AS ts, user_login AS login, event_id, commit_sha AS sha
+  FROM push_commit_rows
+  UNION ALL
+  SELECT repo_owner, repo_name, created_at, user_login, event_id, NULL FROM forks
+)
+SELECT lower(trim(owner)) AS team_key, CAST(date_trunc('week', ts) AS DATE) AS activity_week,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT login) AS BIGINT) AS active_members,
+       CAST(count(DISTINCT CASE WHEN name IS NOT NULL THEN (owner, name) END) AS BIGINT) AS active_repos,
+       CAST(count(DISTINCT sha) AS BIGINT) AS total_commits
+FROM events WHERE owner IS NOT NULL AND ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CHECK_IS_TIMESTAMP_SQL = _SILVER + """
+SELECT event_id, created_text AS event_created_at FROM typed WHERE created_text IS NOT NULL AND created_at IS NULL
+"""
+
+CHECK_BRONZE_ROWS_SQL = """
+SELECT 'unparsable' AS problem, event_data, event_time FROM raw_events
+WHERE NOT (CASE WHEN json_valid(event_data) THEN json_type(event_data) = 'OBJECT' ELSE false END)
+UNION ALL
+SELECT 'no_event_time', event_data, event_time FROM raw_events WHERE event_time IS NULL
+"""
+
+LAND_ARCHIVE_FILES_SQL = "SELECT file_name, line_no, event_data, event_time, " + \
+    "CASE WHEN json_valid(event_data) THEN json_type(event_data) = 'OBJECT' ELSE false END AS is_valid_json FROM " + LANDED_LINES + " l"
+
+_LANDED_CONTRIBUTIONS = f"""
+, batch AS (
+  SELECT user_id, user_login,
+         CAST(count(DISTINCT event_id) AS BIGINT) AS total_contributions,
+         CAST(count(DISTINCT repo_id) AS BIGINT) AS repos_contributed_to,
+         min(created_at) AS first_contribution_date, max(created_at) AS last_contribution_date,
+         {AS_OF} AS updated_at
+  FROM pushes
+  WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AND repo_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY user_id, user_login
+)
+"""
+
+INCREMENTAL_DELETE_INSERT_SQL = _LANDED_SILVER + _LANDED_CONTRIBUTIONS + """
+SELECT * FROM prior_contributions WHERE user_id NOT IN (SELECT user_id FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+LATE_PUSHES_MISSED_BY_REFRESH_SQL = _LANDED_SILVER + """
+, cutoff AS (SELECT max(last_contribution_date) - INTERVAL 24 HOURS AS c FROM prior_contributions)
+SELECT event_id, user_id AS push_user_id, created_at AS push_event_created_at,
+       CAST(date_diff('hour', date_trunc('hour', created_at), date_trunc('hour', c)) AS BIGINT) AS lateness_hours
+FROM pushes, cutoff
+WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND created_at < c
+"""
+
+INCREMENTAL_BUILD_SQL = _SILVER + f"""
+, batch AS (
+  SELECT user_id, user_login,
+         CAST(count(DISTINCT event_id) AS BIGINT) AS total_contributions,
+         CAST(count(DISTINCT repo_id) AS BIGINT) AS repos_contributed_to,
+         min(created_at) AS first_contribution_date, max(created_at) AS last_contribution_date,
+         {AS_OF} AS updated_at
+  FROM pushes
+  WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AND repo_id IS NOT NULL
+    AND created_at >= (SELECT max(last_contribution_date) FROM prior_contributions) - INTERVAL 24 HOURS
+  GROUP BY user_id, user_login
+)
+SELECT * FROM prior_contributions WHERE user_id NOT IN (SELECT user_id FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+CONTRIBUTIONS_REFRESH_CORRECTED_SQL = _SILVER + f"""
+, q AS (
+  SELECT * FROM pushes
+  WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AND repo_id IS NOT NULL AND created_at IS NOT NULL
+), cutoff AS (
+  SELECT least(max(last_contribution_date), {AS_OF}) - INTERVAL 24 HOURS AS c FROM prior_contributions
+), affected AS (
+  SELECT DISTINCT user_id FROM q, cutoff WHERE c IS NULL OR created_at >= c
+), recomputed AS (
+  SELECT user_id, user_login,
+         CAST(count(DISTINCT event_id) AS BIGINT) AS total_contributions,
+         CAST(count(DISTINCT repo_id) AS BIGINT) AS repos_contributed_to,
+         min(created_at) AS first_contribution_date, max(created_at) AS last_contribution_date,
+         {AS_OF} AS updated_at
+  FROM q WHERE user_id IN (SELECT user_id FROM affected)
+  GROUP BY user_id, user_login
+)
+SELECT * FROM prior_contributions WHERE user_id NOT IN (SELECT user_id FROM affected)
+UNION ALL
+SELECT * FROM recomputed
+"""
+
+FORK_NETWORK_ROOTS_SQL = _SILVER.replace("WITH docs", "WITH RECURSIVE docs", 1) + """
+, edges AS (
+  SELECT forkee_id AS repo_id,
+         arg_min(repo_id, (created_at IS NULL, created_at, repo_id)) AS parent_id
+  FROM forks WHERE forkee_id IS NOT NULL AND repo_id IS NOT NULL
+  GROUP BY forkee_id
+), walk AS (
+  SELECT e.repo_id AS start_id, e.parent_id AS node, 1 AS depth FROM edges e
+  UNION ALL
+  SELECT w.start_id, e.parent_id, w.depth + 1
+  FROM walk w JOIN edges e ON e.repo_id = w.node
+  WHERE w.depth <= (SELECT count(*) FROM edges)
+), ends AS (
+  SELECT w.start_id, w.node, w.depth FROM walk w
+  WHERE w.node NOT IN (SELECT repo_id FROM edges)
+)
+SELECT e.repo_id, en.node AS root_repo_id, CAST(en.depth AS BIGINT) AS depth
+FROM edges e LEFT JOIN ends en ON en.start_id = e.repo_id
+"""
+
+FORK_NETWORK_SIZES_SQL = FORK_NETWORK_ROOTS_SQL.replace(
+    "SELECT e.repo_id, en.node AS root_repo_id, CAST(en.depth AS BIGINT) AS depth\nFROM edges e LEFT JOIN ends en ON en.start_id = e.repo_id\n",
+    "SELECT en.node AS root_repo_id, CAST(count(*) AS BIGINT) AS forks, CAST(count(*) FILTER (WHERE en.depth = 1) AS BIGINT) AS direct_forks, "
+    "CAST(max(en.depth) AS BIGINT) AS max_depth\nFROM ends en GROUP BY en.node\n",
+)
+
 _TEAMS = """
 , names AS (
   SELECT DISTINCT repo_id, repo_name, repo_owner FROM pushes
@@ -440,7 +618,7 @@ WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AN
 
 TYPED_EVENTS_SQL = """
 WITH docs AS (
-  SELECT CASE WHEN json_valid(event_data) AND json_type(event_data) = 'OBJECT' THEN event_data END AS d
+  SELECT CASE WHEN json_valid(event_data) THEN CASE WHEN json_type(event_data) = 'OBJECT' THEN event_data END END AS d
   FROM raw_events
 ), base AS (
   SELECT d, json_extract_string(d, '$.type') AS t FROM docs
@@ -479,7 +657,40 @@ SELECT
 FROM base
 """
 
+REPO_DIMENSION_FORK_BY_ID_SQL = _SILVER + f"""
+, names AS (
+  SELECT DISTINCT repo_id, repo_name, repo_owner FROM pushes
+  WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL AND repo_owner IS NOT NULL
+), activity AS (
+  SELECT repo_id, min(created_at) AS first_activity_date, max(created_at) AS last_activity_date,
+         CAST(count(DISTINCT event_id) AS BIGINT) AS total_events
+  FROM pushes WHERE repo_id IS NOT NULL GROUP BY repo_id
+), fork_counts AS (
+  SELECT repo_id, count(*) AS fork_count FROM forks WHERE repo_id IS NOT NULL GROUP BY repo_id
+)
+SELECT n.repo_id, n.repo_name, n.repo_owner, a.first_activity_date, a.last_activity_date, a.total_events,
+       CAST(coalesce(f.fork_count, 0) AS BIGINT) AS fork_count, {AS_OF} AS updated_at
+FROM names n
+LEFT JOIN activity a USING (repo_id)
+LEFT JOIN fork_counts f USING (repo_id)
+"""
+
+TEAM_SPELLING_CONFLICTS_SQL = _SILVER + _TEAMS + """
+SELECT team_key, CAST(count(*) AS BIGINT) AS spellings, list_sort(list(team_name)) AS names
+FROM team_dim GROUP BY team_key HAVING count(*) >= 2
+"""
+
+SHORT_NAME_COLLISIONS_SQL = _SILVER + _TEAMS + """
+SELECT repo_name, CAST(count(DISTINCT lower(trim(repo_owner))) AS BIGINT) AS owners,
+       CAST(count(DISTINCT repo_id) AS BIGINT) AS repositories,
+       list_sort(list(DISTINCT lower(trim(repo_owner)))) AS owner_keys
+FROM names GROUP BY repo_name HAVING count(DISTINCT lower(trim(repo_owner))) >= 2
+"""
+
 ORACLE_SQL = {
+    "repo_dimension_fork_by_id": REPO_DIMENSION_FORK_BY_ID_SQL,
+    "team_spelling_conflicts": TEAM_SPELLING_CONFLICTS_SQL,
+    "short_name_collisions": SHORT_NAME_COLLISIONS_SQL,
     "typed_events": TYPED_EVENTS_SQL,
     "fork_events": FORK_EVENTS_SQL,
     "push_commits": PUSH_COMMITS_SQL,
@@ -501,6 +712,26 @@ ORACLE_SQL = {
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "identity_changes": IDENTITY_CHANGES_SQL,
     "incremental_window": INCREMENTAL_WINDOW_SQL,
+    "partition_layout": PARTITION_LAYOUT_SQL,
+    "push_commit_positions": PUSH_COMMIT_POSITIONS_SQL,
+    "daily_activity_by_full_name": DAILY_ACTIVITY_BY_FULL_NAME_SQL,
+    "repo_health_by_full_name": REPO_HEALTH_BY_FULL_NAME_SQL,
+    "team_activity_event_level": TEAM_ACTIVITY_EVENT_LEVEL_SQL,
+    "check_is_timestamp": CHECK_IS_TIMESTAMP_SQL,
+    "check_bronze_rows": CHECK_BRONZE_ROWS_SQL,
+    "land_archive_files": LAND_ARCHIVE_FILES_SQL,
+    "restart_landing_after_stop": LAND_ARCHIVE_FILES_SQL,
+    "stream_land_archive": LAND_ARCHIVE_FILES_SQL,
+    "incremental_delete_insert": INCREMENTAL_DELETE_INSERT_SQL,
+    "late_pushes_missed_by_refresh": LATE_PUSHES_MISSED_BY_REFRESH_SQL,
+    "incremental_build": INCREMENTAL_BUILD_SQL,
+    "contributions_refresh_corrected": CONTRIBUTIONS_REFRESH_CORRECTED_SQL,
+    "fork_network_roots": FORK_NETWORK_ROOTS_SQL,
+    "fork_network_sizes": FORK_NETWORK_SIZES_SQL,
+    "materialize_view": FORK_EVENTS_SQL,
+    "stream_fork_events": FORK_EVENTS_SQL,
+    "materialize_table": PUSH_COMMITS_SQL,
+    "stream_typed_events": TYPED_EVENTS_SQL,
     "daily_activity": DAILY_ACTIVITY_SQL,
     "user_contributions": USER_CONTRIBUTIONS_SQL,
     "repo_health": REPO_HEALTH_SQL,
@@ -509,4 +740,7 @@ ORACLE_SQL = {
     "hourly_activity_profile": HOURLY_ACTIVITY_PROFILE_SQL,
     "freshness_report": FRESHNESS_REPORT_SQL,
     "repo_dimension": REPO_DIMENSION_SQL,
+    "cluster_layout": DAILY_ACTIVITY_SQL,
+    "stream_daily_activity": DAILY_ACTIVITY_SQL,
+    "stream_quality_metrics": QUALITY_METRICS_SQL,
 }

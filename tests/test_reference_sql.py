@@ -1,4 +1,6 @@
-"""Spark models agree with independent DuckDB statements of the same models."""
+"""Spark jobs agree with independent DuckDB statements of the same queries."""
+
+import os
 
 import pytest
 
@@ -6,12 +8,17 @@ from commitlake import jobs
 from commitlake.operators.reference_sql import ORACLE_SQL
 from compare import duckdb_rows, rows_multiset, spark_rows
 
+# Multi-step jobs (streams, repeated landing runs) are slower; they run on one folder only.
+SLOW = {name for name in ORACLE_SQL if name.startswith("stream_")} | {
+    "restart_landing_after_stop", "incremental_build", "cluster_layout", "partition_layout",
+}
+CASES = [(name, "sf0.001") for name in sorted(ORACLE_SQL)] + [
+    (name, "odd") for name in sorted(ORACLE_SQL) if name not in SLOW
+]
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_duckdb(spark, name, folder):
-    import os
 
+@pytest.mark.parametrize("name,folder", CASES)
+def test_matches_duckdb(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     s_cols, s_rows = spark_rows(getattr(jobs, name)(spark, data_dir))
     d_cols, d_rows = duckdb_rows(ORACLE_SQL[name], data_dir)

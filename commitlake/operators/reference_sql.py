@@ -687,7 +687,116 @@ SELECT repo_name, CAST(count(DISTINCT lower(trim(repo_owner))) AS BIGINT) AS own
 FROM names GROUP BY repo_name HAVING count(DISTINCT lower(trim(repo_owner))) >= 2
 """
 
+PUSH_EVENTS_SQL = _SILVER + """
+SELECT event_id, event_type, CASE public_text WHEN 'true' THEN true WHEN 'false' THEN false END AS push_is_public_event,
+       created_at AS push_event_created_at, user_id AS push_user_id, user_login AS push_user_login,
+       display_login AS push_user_display_login, avatar_url AS push_user_avatar_url, repo_id AS push_repo_id,
+       repo_owner AS push_repo_owner, repo_name AS push_repo_name,
+       TRY_CAST(push_id_text AS BIGINT) AS push_id, TRY_CAST(repository_id_text AS BIGINT) AS push_repository_id,
+       ref AS push_git_reference, branch_name AS push_branch_name, head AS push_head_commit_sha,
+       before_sha AS push_before_commit_sha, TRY_CAST(size_text AS BIGINT) AS push_total_commits,
+       TRY_CAST(distinct_size_text AS BIGINT) AS push_distinct_commits, commits_text AS push_commits_array,
+       CAST(number_of_commits AS BIGINT) AS number_of_commits,
+       flatten(list_transform(CAST(json_extract(commits_text, '$[*]') AS VARCHAR[]), lambda c:
+         list_transform(range(copies), lambda i: struct_pack(
+           sha := json_extract_string(c, '$.sha'),
+           message := json_extract_string(c, '$.message'),
+           author_name := json_extract_string(c, '$.author.name'),
+           author_email := json_extract_string(c, '$.author.email'),
+           "distinct" := CASE json_extract_string(c, '$.distinct') WHEN 'true' THEN true WHEN 'false' THEN false END,
+           url := json_extract_string(c, '$.url'))))) AS parsed_commits
+FROM pushes
+"""
+
+DAILY_ACTIVITY_PARTITION_REFRESH_SQL = _SILVER_TEMPLATE.replace(
+    "{source}",
+    "(SELECT event_data, event_time FROM raw_events UNION ALL SELECT event_data, event_time FROM " + LANDED_LINES + " l)",
+) + DAILY_ACTIVITY_SQL[len(_SILVER):]
+
+_GOLD_FOR_CHECKS = _TEAMS + f"""
+, daily_full AS (
+  SELECT CAST(event_created_at AS DATE) AS activity_date, repo_name,
+         count(DISTINCT event_id) AS total_events, count(DISTINCT user_login) AS active_users
+  FROM merged WHERE event_created_at IS NOT NULL AND repo_name IS NOT NULL GROUP BY 1, 2
+), performance AS (
+  SELECT t.team_name, w.total_commits, w.active_repos
+  FROM team_dim t JOIN weekly w ON w.team_key = t.team_key
+), quality AS (
+  SELECT date_trunc('day', created_at) AS metric_date, count(*) AS total_events,
+         count(*) FILTER (WHERE repo_owner IS NULL OR repo_name IS NULL) AS errors
+  FROM pushes GROUP BY 1
+), quality_rated AS (
+  SELECT metric_date, total_events,
+         CASE WHEN 100 * errors < total_events THEN 'Excellent' WHEN 100 * errors < 5 * total_events THEN 'Good'
+              WHEN 100 * errors < 10 * total_events THEN 'Fair' ELSE 'Poor' END AS quality_rating
+  FROM quality
+), contributions AS (
+  SELECT user_id FROM pushes
+  WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AND repo_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY user_id, user_login
+)
+"""
+
+def _status_rows(relation: str, source: str, predicates: dict[str, str]) -> str:
+    parts = [
+        f"SELECT '{relation}' AS relation, '{column}' AS column_name, CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS failures FROM {source}"
+        for column, cond in predicates.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_POSITIVE_VALUE_SQL = _SILVER + _GOLD_FOR_CHECKS + """
+, counts AS (
+""" + "\nUNION ALL\n".join([
+    _status_rows("daily_activity", "daily_full", {"total_events": "total_events <= 0", "active_users": "active_users <= 0"}),
+    _status_rows("team_performance", "performance", {"total_commits": "total_commits <= 0", "active_repos": "active_repos <= 0"}),
+    _status_rows("quality_metrics", "quality", {"total_events": "total_events <= 0"}),
+]) + """
+)
+SELECT relation, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = _SILVER + _GOLD_FOR_CHECKS + """
+SELECT 'typed_events' AS relation, 'event_type' AS column_name, event_type AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM (SELECT event_type FROM typed UNION ALL SELECT NULL FROM raw_events WHERE NOT (CASE WHEN json_valid(event_data) THEN json_type(event_data) = 'OBJECT' ELSE false END))
+WHERE event_type IS NOT NULL AND event_type NOT IN ('PushEvent', 'PullRequestEvent', 'IssuesEvent', 'WatchEvent') GROUP BY 3
+UNION ALL
+SELECT 'push_events', 'event_type', event_type, count(*) FROM pushes WHERE event_type IS NOT NULL AND event_type <> 'PushEvent' GROUP BY 3
+UNION ALL
+SELECT 'push_events', 'push_branch_name', branch_name, count(*) FROM pushes
+WHERE branch_name IS NOT NULL AND branch_name NOT IN ('main', 'master', 'dev') GROUP BY 3
+UNION ALL
+SELECT 'quality_metrics', 'quality_rating', quality_rating, count(*) FROM quality_rated
+WHERE quality_rating NOT IN ('Excellent', 'Good', 'Fair', 'Poor') GROUP BY 3
+"""
+
+CHECK_UNIQUE_SQL = _SILVER + _GOLD_FOR_CHECKS + """
+, repo_rows AS (SELECT DISTINCT repo_id, repo_name, repo_owner FROM names)
+SELECT 'typed_events' AS relation, 'event_id' AS column_name, event_id AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM typed WHERE event_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'push_events', 'event_id', event_id, count(*) FROM pushes WHERE event_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'repo_dimension', 'repo_id', CAST(repo_id AS VARCHAR), count(*) FROM repo_rows GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'user_contributions', 'user_id', CAST(user_id AS VARCHAR), count(*) FROM contributions GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'quality_metrics', 'metric_date', strftime(metric_date, '%Y-%m-%d %H:%M:%S'), count(*) FROM quality
+WHERE metric_date IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_COMPOSITE_SQL = _SILVER + _GOLD_FOR_CHECKS + """
+SELECT strftime(activity_date, '%Y-%m-%d') || repo_name AS key_value, CAST(count(*) AS BIGINT) AS occurrences
+FROM daily_full GROUP BY 1 HAVING count(*) > 1
+"""
+
 ORACLE_SQL = {
+    "push_events": PUSH_EVENTS_SQL,
+    "daily_activity_partition_refresh": DAILY_ACTIVITY_PARTITION_REFRESH_SQL,
+    "check_positive_value": CHECK_POSITIVE_VALUE_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_unique_composite": CHECK_UNIQUE_COMPOSITE_SQL,
     "repo_dimension_fork_by_id": REPO_DIMENSION_FORK_BY_ID_SQL,
     "team_spelling_conflicts": TEAM_SPELLING_CONFLICTS_SQL,
     "short_name_collisions": SHORT_NAME_COLLISIONS_SQL,

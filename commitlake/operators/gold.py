@@ -45,16 +45,11 @@ def repo_dimension(pushes: DataFrame, forks: DataFrame, as_of=DEFAULT_AS_OF, for
     short name, which only matches names without a slash; ``fork_match='id'``
     matches on repository id instead.
     """
-    names = (
-        pushes.where(
-            F.col("push_repo_id").isNotNull() & F.col("push_repo_name").isNotNull() & F.col("push_repo_owner").isNotNull()
-        )
-        .select(
-            F.col("push_repo_id").alias("repo_id"),
-            F.col("push_repo_name").alias("repo_name"),
-            F.col("push_repo_owner").alias("repo_owner"),
-        )
-        .distinct()
+    # One pass over pushes: activity per repository id, plus the set of its
+    # (name, owner) spellings, which is bounded by that repository's renames.
+    named = F.when(
+        F.col("push_repo_name").isNotNull() & F.col("push_repo_owner").isNotNull(),
+        F.struct(F.col("push_repo_name").alias("repo_name"), F.col("push_repo_owner").alias("repo_owner")),
     )
     activity = (
         pushes.where(F.col("push_repo_id").isNotNull())
@@ -63,9 +58,12 @@ def repo_dimension(pushes: DataFrame, forks: DataFrame, as_of=DEFAULT_AS_OF, for
             F.min("push_event_created_at").alias("first_activity_date"),
             F.max("push_event_created_at").alias("last_activity_date"),
             _count_distinct("event_id").alias("total_events"),
+            F.collect_set(named).alias("_names"),
         )
     )
-    dim = names.join(activity, "repo_id", "left")
+    dim = activity.select(
+        "repo_id", F.inline("_names"), "first_activity_date", "last_activity_date", "total_events"
+    )
     if fork_match == "id":
         fork_counts = (
             forks.where(F.col("fork_repo_id").isNotNull())

@@ -790,7 +790,65 @@ SELECT strftime(activity_date, '%Y-%m-%d') || repo_name AS key_value, CAST(count
 FROM daily_full GROUP BY 1 HAVING count(*) > 1
 """
 
+def _not_null(relation: str, source: str, columns: list[str]) -> str:
+    return _status_rows(relation, source, {c: f"{c} IS NULL" for c in columns})
+
+
+CHECK_NOT_NULL_SQL = _SILVER + _GOLD_FOR_CHECKS + f"""
+, typed_all AS (
+  SELECT json_extract_string(d, '$.id') AS event_id, json_extract_string(d, '$.type') AS event_type,
+         json_extract_string(d, '$.repo.id') AS repo_id, json_extract_string(d, '$.repo.name') AS repo_name,
+         json_extract_string(d, '$.actor.id') AS actor_id, json_extract_string(d, '$.actor.login') AS actor_login,
+         json_extract_string(d, '$.created_at') AS event_created_at
+  FROM (SELECT CASE WHEN json_valid(event_data) THEN CASE WHEN json_type(event_data) = 'OBJECT' THEN event_data END END AS d
+        FROM raw_events)
+), push_rows AS (
+  SELECT event_id, push_id_text AS push_id, number_of_commits, public_text AS push_is_public_event,
+         created_at AS push_event_created_at, user_id AS push_user_id, user_login AS push_user_login,
+         repo_id AS push_repo_id, repo_owner AS push_repo_owner, repo_name AS push_repo_name,
+         TRY_CAST(repository_id_text AS BIGINT) AS push_repository_id, ref AS push_git_reference,
+         head AS push_head_commit_sha, TRY_CAST(size_text AS BIGINT) AS push_total_commits,
+         TRY_CAST(distinct_size_text AS BIGINT) AS push_distinct_commits
+  FROM pushes
+), repo_rows AS (
+  SELECT DISTINCT repo_id, repo_name, repo_owner, 0 AS total_events FROM names
+), contribution_rows AS (
+  SELECT user_id, user_login, 1 AS total_contributions, 1 AS repos_contributed_to,
+         min(created_at) AS first_contribution_date, max(created_at) AS last_contribution_date, 1 AS updated_at
+  FROM pushes
+  WHERE user_id IS NOT NULL AND user_login IS NOT NULL AND event_id IS NOT NULL AND repo_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY user_id, user_login
+), daily_rows AS (
+  SELECT activity_date, repo_name, total_events, 0 AS push_events, 0 AS fork_events, active_users FROM daily_full
+), quality_rows AS (
+  SELECT metric_date, total_events, 0 AS error_rate, 0 AS unique_users, 0 AS unique_repositories,
+         0 AS avg_commits_per_push, quality_rating FROM quality_rated
+), counts AS (
+""" + "\nUNION ALL\n".join([
+    _not_null("raw_events", "raw_events", ["event_data", "event_time"]),
+    _not_null("typed_events", "typed_all", ["event_id", "event_type", "repo_id", "repo_name", "actor_id", "actor_login", "event_created_at"]),
+    _not_null("push_events", "push_rows", [
+        "event_id", "push_id", "number_of_commits", "push_is_public_event", "push_event_created_at",
+        "push_user_id", "push_user_login", "push_repo_id", "push_repo_owner", "push_repo_name",
+        "push_repository_id", "push_git_reference", "push_head_commit_sha", "push_total_commits",
+        "push_distinct_commits"]),
+    _not_null("push_commits", "push_commit_rows", ["commit_sha"]),
+    _not_null("repo_dimension", "repo_rows", ["repo_id", "repo_name", "repo_owner", "total_events"]),
+    _not_null("daily_activity", "daily_rows", ["activity_date", "repo_name", "total_events", "push_events", "fork_events", "active_users"]),
+    _not_null("user_contributions", "contribution_rows", [
+        "user_id", "user_login", "total_contributions", "repos_contributed_to",
+        "first_contribution_date", "last_contribution_date", "updated_at"]),
+    _not_null("team_performance", "performance", ["team_name", "total_commits", "active_repos"]),
+    _not_null("quality_metrics", "quality_rows", [
+        "metric_date", "total_events", "error_rate", "unique_users", "unique_repositories",
+        "avg_commits_per_push", "quality_rating"]),
+]) + """
+)
+SELECT relation, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts
+"""
+
 ORACLE_SQL = {
+    "check_not_null": CHECK_NOT_NULL_SQL,
     "push_events": PUSH_EVENTS_SQL,
     "daily_activity_partition_refresh": DAILY_ACTIVITY_PARTITION_REFRESH_SQL,
     "check_positive_value": CHECK_POSITIVE_VALUE_SQL,

@@ -18,6 +18,14 @@ def test_approximations_within_stated_error(spark, small_dir):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
     commits = jobs.push_commits(spark, small_dir).where(F.col("push_repo_name").isNotNull()).collect()
+    emails = defaultdict(set)
+    for c in commits:
+        if c.author_email is not None:
+            emails[c.push_repo_name].add(c.author_email)
+    contributors = {r.repo_name: r.approx_contributors for r in jobs.approx_repo_contributors(spark, small_dir).collect()}
+    assert contributors.keys() == {c.push_repo_name for c in commits}
+    assert all(abs(contributors[k] - len(emails[k])) <= 0.05 * len(emails[k]) for k in contributors)
+
     lengths = defaultdict(list)
     for c in commits:
         if c.commit_message is not None:

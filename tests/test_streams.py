@@ -34,3 +34,36 @@ def test_stream_quality_ignores_copies_in_later_batches(spark, scratch):
     job.process_batch(bronze(spark, [doc]), 1)
     rows = job.result().collect()
     assert [r.total_events for r in rows] == [2]
+
+
+def test_stream_upsert_over_one_batch_equals_delete_insert(spark, small_dir):
+    _same(jobs.stream_contributions_upsert(spark, small_dir), jobs.incremental_delete_insert(spark, small_dir))
+
+
+def test_stream_upsert_replays_nothing_twice(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from commitlake.sources.archive import ArchiveLanding
+    from commitlake.streaming.streams import ContributionsUpsertStream
+
+    lines = jobs.read_table(spark, small_dir, "archive_lines")
+    prior = jobs.read_table(spark, small_dir, "prior_contributions")
+    landing = ArchiveLanding(spark, f"{scratch}/b", f"{scratch}/l", f"{scratch}/q")
+    job = ContributionsUpsertStream(spark, landing, f"{scratch}/c", prior, "2024-03-31 12:00:00")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first = lines.where(F.col("file_name").isin(files[: len(files) // 2]))
+    job.process_batch(first, 0)
+    job.process_batch(first, 0)  # a replayed batch after a restart
+    job.process_batch(lines, 1)
+    landed = landing.committed_rows()
+    assert landed.count() == jobs.land_archive_files(spark, small_dir).count()
+
+    from commitlake.operators import gold, incremental, silver
+    from commitlake.sources import archive
+
+    def contributions(part):
+        return gold.user_contributions(silver.push_events(archive.landed_documents(part)))
+
+    second = lines.where(~F.col("file_name").isin(files[: len(files) // 2]))
+    expected = incremental.delete_insert(incremental.delete_insert(prior, contributions(first)), contributions(second))
+    _same(job.result(), expected)

@@ -264,9 +264,10 @@ def commit_shas(commits_text):
 def merged_events(pushes: DataFrame, forks: DataFrame, with_owner: bool = False) -> DataFrame:
     """One activity feed of pushes and forks keyed by the short repository name.
 
-    A push row's metric is its number of distinct commit SHAs. Pushes are
-    grouped once on their feed key, carrying each row's SHA list, instead of
-    exploding to commit rows and grouping twice for the distinct count.
+    A push row's metric is its number of distinct commit SHAs over all push
+    rows sharing its feed key. The distinct count's partial aggregation keeps
+    only distinct (key, SHA) pairs, so however many deliveries share a key,
+    no group holds more than its distinct SHAs.
     With ``with_owner`` the feed also carries the owner and groups on it.
     """
     push_key = ["event_id", "push_event_created_at", "push_user_login", "push_repo_name", "push_branch_name"]
@@ -278,9 +279,9 @@ def merged_events(pushes: DataFrame, forks: DataFrame, with_owner: bool = False)
             & F.col("push_event_created_at").isNotNull()
             & F.col("push_user_login").isNotNull()
         )
-        .select(*push_key, commit_shas(F.col("push_commits_array")).alias("_shas"))
+        .select(*push_key, F.explode_outer(commit_shas(F.col("push_commits_array"))).alias("_sha"))
         .groupBy(*push_key)
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("_shas")))).cast("bigint").alias("metric_value"))
+        .agg(F.count_distinct("_sha").cast("bigint").alias("metric_value"))
         .select(
             "event_id",
             F.col("push_event_created_at").alias("event_created_at"),

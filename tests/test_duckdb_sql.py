@@ -5,7 +5,7 @@ import os
 import pytest
 
 from commitlake import jobs
-from commitlake.operators.reference_sql import ORACLE_SQL
+from commitlake.operators.duckdb_sql import ORACLE_SQL
 from compare import duckdb_rows, rows_multiset, spark_rows
 
 # Multi-step jobs (streams, repeated landing runs) are slower; they run on one folder only.

@@ -5,20 +5,23 @@ Order: typed, push and fork events (views) -> push commits, merged events,
 repository dimension, user contributions, quality metrics (tables) -> repo
 health, daily activity (tables) -> team performance (table).
 
-Push and fork events feed several tables. They are persisted (memory, then
-disk) for the duration of the build so the JSON is parsed once; a lost
-executor's blocks are recomputed from bronze. Gold tables are built from the
+Push and fork events feed several tables. They are checkpointed once to the
+shared checkpoint folder, so the JSON is parsed once and a lost executor's
+work is read back from storage instead of re-parsed from bronze; the named
+views are registered over those checkpoints. Gold tables are built from the
 stored silver tables, not from the views.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import gold, incremental, silver
 from commitlake.plans.storage import TableStore
+from commitlake.sources.tables import shared_dir
 
 VIEWS = ["typed_events", "push_events", "fork_events"]
 TABLES = [
@@ -27,46 +30,48 @@ TABLES = [
 ]
 
 
-def build_models(spark: SparkSession, bronze: DataFrame, store: TableStore, as_of, contributions: DataFrame | None = None) -> dict[str, DataFrame]:
+def build_models(
+    spark: SparkSession,
+    bronze: DataFrame,
+    store: TableStore,
+    as_of,
+    contributions: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
     """Build all models; returns name -> stored relation (views for the first three).
 
-    ``contributions`` replaces the full user_contributions build when given
-    (the incremental run passes its refreshed table).
+    ``contributions``, given the push events, replaces the full
+    user_contributions build (the incremental run passes its refresh).
     """
+    shared_dir(spark)
     typed = silver.typed_events(bronze)
-    pushes = silver.push_events(bronze).persist(StorageLevel.MEMORY_AND_DISK)
-    forks = silver.fork_events(bronze).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed.createOrReplaceTempView("typed_events")
-        pushes.createOrReplaceTempView("push_events")
-        forks.createOrReplaceTempView("fork_events")
-
-        out: dict[str, DataFrame] = {
-            "typed_events": spark.table("typed_events"),
-            "push_events": spark.table("push_events"),
-            "fork_events": spark.table("fork_events"),
-        }
-        out["push_commits"] = store.replace("push_commits", silver.push_commits(pushes))
-        out["merged_events"] = store.replace("merged_events", silver.merged_events(pushes, forks))
-        out["repo_dimension"] = store.replace("repo_dimension", gold.repo_dimension(pushes, forks, as_of))
-        if contributions is None:
-            contributions = gold.user_contributions(pushes, as_of)
-        out["user_contributions"] = store.replace("user_contributions", contributions)
-        out["quality_metrics"] = store.replace("quality_metrics", gold.quality_metrics(pushes, as_of, ordered=False))
-        out["repo_health"] = store.replace("repo_health", gold.repo_health(out["push_commits"]))
-        out["daily_activity"] = store.replace(
-            "daily_activity", gold.daily_activity(out["merged_events"], as_of, ordered=False)
-        )
-        teams = gold.team_dimension(out["repo_dimension"], forks)
-        weekly = gold.team_weekly_activity(out["daily_activity"], out["repo_dimension"])
-        performance = gold.team_performance(
-            teams, weekly, gold.team_fork_counts(forks), gold.team_push_cadence(pushes)
-        )
-        out["team_performance"] = store.replace("team_performance", performance)
-        return out
-    finally:
-        pushes.unpersist()
-        forks.unpersist()
+    pushes = silver.push_events(bronze).checkpoint()
+    forks = silver.fork_events(bronze).checkpoint()
+    typed.createOrReplaceTempView("typed_events")
+    pushes.createOrReplaceTempView("push_events")
+    forks.createOrReplaceTempView("fork_events")
+
+    out: dict[str, DataFrame] = {
+        "typed_events": spark.table("typed_events"),
+        "push_events": spark.table("push_events"),
+        "fork_events": spark.table("fork_events"),
+    }
+    out["push_commits"] = store.replace("push_commits", silver.push_commits(pushes))
+    out["merged_events"] = store.replace("merged_events", silver.merged_events(pushes, forks))
+    out["repo_dimension"] = store.replace("repo_dimension", gold.repo_dimension(pushes, forks, as_of))
+    built = gold.user_contributions(pushes, as_of) if contributions is None else contributions(pushes)
+    out["user_contributions"] = store.replace("user_contributions", built)
+    out["quality_metrics"] = store.replace("quality_metrics", gold.quality_metrics(pushes, as_of, ordered=False))
+    out["repo_health"] = store.replace("repo_health", gold.repo_health(out["push_commits"]))
+    out["daily_activity"] = store.replace(
+        "daily_activity", gold.daily_activity(out["merged_events"], as_of, ordered=False)
+    )
+    teams = gold.team_dimension(out["repo_dimension"], forks)
+    weekly = gold.team_weekly_activity(out["daily_activity"], out["repo_dimension"])
+    performance = gold.team_performance(
+        teams, weekly, gold.team_fork_counts(forks), gold.team_push_cadence(pushes)
+    )
+    out["team_performance"] = store.replace("team_performance", performance)
+    return out
 
 
 def row_counts(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
@@ -94,7 +99,6 @@ def incremental_build(
     With no stored target the contributions table is built in full. The
     refreshed table is written as a new snapshot, never over its input.
     """
-    pushes = silver.push_events(bronze)
-    refreshed = None if target is None else incremental.incremental_refresh(pushes, target, as_of)
-    relations = build_models(spark, bronze, store, as_of, contributions=refreshed)
+    refresh = None if target is None else (lambda pushes: incremental.incremental_refresh(pushes, target, as_of))
+    relations = build_models(spark, bronze, store, as_of, contributions=refresh)
     return relations["user_contributions"]

@@ -429,18 +429,15 @@ def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_activity_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build daily activity, land the archive, then rewrite only touched date partitions."""
+    """Build daily activity, land the archive, then rewrite only the touched date partitions."""
     s = Silver.load(spark, data_dir)
     work = fresh_work_dir(spark, "daily-refresh")
-    table = f"{work}/daily_activity"
-    daily = s.daily(ordered=False)
-    storage.write_partitioned_by_date(daily, table, "activity_date")
-
-    landing = archive.ArchiveLanding(spark, f"{work}/bronze_landed", f"{work}/ledger", f"{work}/quarantine")
+    table = refresh.DailyActivityTable(spark, f"{work}/facts", f"{work}/daily_activity", AS_OF)
+    table.build(s.bronze)
+    landing = _landing(spark, work)
     landing.land(read_table(spark, data_dir, ARCHIVE))
-    appended = landing.committed_rows().select("event_data", "event_time")
-    refresh.refresh_daily_partitions(s.bronze, appended, table, AS_OF)
-    return storage.read_partitioned(spark, table, daily.schema).select(*daily.columns)
+    table.add(landing.committed_rows().select("event_data", "event_time"))
+    return table.read()
 
 
 # --- landing ----------------------------------------------------------------

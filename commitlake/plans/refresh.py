@@ -1,43 +1,92 @@
-"""Refreshing a date-partitioned daily activity table after new bronze lands.
+"""Refreshing a date-partitioned daily activity table as new bronze lands.
 
-Only the dates touched by the newly landed documents are recomputed, from
-all bronze of those dates, and only their partitions are rewritten (dynamic
-partition overwrite); every other partition keeps its files. Late documents
-simply touch old dates.
+Daily activity counts only depend on the distinct (date, short name, event,
+type, login) tuples of the merged feed, and every bronze document determines
+its own tuple. So a fact table of those tuples, partitioned by date, is kept
+beside the result: new documents are parsed once and appended as facts, and
+only the dates they touch are recomputed, reading only those fact partitions
+(the touched dates, at most one per day of history, become a partition filter)
+and rewriting only those result partitions (dynamic partition overwrite).
+Every other partition keeps its files. Late documents simply touch old dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import gold, silver
+from commitlake.plans.storage import write_partitioned_by_date
 
+FILES_PER_DATE = 4  # fact files per date on a full build, so one busy day is several tasks
 
-def merged_feed(bronze: DataFrame) -> DataFrame:
-    return silver.merged_events(silver.push_events(bronze), silver.fork_events(bronze))
+FACT_COLUMNS = ["activity_date", "repo_name", "event_id", "activity_type", "user_login"]
 
 
-def touched_dates(appended: DataFrame) -> DataFrame:
-    """Activity dates of the merged feed built from the appended rows alone."""
+def activity_facts(bronze: DataFrame) -> DataFrame:
+    """Distinct daily activity facts of a bronze relation (one parse)."""
+    feed = silver.activity_feed(bronze)
     return (
-        merged_feed(appended)
-        .where(F.col("event_created_at").isNotNull())
-        .select(F.to_date("event_created_at").alias("activity_date"))
+        feed.where(F.col("repo_name").isNotNull())
+        .select(F.to_date("event_created_at").alias("activity_date"), *FACT_COLUMNS[1:])
         .distinct()
     )
 
 
-def refresh_daily_partitions(bronze: DataFrame, appended: DataFrame, table_path: str, as_of) -> None:
-    """Rewrite the touched date partitions of the stored daily activity table."""
-    combined = bronze.select("event_data", "event_time").unionByName(appended.select("event_data", "event_time"))
-    feed = merged_feed(combined).withColumn("activity_date", F.to_date("event_created_at"))
-    relevant = feed.join(touched_dates(appended), "activity_date", "left_semi").drop("activity_date")
-    daily = gold.daily_activity(relevant, as_of, ordered=False)
-    (
-        daily.repartition("activity_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("activity_date")
-        .parquet(table_path)
+def daily_from_facts(facts: DataFrame, as_of) -> DataFrame:
+    shaped = facts.select(
+        "event_id", F.col("activity_date").cast("timestamp_ntz").alias("event_created_at"),
+        "user_login", "repo_name", "activity_type",
     )
+    return gold.daily_activity(shaped, as_of, ordered=False)
+
+
+class DailyActivityTable:
+    """A daily activity table and its fact table, both partitioned by activity date."""
+
+    def __init__(self, spark: SparkSession, facts_dir: str, table_dir: str, as_of):
+        self.spark = spark
+        self.facts_dir = facts_dir
+        self.table_dir = table_dir
+        self.as_of = as_of
+
+    def build(self, bronze: DataFrame) -> None:
+        """Initial build: facts of all bronze, then every date of the table."""
+        write_partitioned_by_date(
+            activity_facts(bronze), self.facts_dir, "activity_date", files_per_partition=FILES_PER_DATE, mode="append"
+        )
+        facts = self.spark.read.parquet(self.facts_dir)
+        self._write(daily_from_facts(facts, self.as_of))
+
+    def add(self, new_bronze: DataFrame) -> int:
+        """Append the facts of newly landed documents and rewrite the dates they touch.
+
+        Returns the number of touched dates. Re-adding the same documents
+        changes nothing: facts are only counted distinctly.
+        """
+        new_facts = activity_facts(new_bronze).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new_facts.write.mode("append").partitionBy("activity_date").parquet(self.facts_dir)
+            dates = [r[0] for r in new_facts.select("activity_date").distinct().collect()]
+        finally:
+            new_facts.unpersist()
+        if not dates:
+            return 0
+        touched = self.spark.read.parquet(self.facts_dir).where(F.col("activity_date").isin(dates))
+        self._write(daily_from_facts(touched, self.as_of))
+        return len(dates)
+
+    def _write(self, daily: DataFrame) -> None:
+        (
+            daily.repartition("activity_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("activity_date")
+            .parquet(self.table_dir)
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.table_dir).select(
+            "activity_date", "repo_name", "total_events", "push_events", "fork_events", "active_users", "updated_at"
+        )

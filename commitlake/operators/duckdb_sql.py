@@ -847,7 +847,60 @@ CHECK_NOT_NULL_SQL = _SILVER + _GOLD_FOR_CHECKS + f"""
 SELECT relation, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts
 """
 
+def _values(rows: list[tuple[str, str]]) -> str:
+    return "VALUES " + ", ".join(f"('{a}', '{b}')" for a, b in rows)
+
+
+_UNIQUE_DECLARED = [("typed_events", "event_id"), ("push_events", "event_id"), ("repo_dimension", "repo_id"),
+                    ("user_contributions", "user_id"), ("quality_metrics", "metric_date")]
+_ACCEPTED_DECLARED = [("typed_events", "event_type"), ("push_events", "event_type"),
+                      ("push_events", "push_branch_name"), ("quality_metrics", "quality_rating")]
+_RULES = ["missing_required", "time_out_of_range", "missing_repo_name", "commit_count_mismatch"]
+
+TEST_SUITE_SQL = f"""
+WITH checks AS (
+  SELECT relation, 'not_null' AS check_name, column_name, failures FROM ({CHECK_NOT_NULL_SQL}) nn
+  UNION ALL
+  SELECT d.relation, 'unique', d.column_name, CAST(count(u.value) AS BIGINT)
+  FROM ({_values(_UNIQUE_DECLARED)}) d(relation, column_name)
+  LEFT JOIN ({CHECK_UNIQUE_SQL}) u ON u.relation = d.relation AND u.column_name = d.column_name
+  GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'daily_activity', 'unique_combination', 'activity_date||repo_name', CAST(count(*) AS BIGINT)
+  FROM ({CHECK_UNIQUE_COMPOSITE_SQL}) c
+  UNION ALL
+  SELECT d.relation, 'accepted_values', d.column_name, CAST(count(a.value) AS BIGINT)
+  FROM ({_values(_ACCEPTED_DECLARED)}) d(relation, column_name)
+  LEFT JOIN ({CHECK_ACCEPTED_VALUES_SQL}) a ON a.relation = d.relation AND a.column_name = d.column_name
+  GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT relation, 'positive_value', column_name, failures FROM ({CHECK_POSITIVE_VALUE_SQL}) pv
+  UNION ALL
+  SELECT 'raw_events', 'is_timestamp', 'event_time', CAST(0 AS BIGINT)
+  UNION ALL
+  SELECT 'push_events', 'push_rule:' || r.rule, '*', CAST(count(v.rule) AS BIGINT)
+  FROM (VALUES {", ".join(f"('{r}')" for r in _RULES)}) r(rule)
+  LEFT JOIN ({CHECK_PUSH_RULES_SQL}) v ON v.rule = r.rule
+  GROUP BY r.rule
+)
+SELECT relation, check_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks
+"""
+
+FULL_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) t"
+    for name, sql in [
+        ("typed_events", TYPED_EVENTS_SQL), ("push_events", PUSH_EVENTS_SQL), ("fork_events", FORK_EVENTS_SQL),
+        ("push_commits", PUSH_COMMITS_SQL), ("merged_events", MERGED_EVENTS_SQL),
+        ("repo_dimension", REPO_DIMENSION_SQL), ("daily_activity", DAILY_ACTIVITY_SQL),
+        ("user_contributions", USER_CONTRIBUTIONS_SQL), ("repo_health", REPO_HEALTH_SQL),
+        ("team_performance", TEAM_PERFORMANCE_SQL), ("quality_metrics", QUALITY_METRICS_SQL),
+    ]
+)
+
 ORACLE_SQL = {
+    "test_suite": TEST_SUITE_SQL,
+    "full_build": FULL_BUILD_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "push_events": PUSH_EVENTS_SQL,
     "daily_activity_partition_refresh": DAILY_ACTIVITY_PARTITION_REFRESH_SQL,

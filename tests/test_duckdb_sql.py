@@ -11,6 +11,7 @@ from compare import duckdb_rows, rows_multiset, spark_rows
 # Multi-step jobs (streams, repeated landing runs) are slower; they run on one folder only.
 SLOW = {name for name in ORACLE_SQL if name.startswith("stream_")} | {
     "restart_landing_after_stop", "incremental_build", "cluster_layout", "partition_layout",
+    "full_build", "test_suite",
 }
 CASES = [(name, "sf0.001") for name in sorted(ORACLE_SQL)] + [
     (name, "odd") for name in sorted(ORACLE_SQL) if name not in SLOW

@@ -1,4 +1,4 @@
-"""Gold marts on made-up inputs: edge rules and brute-force cross-checks."""
+"""Gold marts on inputs made up for these tests: edge rules and brute-force cross-checks."""
 
 import datetime as dt
 import random
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.expressions import hours_between, round2_ratio
 from commitlake.operators import gold, silver
-from events import bronze, commit, fork, push
+from events import bronze, fork, push
 
 
 def test_round2_ratio_is_exact_half_up(spark):

@@ -1,4 +1,7 @@
-"""Lookback refresh, delete-and-insert and the corrected refresh."""
+"""Lookback refresh, delete-and-insert and the corrected refresh.
+
+Stored contribution rows and pushes here are made up for these tests.
+"""
 
 import datetime as dt
 

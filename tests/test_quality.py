@@ -1,10 +1,13 @@
-"""Each data-quality check reports violations it is aimed at, and passes otherwise."""
+"""Each data-quality check reports violations it is aimed at, and passes otherwise.
+
+The documents, including the broken ones, are made up for these tests.
+"""
 
 import datetime as dt
 
 from commitlake import jobs
 from commitlake.operators import quality, silver
-from events import bronze, commit, fork, push
+from events import bronze, fork, push
 
 
 def test_push_rules_fire_once_per_broken_rule(spark):

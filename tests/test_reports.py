@@ -1,6 +1,5 @@
 """Reports checked against brute-force computations over the same rows."""
 
-import json
 import math
 from collections import defaultdict
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 EPOCH = dt.date(1970, 1, 1)
 
 
-def as_of_literal(as_of: dt.datetime | str) -> Column:
-    """Build timestamp for the run, as timestamp_ntz."""
+def as_of_literal(as_of: dt.datetime | str | None) -> Column:
+    """Build timestamp for the run, as timestamp_ntz; the current local time when None."""
+    if as_of is None:
+        return F.localtimestamp()
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     return F.lit(as_of).cast("timestamp_ntz")

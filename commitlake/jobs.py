@@ -28,7 +28,9 @@ from commitlake.sources.tables import (
     table_path,
 )
 
-AS_OF = gold.DEFAULT_AS_OF
+# Build timestamp the jobs write into updated_at columns and measure freshness
+# and plausibility against: the end of the history these tables cover.
+AS_OF = "2024-03-31 12:00:00"
 
 
 def prepare_session(spark: SparkSession) -> None:

@@ -1,7 +1,8 @@
 """Gold layer: repository, activity, contributor, team and quality marts.
 
 Inputs are silver relations (see ``silver``); ``as_of`` is the build timestamp
-written into ``updated_at``-style columns, passed in so results are repeatable.
+written into ``updated_at``-style columns. It defaults to the current time; a
+fixed value makes a rebuild reproduce its earlier output exactly.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from commitlake.functions.expressions import (
     week_start,
 )
 
-DEFAULT_AS_OF = "2024-03-31 12:00:00"
-
 USER_CONTRIBUTION_COLUMNS = [
     "user_id", "user_login", "total_contributions", "repos_contributed_to",
     "first_contribution_date", "last_contribution_date", "updated_at",
@@ -36,7 +35,7 @@ def _count_distinct(col) -> F.Column:
     return F.count_distinct(col).cast("bigint")
 
 
-def repo_dimension(pushes: DataFrame, forks: DataFrame, as_of=DEFAULT_AS_OF, fork_match: str = "short_name") -> DataFrame:
+def repo_dimension(pushes: DataFrame, forks: DataFrame, as_of=None, fork_match: str = "short_name") -> DataFrame:
     """Each named repository with first and last push, distinct pushes and fork count.
 
     One row per distinct (id, short name, owner) seen on pushes. Activity is
@@ -86,7 +85,7 @@ def repo_dimension(pushes: DataFrame, forks: DataFrame, as_of=DEFAULT_AS_OF, for
     )
 
 
-def daily_activity(merged: DataFrame, as_of=DEFAULT_AS_OF, keys=("repo_name",), ordered: bool = True) -> DataFrame:
+def daily_activity(merged: DataFrame, as_of=None, keys=("repo_name",), ordered: bool = True) -> DataFrame:
     """Distinct events, pushes, forks and users per day and repository key."""
     rows = merged.where(F.col("event_created_at").isNotNull())
     for k in keys:
@@ -102,7 +101,7 @@ def daily_activity(merged: DataFrame, as_of=DEFAULT_AS_OF, keys=("repo_name",),
     return result
 
 
-def user_contributions(pushes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def user_contributions(pushes: DataFrame, as_of=None) -> DataFrame:
     """Distinct pushes and repositories, first and last push per (user id, login)."""
     rows = qualifying_contributions(pushes)
     return contributions_from_rows(rows, as_of)
@@ -125,7 +124,7 @@ def qualifying_contributions(pushes: DataFrame) -> DataFrame:
     )
 
 
-def contributions_from_rows(rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def contributions_from_rows(rows: DataFrame, as_of=None) -> DataFrame:
     """Aggregate qualifying contribution rows per (user_id, user_login)."""
     return rows.groupBy("user_id", "user_login").agg(
         _count_distinct("event_id").alias("total_contributions"),
@@ -256,7 +255,7 @@ def team_performance(teams: DataFrame, weekly: DataFrame, fork_counts: DataFrame
     )
 
 
-def quality_metrics(pushes: DataFrame, as_of=DEFAULT_AS_OF, ordered: bool = True) -> DataFrame:
+def quality_metrics(pushes: DataFrame, as_of=None, ordered: bool = True) -> DataFrame:
     """Daily push quality figures with an error rate and a rating."""
     missing_repo = F.col("push_repo_owner").isNull() | F.col("push_repo_name").isNull()
     agg = pushes.groupBy(day_start(F.col("push_event_created_at")).alias("metric_date")).agg(
@@ -271,7 +270,7 @@ def quality_metrics(pushes: DataFrame, as_of=DEFAULT_AS_OF, ordered: bool = True
     return quality_from_counts(agg, as_of, ordered)
 
 
-def quality_from_counts(agg: DataFrame, as_of=DEFAULT_AS_OF, ordered: bool = True) -> DataFrame:
+def quality_from_counts(agg: DataFrame, as_of=None, ordered: bool = True) -> DataFrame:
     """Rate and rating from per-day counts; the rating uses the unrounded rate."""
     errors = F.col("events_without_commits") + F.col("events_without_repo_info")
     scaled = errors * 100  # rate < k  <=>  100 * errors < k * total, compared exactly
@@ -299,7 +298,7 @@ def quality_from_counts(agg: DataFrame, as_of=DEFAULT_AS_OF, ordered: bool = Tru
     return result
 
 
-def freshness_report(pushes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def freshness_report(pushes: DataFrame, as_of=None) -> DataFrame:
     """One row: newest push time, push count, hours since, status and icon."""
     now = as_of_literal(as_of)
     agg = pushes.agg(

@@ -9,6 +9,8 @@ from commitlake.functions.expressions import hours_between, round2_ratio
 from commitlake.operators import gold, silver
 from events import bronze, fork, push
 
+AS_OF = "2024-03-31 12:00:00"
+
 
 def test_round2_ratio_is_exact_half_up(spark):
     df = spark.createDataFrame([(23, 40), (1, 8), (5, 0), (2, 3), (0, 7)], "n long, d long")
@@ -56,11 +58,11 @@ def test_team_push_cadence_equals_window_of_gaps(spark):
 
 def test_freshness_report_on_empty_and_future_input(spark):
     empty = silver.push_events(bronze(spark, [fork("1")]))
-    row = gold.freshness_report(empty).collect()[0]
+    row = gold.freshness_report(empty, AS_OF).collect()[0]
     assert (row.latest_event_time, row.total_events, row.hours_since_last_event) == (None, 0, None)
     assert row.freshness_status == "Very Stale" and row.status_icon == "❌"
     future = silver.push_events(bronze(spark, [push("1", created="2024-06-01T00:00:00Z")]))
-    row = gold.freshness_report(future).collect()[0]
+    row = gold.freshness_report(future, AS_OF).collect()[0]
     assert row.freshness_status == "Fresh" and row.hours_since_last_event < 0
 
 

@@ -65,5 +65,5 @@ def test_partition_refresh_equals_full_recompute(spark, small_dir):
     combined = jobs.read_bronze(spark, small_dir).unionByName(landed)
     from commitlake.operators import gold
 
-    expected = gold.daily_activity(silver.merged_events(silver.push_events(combined), silver.fork_events(combined)), ordered=False)
+    expected = gold.daily_activity(silver.merged_events(silver.push_events(combined), silver.fork_events(combined)), jobs.AS_OF, ordered=False)
     assert rows_multiset(refreshed.collect()) == rows_multiset(expected.collect())

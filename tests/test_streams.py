@@ -62,7 +62,7 @@ def test_stream_upsert_replays_nothing_twice(spark, small_dir, scratch):
     from commitlake.sources import archive
 
     def contributions(part):
-        return gold.user_contributions(silver.push_events(archive.landed_documents(part)))
+        return gold.user_contributions(silver.push_events(archive.landed_documents(part)), jobs.AS_OF)
 
     second = lines.where(~F.col("file_name").isin(files[: len(files) // 2]))
     expected = incremental.delete_insert(incremental.delete_insert(prior, contributions(first)), contributions(second))

@@ -100,15 +100,15 @@ class Silver:
     def daily(self, as_of=AS_OF, ordered=True) -> DataFrame:
         return gold.daily_activity(self.feed, as_of, ordered=ordered)
 
-    def teams(self) -> DataFrame:
-        return gold.team_dimension(self.repos(), self.forks)
+    def teams(self, as_of=AS_OF) -> DataFrame:
+        return gold.team_dimension(self.repos(as_of), self.forks)
 
-    def weekly(self) -> DataFrame:
-        return gold.team_weekly_activity(self.daily(ordered=False), self.repos())
+    def weekly(self, as_of=AS_OF) -> DataFrame:
+        return gold.team_weekly_activity(self.daily(as_of, ordered=False), self.repos(as_of))
 
-    def team_performance(self) -> DataFrame:
+    def team_performance(self, as_of=AS_OF) -> DataFrame:
         return gold.team_performance(
-            self.teams(), self.weekly(), gold.team_fork_counts(self.forks), gold.team_push_cadence(self.pushes)
+            self.teams(as_of), self.weekly(as_of), gold.team_fork_counts(self.forks), gold.team_push_cadence(self.pushes)
         )
 
 
@@ -140,16 +140,16 @@ def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- gold -----------------------------------------------------------------
 
-def repo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver.load(spark, data_dir).repos()
+def repo_dimension(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return Silver.load(spark, data_dir).repos(as_of)
 
 
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver.load(spark, data_dir).daily()
+def daily_activity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return Silver.load(spark, data_dir).daily(as_of)
 
 
-def user_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.user_contributions(Silver.load(spark, data_dir).pushes, AS_OF)
+def user_contributions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return gold.user_contributions(Silver.load(spark, data_dir).pushes, as_of)
 
 
 def repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +160,8 @@ def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return Silver.load(spark, data_dir).teams()
 
 
-def team_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver.load(spark, data_dir).weekly()
+def team_weekly_activity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return Silver.load(spark, data_dir).weekly(as_of)
 
 
 def team_fork_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,16 +172,16 @@ def team_push_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.team_push_cadence(Silver.load(spark, data_dir).pushes)
 
 
-def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver.load(spark, data_dir).materialize().team_performance()
+def team_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return Silver.load(spark, data_dir).materialize().team_performance(as_of)
 
 
-def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.quality_metrics(Silver.load(spark, data_dir).pushes, AS_OF)
+def quality_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return gold.quality_metrics(Silver.load(spark, data_dir).pushes, as_of)
 
 
-def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.freshness_report(Silver.load(spark, data_dir).pushes, AS_OF)
+def freshness_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return gold.freshness_report(Silver.load(spark, data_dir).pushes, as_of)
 
 
 # --- data quality -----------------------------------------------------------
@@ -196,44 +196,44 @@ def _check_relations(s: Silver, as_of=AS_OF) -> dict[str, DataFrame]:
         "repo_dimension": s.repos(as_of),
         "daily_activity": daily,
         "user_contributions": gold.user_contributions(s.pushes, as_of),
-        "team_performance": s.team_performance(),
+        "team_performance": s.team_performance(as_of),
         "quality_metrics": gold.quality_metrics(s.pushes, as_of, ordered=False),
     }
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.not_null_counts(_check_relations(Silver.load(spark, data_dir).materialize()))
+def check_not_null(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.not_null_counts(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_values(_check_relations(Silver.load(spark, data_dir).materialize()))
+def check_unique(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.duplicate_values(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
 
 
-def check_unique_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.composite_key_duplicates(Silver.load(spark, data_dir).daily(ordered=False))
+def check_unique_composite(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.composite_key_duplicates(Silver.load(spark, data_dir).daily(as_of, ordered=False))
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unaccepted_values(_check_relations(Silver.load(spark, data_dir).materialize()))
+def check_accepted_values(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.unaccepted_values(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
 
 
-def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.non_positive_counts(_check_relations(Silver.load(spark, data_dir).materialize()))
+def check_positive_value(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.non_positive_counts(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
 
 
 def check_is_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unreadable_timestamps(Silver.load(spark, data_dir).typed)
 
 
-def check_push_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.push_rule_violations(Silver.load(spark, data_dir).pushes, AS_OF)
+def check_push_rules(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.push_rule_violations(Silver.load(spark, data_dir).pushes, as_of)
 
 
 def check_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bronze_row_problems(Silver.load(spark, data_dir).bronze)
 
 
-def test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def test_suite(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Every declared check in one run.
 
     Push and typed events feed most checks; they are checkpointed once to the
@@ -241,9 +241,9 @@ def test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     not repeat their lineage.
     """
     s = Silver.load(spark, data_dir).materialize()
-    relations = _check_relations(s)
+    relations = _check_relations(s, as_of)
     relations["typed_events"] = relations["typed_events"].checkpoint()
-    return quality.test_suite(relations, AS_OF)
+    return quality.test_suite(relations, as_of)
 
 
 # --- incremental ------------------------------------------------------------
@@ -262,21 +262,21 @@ def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_window(s.pushes, _prior(spark, data_dir))
 
 
-def incremental_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_delete_insert(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Upsert contributions from newly arrived archive documents into the stored table.
 
     The result is written as a new snapshot beside (never over) the target.
     """
     prepare_session(spark)
-    batch = gold.user_contributions(silver.push_events(_landed_bronze(spark, data_dir)), AS_OF)
+    batch = gold.user_contributions(silver.push_events(_landed_bronze(spark, data_dir)), as_of)
     result = incremental.delete_insert(_prior(spark, data_dir), batch)
     store = TableStore(spark, fresh_work_dir(spark, "contributions"))
     return store.replace("user_contributions_snapshot", result)
 
 
-def contributions_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def contributions_refresh_corrected(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
-    return incremental.corrected_refresh(s.pushes, _prior(spark, data_dir), AS_OF)
+    return incremental.corrected_refresh(s.pushes, _prior(spark, data_dir), as_of)
 
 
 def late_pushes_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,32 +285,32 @@ def late_pushes_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFra
     return incremental.pushes_behind_cutoff(pushes, _prior(spark, data_dir))
 
 
-def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
     store = TableStore(spark, fresh_work_dir(spark, "incremental-build"))
-    return build.incremental_build(spark, s.bronze, store, AS_OF, _prior(spark, data_dir))
+    return build.incremental_build(spark, s.bronze, store, as_of, _prior(spark, data_dir))
 
 
-def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
     store = TableStore(spark, fresh_work_dir(spark, "full-build"))
-    return build.full_build(spark, s.bronze, store, AS_OF)
+    return build.full_build(spark, s.bronze, store, as_of)
 
 
 # --- opt-in corrections -----------------------------------------------------
 
-def repo_dimension_fork_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_dimension_fork_by_id(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
-    return gold.repo_dimension(s.pushes, s.forks, AS_OF, fork_match="id")
+    return gold.repo_dimension(s.pushes, s.forks, as_of, fork_match="id")
 
 
 def repo_health_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.repo_health(Silver.load(spark, data_dir).commits, keys=("push_repo_owner", "push_repo_name"))
 
 
-def daily_activity_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity_by_full_name(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     feed = silver.activity_feed(Silver.load(spark, data_dir).bronze, with_owner=True)
-    return gold.daily_activity(feed, AS_OF, keys=("repo_owner", "repo_name"), ordered=False)
+    return gold.daily_activity(feed, as_of, keys=("repo_owner", "repo_name"), ordered=False)
 
 
 def team_activity_event_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,20 +421,20 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_partitioned(spark, path, feed.schema)
 
 
-def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_layout(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Daily activity partitioned by date, files clustered by repository name."""
     s = Silver.load(spark, data_dir)
     path = fresh_work_dir(spark, "daily-clustered")
-    daily = s.daily(ordered=False)
+    daily = s.daily(as_of, ordered=False)
     storage.write_partitioned_by_date(daily, path, "activity_date", cluster_by=["repo_name"])
     return storage.read_partitioned(spark, path, daily.schema).select(*daily.columns)
 
 
-def daily_activity_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity_partition_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Build daily activity, land the archive, then rewrite only the touched date partitions."""
     s = Silver.load(spark, data_dir)
     work = fresh_work_dir(spark, "daily-refresh")
-    table = refresh.DailyActivityTable(spark, f"{work}/facts", f"{work}/daily_activity", AS_OF)
+    table = refresh.DailyActivityTable(spark, f"{work}/facts", f"{work}/daily_activity", as_of)
     table.build(s.bronze)
     landing = _landing(spark, work)
     landing.land(read_table(spark, data_dir, ARCHIVE))
@@ -493,16 +493,16 @@ def stream_fork_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     work = fresh_work_dir(spark, "stream-daily")
-    job = streams.DailyActivityStream(spark, f"{work}/facts", f"{work}/result", AS_OF)
+    job = streams.DailyActivityStream(spark, f"{work}/facts", f"{work}/result", as_of)
     streams.run_foreach_batch(_bronze_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
     return job.result()
 
 
-def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     work = fresh_work_dir(spark, "stream-quality")
-    job = streams.QualityMetricsStream(spark, f"{work}/facts", f"{work}/result", AS_OF)
+    job = streams.QualityMetricsStream(spark, f"{work}/facts", f"{work}/result", as_of)
     streams.run_foreach_batch(_bronze_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
     return job.result()
 
@@ -520,8 +520,8 @@ def stream_land_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.committed_rows()
 
 
-def stream_contributions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contributions_upsert(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     work = fresh_work_dir(spark, "stream-upsert")
-    job = streams.ContributionsUpsertStream(spark, _landing(spark, work), f"{work}/contributions", _prior(spark, data_dir), AS_OF)
+    job = streams.ContributionsUpsertStream(spark, _landing(spark, work), f"{work}/contributions", _prior(spark, data_dir), as_of)
     streams.run_foreach_batch(_archive_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
     return job.result()

@@ -46,8 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Work tables and lineage cuts go there so any executor can read them after
-    another one is lost. Only when the session names no folder (local tests)
-    is a fresh local one created and registered.
+    another one is lost. A local session that names no folder gets a fresh
+    local one; a cluster without a shared folder is an error, since each
+    executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="commitlake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -64,3 +67,13 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run's outputs."""
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/commitlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def store_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several later steps read to the shared folder, and read them back.
+
+    Later steps prune columns on reading and survive lost executors.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import decontaminate, licences, main_text, sanitise, token_counts
+from commitlake.llm import decontaminate, licences, main_text, quality_cascade, sanitise, source_mix, token_counts
 from commitlake.sources.tables import fresh_work_dir, read_table
 
 
@@ -51,3 +51,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, or terms that disclose it."""
     found = sanitise.span_list(sanitise.personal_data(read_table(spark, data_dir, "documents")))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition and symbol figures of each document, and whether it is good enough to keep."""
+    return quality_cascade.quality_figures(read_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return source_mix.mixed_sources(read_table(spark, data_dir, "documents"))

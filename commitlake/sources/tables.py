@@ -69,11 +69,24 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/commitlake/{purpose}-{uuid.uuid4().hex}"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def store_once(df: DataFrame, purpose: str) -> DataFrame:
     """Write rows that several later steps read to the shared folder, and read them back.
 
-    Later steps prune columns on reading and survive lost executors.
+    Later steps prune columns on reading and survive lost executors. The
+    stored rows replace the shuffle files that made them, which are removed.
     """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import decontaminate, licences, main_text, quality_cascade, sanitise, source_mix, token_counts
+from commitlake.llm import decontaminate, licences, main_text, near_duplicates, quality_cascade, sanitise, source_mix, token_counts
 from commitlake.sources.tables import fresh_work_dir, read_table
 
 
@@ -61,3 +61,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return source_mix.mixed_sources(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import decontaminate, licences, main_text, near_duplicates, quality_cascade, sanitise, source_mix, token_counts
+from commitlake.llm import decontaminate, licences, main_text, near_duplicates, quality_cascade, repeated_passages, sanitise, source_mix, token_counts
 from commitlake.sources.tables import fresh_work_dir, read_table
 
 
@@ -66,3 +66,16 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand elsewhere too."""
+    cut = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate(F.coalesce("spans", F.array().cast(cut.schema["spans"].dataType)), F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -1,8 +1,8 @@
 """Parsing of raw event documents.
 
 Every bronze row holds one event document as JSON text. The document is parsed
-exactly once, with ``from_json`` against a schema whose leaves are all strings:
-Spark then hands back a JSON string unchanged, a number or boolean as its JSON
+exactly once, with ``from_json`` against a schema whose leaves are strings, but
+for JSON booleans (the string "true" is none). For a string leaf Spark hands back a JSON string unchanged, a number or boolean as its JSON
 text, and an array or object as compact JSON text in its original key order.
 Typed columns are derived from that text with the ``try_`` casts below, so a
 malformed value only nulls its own field, never the whole row.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
+B = T.BooleanType()
 
 
 def _struct(*names: str, **nested: T.DataType) -> T.StructType:
@@ -35,7 +36,7 @@ DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("id", S),
         T.StructField("type", S),
-        T.StructField("public", S),
+        T.StructField("public", B),
         T.StructField("created_at", S),
         T.StructField("actor", _struct("id", "login", "display_login", "avatar_url")),
         T.StructField("repo", _struct("id", "name")),
@@ -64,7 +65,7 @@ DOCUMENT_SCHEMA = T.StructType(
                 "issue_user_login",
                 "issue_labels",
                 forkee=_struct("id", "full_name"),
-                pull_request=_struct("merged"),
+                pull_request=_struct(merged=B),
                 issue=_struct("labels"),
             ),
         ),
@@ -78,7 +79,7 @@ COMMIT_SCHEMA = T.ArrayType(
             T.StructField("sha", S),
             T.StructField("author", _struct("email", "name")),
             T.StructField("message", S),
-            T.StructField("distinct", S),
+            T.StructField("distinct", B),
             T.StructField("url", S),
         ]
     )
@@ -104,10 +105,13 @@ def is_json_object(text: Column, doc: Column) -> Column:
     ``from_json`` leaves the corrupt-record field empty for a clean object; it is
     also filled when a nested value merely has an unexpected shape, so those
     rare rows are re-checked with ``try_parse_json`` (evaluated only for them).
+    Both stop at the object's end; text after it, which makes the whole no
+    JSON, shows when the text is read as the only element of an array.
     """
+    alone = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     reparsed = F.try_parse_json(text)
     strict = reparsed.isNotNull() & F.ltrim(text).startswith("{")
-    return F.when(text.isNull(), F.lit(False)).when(doc[CORRUPT].isNull(), F.lit(True)).otherwise(strict)
+    return F.when(text.isNull(), F.lit(False)).when(~F.coalesce(alone, F.lit(False)), F.lit(False)).when(doc[CORRUPT].isNull(), F.lit(True)).otherwise(strict)
 
 
 def with_document(df: DataFrame, text_col: str = "event_data") -> DataFrame:
@@ -169,11 +173,6 @@ def as_long(text: Column) -> Column:
     )
 
 
-def as_bool(text: Column) -> Column:
-    """JSON text of a boolean to boolean, else null."""
-    return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-
-
 def as_wallclock(text: Column) -> Column:
     """created_at text to timestamp_ntz; an offset suffix is dropped, not applied."""
     body = F.regexp_extract(text, CREATED_AT_PATTERN, 1)  # '' when the text does not match
@@ -190,8 +189,19 @@ def array_length(text: Column) -> Column:
 
 
 def parse_commits(text: Column) -> Column:
-    """Commit array text to array<struct>; null when the text is not an array."""
-    return F.when(is_json_array(text), F.from_json(text, COMMIT_SCHEMA))
+    """Commit array text to array<struct>; null when the text is not an array.
+
+    One element for each of the array's: an element that is no object, which
+    makes Spark reject the array as a whole, has null fields.
+    """
+    each = F.transform(F.from_json(text, "array<string>"), lambda e: F.when(F.startswith(e, F.lit("{")), F.from_json(e, COMMIT_SCHEMA.elementType)))
+    whole = F.from_json(text, COMMIT_SCHEMA)
+    return F.when(is_json_array(text), F.when(F.size(whole) == F.json_array_length(text), whole).otherwise(each))
+
+
+def json_key(text: Column) -> Column:
+    """A text that is equal for equal JSON: keys sorted, white space dropped."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
 
 
 def split_part(text: Column, n: int) -> Column:

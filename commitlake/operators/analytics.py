@@ -164,7 +164,7 @@ def pull_request_daily(bronze: DataFrame) -> DataFrame:
     return rows.groupBy(F.to_date(created).alias("event_date"), d["repo"]["name"].alias("repo_name")).agg(
         _cd(F.when(action == "opened", d["id"])).alias("opened"),
         _cd(F.when(action == "closed", d["id"])).alias("closed"),
-        _cd(F.when((action == "closed") & (p["pull_request"]["merged"] == "true"), d["id"])).alias("merged"),
+        _cd(F.when((action == "closed") & (p["pull_request"]["merged"]), d["id"])).alias("merged"),
     )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.documents import (
     array_length,
-    as_bool,
     as_long,
     as_wallclock,
     is_json_array,
+    json_key,
     json_text,
     parse_commits,
     split_part,
@@ -141,7 +141,7 @@ def push_deliveries(bronze: DataFrame) -> DataFrame:
     return pushes.select(
         d["id"].alias("event_id"),
         d["type"].alias("event_type"),
-        as_bool(d["public"]).alias("push_is_public_event"),
+        d["public"].alias("push_is_public_event"),
         as_wallclock(d["created_at"]).alias("push_event_created_at"),
         as_long(a["id"]).alias("push_user_id"),
         a["login"].alias("push_user_login"),
@@ -168,7 +168,7 @@ def _commit_struct(c):
         c["message"].alias("message"),
         c["author"]["name"].alias("author_name"),
         c["author"]["email"].alias("author_email"),
-        as_bool(c["distinct"]).alias("distinct"),
+        c["distinct"].alias("distinct"),
         c["url"].alias("url"),
     )
 
@@ -187,7 +187,10 @@ def push_events(bronze: DataFrame) -> DataFrame:
 
 def push_events_from_deliveries(deliveries: DataFrame) -> DataFrame:
     """Collapse typed push deliveries equal in all identity values into push rows."""
-    grouped = deliveries.groupBy(*PUSH_IDENTITY).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    plain = [c for c in PUSH_IDENTITY if c != "push_commits_array"]
+    grouped = deliveries.groupBy(*plain, json_key(F.col("push_commits_array")).alias("_commits")).agg(
+        F.count(F.lit(1)).cast("int").alias("_copies"), F.min("push_commits_array").alias("push_commits_array")
+    )
     commits = parse_commits(F.col("push_commits_array"))
     parsed = F.flatten(F.transform(commits, lambda c: F.array_repeat(_commit_struct(c), F.col("_copies"))))
     return grouped.select(
@@ -212,7 +215,7 @@ def push_commits(pushes: DataFrame) -> DataFrame:
         c["author"]["email"].alias("author_email"),
         c["message"].alias("commit_message"),
         c["url"].alias("commit_url"),
-        as_bool(c["distinct"]).alias("is_distinct_commit"),
+        c["distinct"].alias("is_distinct_commit"),
         "push_branch_name", "push_id",
     )
 
@@ -240,7 +243,7 @@ def fork_events(bronze: DataFrame) -> DataFrame:
     return forks.select(
         d["id"].alias("event_id"),
         d["type"].alias("event_type"),
-        as_bool(d["public"]).alias("fork_is_public_event"),
+        d["public"].alias("fork_is_public_event"),
         as_wallclock(d["created_at"]).alias("fork_event_created_at"),
         as_long(a["id"]).alias("fork_user_id"),
         a["login"].alias("fork_user_login"),

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from commitlake.operators import gold, silver
 from commitlake.plans.storage import write_partitioned_by_date
 
-FILES_PER_DATE = 4  # fact files per date on a full build, so one busy day is several tasks
-
 FACT_COLUMNS = ["activity_date", "repo_name", "event_id", "activity_type", "user_login"]
 
 
@@ -53,9 +51,7 @@ class DailyActivityTable:
 
     def build(self, bronze: DataFrame) -> None:
         """Initial build: facts of all bronze, then every date of the table."""
-        write_partitioned_by_date(
-            activity_facts(bronze), self.facts_dir, "activity_date", files_per_partition=FILES_PER_DATE, mode="append"
-        )
+        write_partitioned_by_date(activity_facts(bronze), self.facts_dir, "activity_date", mode="append")
         facts = self.spark.read.parquet(self.facts_dir)
         self._write(daily_from_facts(facts, self.as_of))
 
@@ -79,7 +75,7 @@ class DailyActivityTable:
 
     def _write(self, daily: DataFrame) -> None:
         (
-            daily.repartition("activity_date")
+            daily.hint("rebalance", "activity_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("activity_date")

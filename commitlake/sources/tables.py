@@ -23,23 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_parsing(read_table(spark, data_dir, BRONZE))
+    """The bronze table, spread over ``spark.commitlake.parsePartitions`` partitions if set.
 
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields too few splits.
-
-    Parsing JSON is CPU-bound. A Parquet file is split by row group, so a
-    file with one large row group is read by one task however many cores
-    there are. When the scan has fewer partitions than the default
-    parallelism, rows are redistributed round-robin (a cheap exchange of the
-    raw text) so the parse runs on every core. A large input already has
-    more splits than cores and is left untouched: no extra shuffle at scale.
+    Parsing JSON is CPU-bound, and a Parquet file is split by row group. Where a
+    table has few large row groups, the setting lets more cores parse, at the
+    price of a shuffle of the raw text. By default rows stay where they are read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    df = read_table(spark, data_dir, BRONZE)
+    partitions = spark.conf.get("spark.commitlake.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -134,6 +134,11 @@ def quality_figures(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return with_words(rows).where(~fails_any(docs, BASE_RULES | RULES, sample)).select("row.*")
+    """The documents that pass every rule, with their own columns.
+
+    A one-row generator hands on the words: Spark can't push the filter below
+    it, which would split the text again for each rule.
+    """
+    rows = with_words(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
+    once = rows.select("row", F.inline(F.array(F.struct("text", "words"))))
+    return once.where(~fails_any(docs, BASE_RULES | RULES, sample)).select("row.*")

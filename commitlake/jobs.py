@@ -12,25 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import analytics, corrected, forks, gold, incremental, quality, silver
+from commitlake.operators import analytics, corrected, forks, gold, history, incremental, quality, schema_profile, silver
 from commitlake.plans import build, refresh, storage, views
+from commitlake.plans.scheduled import ScheduledRuns
 from commitlake.plans.storage import TableStore
 from commitlake.streaming import streams
 from commitlake.sources import archive
 from commitlake.sources.tables import (
     ARCHIVE,
     BRONZE,
+    OLDER,
     PRIOR_CONTRIBUTIONS,
     fresh_work_dir,
     read_bronze,
     read_table,
     shared_dir,
+    store_once,
     table_path,
 )
 
 # Build timestamp the jobs write into updated_at columns and measure freshness
 # and plausibility against: the end of the history these tables cover.
 AS_OF = "2024-03-31 12:00:00"
+DAY_BEFORE = "2024-03-30 12:00:00"
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -233,6 +237,26 @@ def check_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bronze_row_problems(Silver.load(spark, data_dir).bronze)
 
 
+def check_relationships(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rows that point to a repository or team missing from its dimension."""
+    s = Silver.load(spark, data_dir)
+    columns = ["push_repo_id", "push_repo_owner", "push_repo_name", "push_event_created_at", "event_id"]
+    pushes = store_once(s.pushes.select(columns), "pushes")
+    forks = store_once(s.forks.select("fork_repo_id", "fork_original_repo"), "forks")
+    repos = store_once(gold.repo_dimension(pushes, forks, as_of), "repositories")
+    daily = store_once(s.daily(as_of, ordered=False), "daily-activity")
+    return quality.orphan_counts({
+        "push_events": pushes,
+        "fork_events": forks,
+        "repo_dimension": repos,
+        "daily_activity": daily,
+        "team_dimension": gold.team_dimension(repos, forks),
+        "team_weekly_activity": gold.team_weekly_activity(daily, repos),
+        "team_fork_counts": gold.team_fork_counts(forks),
+        "team_push_cadence": gold.team_push_cadence(pushes),
+    })
+
+
 def test_suite(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Every declared check in one run.
 
@@ -297,6 +321,19 @@ def full_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return build.full_build(spark, s.bronze, store, as_of)
 
 
+def successive_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None, times=(DAY_BEFORE, AS_OF)) -> DataFrame:
+    """Scheduled runs at ``times``, each with the archive lines received by then; the contributions after the last.
+
+    With a ``work_dir`` that earlier runs used, these continue from there.
+    """
+    s = Silver.load(spark, data_dir)
+    runs = ScheduledRuns(spark, work_dir or fresh_work_dir(spark, "scheduled-runs"), s.bronze)
+    lines = read_table(spark, data_dir, ARCHIVE)
+    for as_of in times:
+        result = runs.run(lines.where(F.col("received_at") <= F.lit(as_of).cast("timestamp_ntz")), as_of)
+    return result
+
+
 # --- opt-in corrections -----------------------------------------------------
 
 def repo_dimension_fork_by_id(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -365,6 +402,29 @@ def weekly_top_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_top_repositories(Silver.load(spark, data_dir).pushes)
 
 
+def branch_lifetimes(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return history.branch_lifetimes(silver.push_deliveries(Silver.load(spark, data_dir).bronze), as_of)
+
+
+def contributor_retention(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Retention over the archived and the current event documents together."""
+    columns = ["event_data", "event_time"]
+    bronze = Silver.load(spark, data_dir).bronze.select(columns).unionByName(read_table(spark, data_dir, OLDER).select(columns))
+    return history.contributor_retention(silver.push_deliveries(bronze), as_of)
+
+
+def pull_request_lead_time(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return history.pull_request_lead_time(Silver.load(spark, data_dir).bronze, as_of)
+
+
+def repository_name_history(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return history.repository_name_history(Silver.load(spark, data_dir).bronze, as_of)
+
+
+def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schema_profile.document_schema_profile(Silver.load(spark, data_dir).bronze)
+
+
 def repeated_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeated_commits(Silver.load(spark, data_dir).commits)
 
@@ -421,6 +481,14 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_partitioned(spark, path, feed.schema)
 
 
+def table_layout(spark: SparkSession, data_dir: str, partition_by=("event_type",), cluster_by=("repo_id", "event_created_at")) -> DataFrame:
+    """Typed events stored by any of their columns and read back."""
+    typed = Silver.load(spark, data_dir).typed
+    path = fresh_work_dir(spark, "typed-events")
+    storage.write_layout(typed, path, list(partition_by), list(cluster_by))
+    return storage.read_layout(spark, path, typed.schema, list(partition_by))
+
+
 def cluster_layout(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Daily activity partitioned by date, files clustered by repository name."""
     s = Silver.load(spark, data_dir)
@@ -448,12 +516,15 @@ def _landing(spark: SparkSession, work: str) -> archive.ArchiveLanding:
     return archive.ArchiveLanding(spark, f"{work}/bronze_landed", f"{work}/ledger", f"{work}/quarantine")
 
 
-def land_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land new archive files into bronze; returns the rows appended by this run."""
+def land_archive_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land new archive files into bronze; returns the rows appended by this run.
+
+    Files that an earlier run landed in the same ``work_dir`` are not landed again.
+    """
     prepare_session(spark)
-    landing = _landing(spark, fresh_work_dir(spark, "landing"))
+    landing = _landing(spark, work_dir or fresh_work_dir(spark, "landing"))
     landing.land(read_table(spark, data_dir, ARCHIVE))
-    return landing.committed_rows()
+    return landing.own_rows()
 
 
 def restart_landing_after_stop(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
@@ -481,27 +552,27 @@ def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_source(spark, data_dir, read_bronze(spark, data_dir).schema, f"{BRONZE}.parquet")
 
 
-def stream_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_work_dir(spark, "stream-typed")
+def stream_typed_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or fresh_work_dir(spark, "stream-typed")
     streams.stream_to_files(streams.typed_events_stream(_bronze_stream(spark, data_dir)), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_fork_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_work_dir(spark, "stream-forks")
+def stream_fork_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or fresh_work_dir(spark, "stream-forks")
     streams.stream_to_files(streams.fork_events_stream(_bronze_stream(spark, data_dir)), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    work = fresh_work_dir(spark, "stream-daily")
+def stream_daily_activity(spark: SparkSession, data_dir: str, as_of=AS_OF, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or fresh_work_dir(spark, "stream-daily")
     job = streams.DailyActivityStream(spark, f"{work}/facts", f"{work}/result", as_of)
     streams.run_foreach_batch(_bronze_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
     return job.result()
 
 
-def stream_quality_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    work = fresh_work_dir(spark, "stream-quality")
+def stream_quality_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or fresh_work_dir(spark, "stream-quality")
     job = streams.QualityMetricsStream(spark, f"{work}/facts", f"{work}/result", as_of)
     streams.run_foreach_batch(_bronze_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
     return job.result()
@@ -513,15 +584,15 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_source(spark, data_dir, schema, f"{ARCHIVE}.parquet")
 
 
-def stream_land_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_work_dir(spark, "stream-landing")
+def stream_land_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or fresh_work_dir(spark, "stream-landing")
     landing = _landing(spark, work)
     streams.run_foreach_batch(_archive_stream(spark, data_dir), streams.landing_handler(landing), f"{work}/checkpoint")
     return landing.committed_rows()
 
 
-def stream_contributions_upsert(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    work = fresh_work_dir(spark, "stream-upsert")
+def stream_contributions_upsert(spark: SparkSession, data_dir: str, as_of=AS_OF, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or fresh_work_dir(spark, "stream-upsert")
     job = streams.ContributionsUpsertStream(spark, _landing(spark, work), f"{work}/contributions", _prior(spark, data_dir), as_of)
     streams.run_foreach_batch(_archive_stream(spark, data_dir), job.process_batch, f"{work}/checkpoint")
     return job.result()

@@ -282,24 +282,24 @@ def short_name_collisions(repos: DataFrame) -> DataFrame:
     )
 
 
-APPROX_RSD = 0.01  # HyperLogLog++ relative standard deviation
+SKETCH_BITS = 14  # a HyperLogLog sketch of 2^14 slots: relative standard deviation below 1%
 MEDIAN_ACCURACY = 10_000  # rank error at most n / accuracy
 
 
 def approx_daily_active_users(merged: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day and short repository name."""
+    """Estimated distinct users per day and short repository name; sketches of small groups stay small."""
     rows = merged.where(F.col("event_created_at").isNotNull() & F.col("repo_name").isNotNull())
     return rows.groupBy(F.to_date("event_created_at").alias("activity_date"), "repo_name").agg(
-        F.approx_count_distinct("user_login", APPROX_RSD).cast("double").alias("approx_active_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_login", SKETCH_BITS)).cast("double").alias("approx_active_users")
     )
 
 
 def approx_repo_contributors(commits: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct author emails per short repository name."""
+    """Estimate of distinct author emails per short repository name."""
     return (
         commits.where(F.col("push_repo_name").isNotNull())
         .groupBy(F.col("push_repo_name").alias("repo_name"))
-        .agg(F.approx_count_distinct("author_email", APPROX_RSD).cast("double").alias("approx_contributors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_email", SKETCH_BITS)).cast("double").alias("approx_contributors"))
     )
 
 

@@ -68,6 +68,16 @@ POSITIVE = [
     ("quality_metrics", "total_events"),
 ]
 
+# Columns the models join on: child relation and column, parent relation and column.
+RELATIONSHIPS = [
+    ("push_events", "push_repo_id", "repo_dimension", "repo_id"),
+    ("daily_activity", "repo_name", "repo_dimension", "repo_name"),
+    ("fork_events", "fork_original_repo", "repo_dimension", "repo_name"),
+    ("team_weekly_activity", "team_key", "team_dimension", "team_key"),
+    ("team_fork_counts", "team_key", "team_dimension", "team_key"),
+    ("team_push_cadence", "team_key", "team_dimension", "team_key"),
+]
+
 PUSH_RULES = ["missing_required", "time_out_of_range", "missing_repo_name", "commit_count_mismatch"]
 EARLIEST_PLAUSIBLE = "2010-01-01 00:00:00"
 
@@ -130,6 +140,24 @@ def duplicate_values(relations: dict[str, DataFrame], declared=UNIQUE) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def orphan_counts(relations: dict[str, DataFrame], declared=RELATIONSHIPS) -> DataFrame:
+    """Per link, the child rows with a value and those whose value no parent row has.
+
+    Children are counted by value before the join, so a value that many rows
+    share costs one row of it.
+    """
+    parts = []
+    for child, column, parent, parent_column in declared:
+        values = relations[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+        parents = relations[parent].select(F.col(parent_column).alias("value"), F.lit(True).alias("found")).distinct()
+        counts = values.join(parents, "value", "left").agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("checked_rows"), F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("rows"))), F.lit(0)).alias("orphan_rows")
+        )
+        link = {"child_relation": child, "child_column": column, "parent_relation": parent, "parent_column": parent_column}
+        parts.append(counts.select(*[F.lit(v).alias(k) for k, v in link.items()], "checked_rows", "orphan_rows", _status(F.col("orphan_rows")).alias("status")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def composite_key_duplicates(daily: DataFrame) -> DataFrame:
     """Daily activity keys (date text directly followed by name) occurring twice or more."""
     key = F.concat(F.date_format("activity_date", "yyyy-MM-dd"), F.col("repo_name"))

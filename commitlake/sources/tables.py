@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BRONZE = "raw_events"
 ARCHIVE = "archive_lines"
+OLDER = "older_events"
 PRIOR_CONTRIBUTIONS = "prior_contributions"
 
 

@@ -26,7 +26,6 @@ from commitlake.sources.tables import (
     fresh_work_dir,
     read_bronze,
     read_table,
-    shared_dir,
     store_once,
     table_path,
 )
@@ -49,41 +48,32 @@ class Silver:
 
     def __init__(self, bronze: DataFrame):
         self.bronze = bronze
-        self._pushes = None
-        self._forks = None
+        self.events = bronze
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Silver":
         prepare_session(spark)
         return cls(read_bronze(spark, data_dir))
 
-    def materialize(self) -> "Silver":
-        """Checkpoint push and fork events to the shared folder.
-
-        For jobs that read them several times: each document is then parsed
-        once, and the later stages restart from storage rather than from
-        bronze if an executor is lost.
-        """
-        shared_dir(self.bronze.sparkSession)
-        self._pushes = self.pushes.checkpoint()
-        self._forks = self.forks.checkpoint()
-        return self
-
     @property
     def typed(self) -> DataFrame:
-        return silver.typed_events(self.bronze)
+        return silver.typed_events(self.events)
+
+    @property
+    def deliveries(self) -> DataFrame:
+        """Pushes with repeated deliveries, for models that count distinct values only.
+
+        These need no grouping by all of a push's values.
+        """
+        return silver.push_deliveries(self.events)
 
     @property
     def pushes(self) -> DataFrame:
-        if self._pushes is None:
-            self._pushes = silver.push_events(self.bronze)
-        return self._pushes
+        return silver.push_events(self.events)
 
     @property
     def forks(self) -> DataFrame:
-        if self._forks is None:
-            self._forks = silver.fork_events(self.bronze)
-        return self._forks
+        return silver.fork_events(self.events)
 
     @property
     def commits(self) -> DataFrame:
@@ -91,15 +81,15 @@ class Silver:
 
     @property
     def merged(self) -> DataFrame:
-        return silver.merged_events(self.pushes, self.forks)
-
-    def repos(self, as_of=AS_OF) -> DataFrame:
-        return gold.repo_dimension(self.pushes, self.forks, as_of)
+        return silver.merged_events(self.deliveries, self.forks)
 
     @property
     def feed(self) -> DataFrame:
         """Single-parse push and fork rows, for distinct counts over the merged feed."""
-        return silver.activity_feed(self.bronze)
+        return silver.activity_feed(self.events)
+
+    def repos(self, as_of=AS_OF) -> DataFrame:
+        return gold.repo_dimension(self.deliveries, self.forks, as_of)
 
     def daily(self, as_of=AS_OF, ordered=True) -> DataFrame:
         return gold.daily_activity(self.feed, as_of, ordered=ordered)
@@ -116,6 +106,36 @@ class Silver:
         )
 
 
+class StoredSilver(Silver):
+    """Silver relations for jobs that read several of them.
+
+    Bronze text is read and parsed once. The parsed fields, the collapsed pushes
+    and the marts that others join are stored in the shared folder when first
+    used, so later steps read only the columns they need and restart from there
+    if an executor is lost.
+    """
+
+    def __init__(self, bronze: DataFrame):
+        super().__init__(bronze)
+        self.events = store_once(silver.parsed_events(bronze), "parsed-events")
+        self._stored: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in self._stored:
+            self._stored[name] = store_once(rows, name)
+        return self._stored[name]
+
+    @property
+    def pushes(self) -> DataFrame:
+        return silver.with_parsed_commits(self._once("pushes", silver.collapsed_deliveries(self.deliveries)))
+
+    def repos(self, as_of=AS_OF) -> DataFrame:
+        return self._once("repositories", super().repos(as_of))
+
+    def daily(self, as_of=AS_OF, ordered=False) -> DataFrame:
+        return self._once("daily-activity", super().daily(as_of, ordered=False))
+
+
 # --- silver ---------------------------------------------------------------
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +173,7 @@ def daily_activity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
 
 
 def user_contributions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return gold.user_contributions(Silver.load(spark, data_dir).pushes, as_of)
+    return gold.user_contributions(Silver.load(spark, data_dir).deliveries, as_of)
 
 
 def repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +197,7 @@ def team_push_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return Silver.load(spark, data_dir).materialize().team_performance(as_of)
+    return StoredSilver.load(spark, data_dir).team_performance(as_of)
 
 
 def quality_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -190,27 +210,28 @@ def freshness_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
 
 # --- data quality -----------------------------------------------------------
 
-def _check_relations(s: Silver, as_of=AS_OF) -> dict[str, DataFrame]:
-    daily = s.daily(as_of, ordered=False)
-    return {
-        "raw_events": s.bronze,
-        "typed_events": s.typed,
-        "push_events": s.pushes,
-        "push_commits": s.commits,
-        "repo_dimension": s.repos(as_of),
-        "daily_activity": daily,
-        "user_contributions": gold.user_contributions(s.pushes, as_of),
-        "team_performance": s.team_performance(as_of),
-        "quality_metrics": gold.quality_metrics(s.pushes, as_of, ordered=False),
+def _check_relations(s: Silver, as_of, declared) -> dict[str, DataFrame]:
+    """The relations that the declared checks name; others are not built."""
+    relations = {
+        "raw_events": lambda: s.bronze,
+        "typed_events": lambda: s.typed,
+        "push_events": lambda: s.pushes,
+        "push_commits": lambda: s.commits,
+        "repo_dimension": lambda: s.repos(as_of),
+        "daily_activity": lambda: s.daily(as_of, ordered=False),
+        "user_contributions": lambda: gold.user_contributions(s.deliveries, as_of),
+        "team_performance": lambda: s.team_performance(as_of),
+        "quality_metrics": lambda: gold.quality_metrics(s.pushes, as_of, ordered=False),
     }
+    return {name: relations[name]() for name in declared}
 
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return quality.not_null_counts(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
+    return quality.not_null_counts(_check_relations(StoredSilver.load(spark, data_dir), as_of, quality.NOT_NULL))
 
 
 def check_unique(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return quality.duplicate_values(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
+    return quality.duplicate_values(_check_relations(StoredSilver.load(spark, data_dir), as_of, {c[0] for c in quality.UNIQUE}))
 
 
 def check_unique_composite(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -218,11 +239,11 @@ def check_unique_composite(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return quality.unaccepted_values(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
+    return quality.unaccepted_values(_check_relations(StoredSilver.load(spark, data_dir), as_of, {c[0] for c in quality.ACCEPTED_VALUES}))
 
 
 def check_positive_value(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return quality.non_positive_counts(_check_relations(Silver.load(spark, data_dir).materialize(), as_of))
+    return quality.non_positive_counts(_check_relations(StoredSilver.load(spark, data_dir), as_of, {c[0] for c in quality.POSITIVE}))
 
 
 def check_is_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,12 +260,8 @@ def check_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Rows that point to a repository or team missing from its dimension."""
-    s = Silver.load(spark, data_dir)
-    columns = ["push_repo_id", "push_repo_owner", "push_repo_name", "push_event_created_at", "event_id"]
-    pushes = store_once(s.pushes.select(columns), "pushes")
-    forks = store_once(s.forks.select("fork_repo_id", "fork_original_repo"), "forks")
-    repos = store_once(gold.repo_dimension(pushes, forks, as_of), "repositories")
-    daily = store_once(s.daily(as_of, ordered=False), "daily-activity")
+    s = StoredSilver.load(spark, data_dir)
+    pushes, forks, repos, daily = s.pushes, s.forks, s.repos(as_of), s.daily(as_of)
     return quality.orphan_counts({
         "push_events": pushes,
         "fork_events": forks,
@@ -258,16 +275,8 @@ def check_relationships(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
 
 
 def test_suite(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Every declared check in one run.
-
-    Push and typed events feed most checks; they are checkpointed once to the
-    shared folder so each is parsed a single time and the suite's plan does
-    not repeat their lineage.
-    """
-    s = Silver.load(spark, data_dir).materialize()
-    relations = _check_relations(s, as_of)
-    relations["typed_events"] = relations["typed_events"].checkpoint()
-    return quality.test_suite(relations, as_of)
+    """Every declared check in one run, each document parsed once for all of them."""
+    return quality.test_suite(_check_relations(StoredSilver.load(spark, data_dir), as_of, quality.NOT_NULL), as_of)
 
 
 # --- incremental ------------------------------------------------------------
@@ -292,7 +301,7 @@ def incremental_delete_insert(spark: SparkSession, data_dir: str, as_of=AS_OF) -
     The result is written as a new snapshot beside (never over) the target.
     """
     prepare_session(spark)
-    batch = gold.user_contributions(silver.push_events(_landed_bronze(spark, data_dir)), as_of)
+    batch = gold.user_contributions(silver.push_deliveries(_landed_bronze(spark, data_dir)), as_of)
     result = incremental.delete_insert(_prior(spark, data_dir), batch)
     store = TableStore(spark, fresh_work_dir(spark, "contributions"))
     return store.replace("user_contributions_snapshot", result)
@@ -300,7 +309,7 @@ def incremental_delete_insert(spark: SparkSession, data_dir: str, as_of=AS_OF) -
 
 def contributions_refresh_corrected(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
-    return incremental.corrected_refresh(s.pushes, _prior(spark, data_dir), as_of)
+    return incremental.corrected_refresh(s.deliveries, _prior(spark, data_dir), as_of)
 
 
 def late_pushes_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +347,7 @@ def successive_runs(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def repo_dimension_fork_by_id(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
-    return gold.repo_dimension(s.pushes, s.forks, as_of, fork_match="id")
+    return gold.repo_dimension(s.deliveries, s.forks, as_of, fork_match="id")
 
 
 def repo_health_by_full_name(spark: SparkSession, data_dir: str) -> DataFrame:

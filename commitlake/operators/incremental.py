@@ -21,6 +21,7 @@ from commitlake.operators.gold import (
     contributions_from_rows,
     qualifying_contributions,
 )
+from commitlake.sources.tables import store_once
 
 LATE_ALLOWANCE_HOURS = 24
 
@@ -58,8 +59,10 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: str = "user_id") ->
 
     A batch key removes all target rows holding it (a user under any login).
     The anti-join shuffles the target once on the key; the batch is reduced to
-    its distinct keys first. Idempotent for a fixed batch.
+    its distinct keys first. Idempotent for a fixed batch, which is stored so
+    that its two uses compute it once.
     """
+    batch = store_once(batch, "refreshed-rows")
     keys = batch.select(key).distinct()
     kept = target.join(keys, key, "left_anti")
     return kept.select(*USER_CONTRIBUTION_COLUMNS).unionByName(batch.select(*USER_CONTRIBUTION_COLUMNS))
@@ -79,7 +82,7 @@ def corrected_refresh(pushes: DataFrame, target: DataFrame, as_of) -> DataFrame:
     affected ids), other stored rows stay. An empty target behaves as a first
     build: its cutoff is null, which admits every user.
     """
-    rows = qualifying_contributions(pushes)
+    rows = store_once(qualifying_contributions(pushes), "contribution-rows")
     cutoff = capped_cutoff(target, as_of)
     affected = rows.where(cutoff.isNull() | (F.col("event_created_at") >= cutoff)).select("user_id").distinct()
     recomputed = contributions_from_rows(rows.join(affected, "user_id", "left_semi"), as_of)

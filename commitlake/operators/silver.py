@@ -68,8 +68,22 @@ MERGED_EVENT_COLUMNS = [
 
 
 def documents(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with the parsed document ``doc`` (null unless a JSON object)."""
-    return with_document(bronze)
+    """Bronze rows with the parsed document ``doc`` (null unless a JSON object) and ``has_id``.
+
+    Rows of ``parsed_events`` have both already and are returned as they are.
+    """
+    if {"doc", "has_id"} <= set(bronze.columns):
+        return bronze
+    return with_document(bronze).withColumn("has_id", _has_id_key(F.col("event_data"), F.col("doc")))
+
+
+def parsed_events(bronze: DataFrame) -> DataFrame:
+    """Every document's fields without its text, to store for jobs that build several models.
+
+    All functions here take these rows in place of bronze. Read back from
+    Parquet, a model then loads only the fields it uses, and no text is parsed again.
+    """
+    return documents(bronze).select("doc", "has_id")
 
 
 def _has_id_key(text, doc):
@@ -136,7 +150,7 @@ def push_deliveries(bronze: DataFrame) -> DataFrame:
         (d["type"] == PUSH)
         & is_json_array(commits)
         & (F.json_array_length(commits) > 0)
-        & _has_id_key(F.col("event_data"), d)
+        & F.col("has_id")
     )
     return pushes.select(
         d["id"].alias("event_id"),
@@ -187,13 +201,22 @@ def push_events(bronze: DataFrame) -> DataFrame:
 
 def push_events_from_deliveries(deliveries: DataFrame) -> DataFrame:
     """Collapse typed push deliveries equal in all identity values into push rows."""
+    return with_parsed_commits(collapsed_deliveries(deliveries))
+
+
+def collapsed_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row for deliveries equal in all identity values, with their number ``_copies``."""
     plain = [c for c in PUSH_IDENTITY if c != "push_commits_array"]
-    grouped = deliveries.groupBy(*plain, json_key(F.col("push_commits_array")).alias("_commits")).agg(
+    return deliveries.groupBy(*plain, json_key(F.col("push_commits_array")).alias("_commits")).agg(
         F.count(F.lit(1)).cast("int").alias("_copies"), F.min("push_commits_array").alias("push_commits_array")
     )
+
+
+def with_parsed_commits(collapsed: DataFrame) -> DataFrame:
+    """Push rows with their number of commits and the commits themselves, repeated for each copy."""
     commits = parse_commits(F.col("push_commits_array"))
     parsed = F.flatten(F.transform(commits, lambda c: F.array_repeat(_commit_struct(c), F.col("_copies"))))
-    return grouped.select(
+    return collapsed.select(
         *PUSH_IDENTITY,
         array_length(F.col("push_commits_array")).alias("number_of_commits"),
         parsed.alias("parsed_commits"),
@@ -239,7 +262,7 @@ def fork_events(bronze: DataFrame) -> DataFrame:
     forkee = d["payload"]["forkee"]
     source = d["repo"]["name"]
     copy = forkee["full_name"]
-    forks = documents(bronze).where((d["type"] == FORK) & _has_id_key(F.col("event_data"), d))
+    forks = documents(bronze).where((d["type"] == FORK) & F.col("has_id"))
     return forks.select(
         d["id"].alias("event_id"),
         d["type"].alias("event_type"),
@@ -329,7 +352,7 @@ def activity_feed(bronze: DataFrame, with_owner: bool = False) -> DataFrame:
     repo_name = d["repo"]["name"]
     is_push = (t == PUSH) & is_json_array(commits) & (F.json_array_length(commits) > 0)
     rows = documents(bronze).where(
-        (is_push | (t == FORK)) & _has_id_key(F.col("event_data"), d)
+        (is_push | (t == FORK)) & F.col("has_id")
     ).select(
         d["id"].alias("event_id"),
         as_wallclock(d["created_at"]).alias("event_created_at"),

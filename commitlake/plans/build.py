@@ -5,11 +5,10 @@ Order: typed, push and fork events (views) -> push commits, merged events,
 repository dimension, user contributions, quality metrics (tables) -> repo
 health, daily activity (tables) -> team performance (table).
 
-Push and fork events feed several tables. They are checkpointed once to the
-shared checkpoint folder, so the JSON is parsed once and a lost executor's
-work is read back from storage instead of re-parsed from bronze; the named
-views are registered over those checkpoints. Gold tables are built from the
-stored silver tables, not from the views.
+The named views read bronze. The tables do not read the views: parsed documents
+and collapsed pushes are stored once in the shared folder, so the JSON is parsed
+once and a lost executor's work is read back from storage. Gold tables are built
+from these and from the stored silver tables.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from commitlake.operators import gold, incremental, silver
 from commitlake.plans.storage import TableStore
-from commitlake.sources.tables import shared_dir
+from commitlake.sources.tables import store_once
 
 VIEWS = ["typed_events", "push_events", "fork_events"]
 TABLES = [
@@ -37,24 +36,19 @@ def build_models(
     as_of,
     contributions: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Build all models; returns name -> stored relation (views for the first three).
+    """Build all models; returns name -> stored relation.
 
     ``contributions``, given the push events, replaces the full
     user_contributions build (the incremental run passes its refresh).
     """
-    shared_dir(spark)
-    typed = silver.typed_events(bronze)
-    pushes = silver.push_events(bronze).checkpoint()
-    forks = silver.fork_events(bronze).checkpoint()
-    typed.createOrReplaceTempView("typed_events")
-    pushes.createOrReplaceTempView("push_events")
-    forks.createOrReplaceTempView("fork_events")
-
-    out: dict[str, DataFrame] = {
-        "typed_events": spark.table("typed_events"),
-        "push_events": spark.table("push_events"),
-        "fork_events": spark.table("fork_events"),
-    }
+    silver.typed_events(bronze).createOrReplaceTempView("typed_events")
+    silver.push_events(bronze).createOrReplaceTempView("push_events")
+    silver.fork_events(bronze).createOrReplaceTempView("fork_events")
+
+    events = store_once(silver.parsed_events(bronze), "parsed-events")
+    pushes = silver.with_parsed_commits(store_once(silver.collapsed_deliveries(silver.push_deliveries(events)), "pushes"))
+    forks = silver.fork_events(events)
+    out: dict[str, DataFrame] = {"typed_events": silver.typed_events(events), "push_events": pushes, "fork_events": forks}
     out["push_commits"] = store.replace("push_commits", silver.push_commits(pushes))
     out["merged_events"] = store.replace("merged_events", silver.merged_events(pushes, forks))
     out["repo_dimension"] = store.replace("repo_dimension", gold.repo_dimension(pushes, forks, as_of))

@@ -1,8 +1,12 @@
 """Physical plans stay on the JVM, avoid Cartesian products and read only needed columns."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from commitlake import jobs
+from commitlake.plans import build
+from commitlake.plans.storage import TableStore
+from commitlake.sources.tables import store_once
 
 JOBS = [
     "typed_events", "push_events", "push_commits", "fork_events", "merged_events", "repo_dimension",
@@ -36,3 +40,21 @@ def test_documents_are_parsed_once_per_scan(spark, small_dir):
 def test_weekly_ranking_limits_groups_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.weekly_top_repositories(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["team_performance", "check_not_null", "check_unique", "test_suite", "check_relationships", "full_build"])
+def test_jobs_with_several_models_parse_the_documents_once(spark, small_dir, monkeypatch, name):
+    plans = []
+
+    def recording(write):
+        def recorded(*args, **kwargs):
+            plans.extend(_plan(a) for a in args if isinstance(a, DataFrame))
+            return write(*args, **kwargs)
+
+        return recorded
+
+    monkeypatch.setattr(jobs, "store_once", recording(store_once))
+    monkeypatch.setattr(build, "store_once", recording(store_once))
+    monkeypatch.setattr(TableStore, "replace", recording(TableStore.replace))
+    plans.append(_plan(getattr(jobs, name)(spark, small_dir)))
+    assert sum(plan.count("ReadSchema: struct<event_data:string>") for plan in plans) == 1

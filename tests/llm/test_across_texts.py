@@ -78,9 +78,34 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     messages = spark.createDataFrame(rows * 2, "conv_id long, turn long, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, call_id string")
     schemas = {"find": {"q": ("string", True), "n": ("number", False)}, "open": {"page": ("string", True)}}
     out = linked_conversations(messages, schemas)
-    got = {r.call_id: r for r in out.collect()}
-    assert out.count() == 8 and got[None].json == '{"content":"hi","role":"user"}'
+    got = {r.call_id: r for r in out.where("name is not null").collect()}
+    said = sorted((r.json, r.call_id or "", r.errors) for r in out.where("name is null").collect())
+    assert out.count() == 13 and len(got) == 7 and said == [
+        ('{"content":"hi","role":"user"}', "", []),
+        ('{"content":"late","role":"tool"}', "a", ["repeated result"]),
+        ('{"content":"lost","role":"tool"}', "zz", ["no call"]),
+        ('{"content":"other","role":"tool"}', "b", ["no call"]),
+        ('{"role":"assistant"}', "", ["no text"]),
+        ("{}", "", ["no text"]),
+    ]
     assert {k: got[k].step for k in "abcdefg"} == {"a": 0, "b": 1, "c": 0, "d": None, "e": None, "f": 0, "g": 0}
     assert got["a"].json == '{"call":{"arguments":{"n":2,"q":"x"},"id":"a","name":"find"},"result":"found"}'
-    assert {k: got[k].errors for k in "abcfg"} == {"a": [], "b": [], "c": ["missing q", "n is no number", "unexpected z"], "f": ["unknown tool"], "g": ["arguments are no JSON object"]}
+    assert {k: got[k].errors for k in "abcfg"} == {
+        "a": [], "b": ["no result"], "c": ["missing q", "n is no number", "unexpected z", "no result"], "f": ["unknown tool", "no result"], "g": ["arguments are no JSON object", "no result"]
+    }
     assert not got["b"].answered and linked_conversations(messages.limit(0), schemas).count() == 0
+
+
+def test_identifiers_used_again_keep_their_calls_and_results(spark):
+    # a made-up conversation: each turn names its call c0, two calls have no identifier, and one result comes before any call
+    call = lambda name, q: (name, "find", f'{{"q": {q}}}')
+    rows = [
+        (1, 0, "tool", "early", None, "c0"), (1, 1, "assistant", "x", [call("c0", '"one"')], None), (1, 2, "tool", "first", None, "c0"),
+        (1, 3, "assistant", "y", [call("c0", '{"$result": "c0"}'), call(None, '"two"'), call(None, '"two"')], None), (1, 3, "tool", "second", None, "c0"), (1, 4, "tool", None, None, None),
+        (1, None, "assistant", "z", [call("n", '"three"')], None), (1, None, "tool", "third", None, "n"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, call_id string")
+    out = linked_conversations(messages, {"find": {"q": ("string", True)}}).collect()
+    calls = sorted((r.turn or 0, r.call_id or "", r.step, r.errors, r.json.partition('"result":')[2][-9:]) for r in out if r.name)
+    assert calls == [(0, "n", 0, [], '"third"}'), (1, "c0", 0, [], '"first"}'), (3, "", 0, ["no identifier", "no result"], ""), (3, "", 0, ["no identifier", "no result"], ""), (3, "c0", 1, ["repeated identifier"], '"second"}')]
+    assert sorted((r.turn, r.json, r.errors) for r in out if not r.name and r.errors) == [(0, '{"content":"early","role":"tool"}', ["no call"]), (4, '{"role":"tool"}', ["no call", "no text"])]

@@ -1,16 +1,20 @@
 """Find personal data, and the terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are the protected
-entities. A term that keeps standing beside one entity tells who or what is
-meant even when the entity itself is masked. How strongly it does is estimated
-from co-occurrence in the whole corpus: the pointwise mutual information of
-entity and term as a share of the entity's own information,
+entities. A term that stands in the same documents as one entity, and in few
+others, tells who or what is meant even when the entity itself is masked. How
+strongly it does is estimated from co-occurrence in whole texts: the pointwise
+mutual information of entity and term as a share of the entity's own information,
 
-    log(N * n(entity, term) / (n(entity) * n(term))) / log(N / n(entity))
+    log(p(entity | term) / p(entity)) / log(1 / p(entity))
 
-with document counts n. It is 1 if the term stands in no other document than
-the entity. Terms at or above the disclosure threshold that recur in several
-different contexts are removed with the entity.
+with p(entity) = n(entity) / N from document counts n, and
+
+    p(entity | term) = (n(entity, term) + p(entity)) / (n(term) + 1)
+
+smoothed as if one more document with the term had been seen, so that small
+corpora and single documents count for less. Terms at or above the disclosure
+threshold are removed with the entity.
 """
 
 from __future__ import annotations
@@ -24,12 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.llm.textbytes import ALPHANUMERIC, Texts, byte_classes, schema_of, text_slices, words_of
+from commitlake.llm.textbytes import ALPHANUMERIC, Texts, byte_classes, schema_of, spans_covered, text_slices, words_of
 from commitlake.sources.tables import store_once
 
-NEIGHBOURS = 5
-NEIGHBOUR_CHARS = 200
-CONTEXTS = 3
 DISCLOSURE = 0.8
 SIEVE_WORDS = 1 << 17
 
@@ -39,7 +40,6 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 MARKED = byte_classes((0x30, 0x39), (0x40, 0x40))
 
 
@@ -80,56 +80,53 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def neighbours(text: str, spans: list[tuple[int, int, int]], start: int, end: int) -> list[tuple[int, int]]:
-    """The nearest words on either side of an entity, without parts of entities."""
-    low = max(0, start - NEIGHBOUR_CHARS)
-    before = [(m.start() + low, m.end() + low) for m in WORD.finditer(text[low:start])][-NEIGHBOURS:]
-    after = [(m.start() + end, m.end() + end) for m in WORD.finditer(text[end : end + NEIGHBOUR_CHARS])][:NEIGHBOURS]
-    near = [s for s in spans if s[1] < end + NEIGHBOUR_CHARS and s[2] > low]
-    return [(a, b) for a, b in before + after if not any(a < y and x < b for _, x, y in near)]
-
-
 def digest(text: str) -> int:
     """A signed 64-bit digest of a short text."""
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def term_hashes(terms: list[str]) -> np.ndarray:
-    """The hashes by which ``words_of`` knows these words."""
-    data = [t.encode() for t in terms]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in data])]).astype(np.int64)
-    return words_of(Texts(0, np.frombuffer(b"".join(data), np.uint8), offsets), ALPHANUMERIC).hash.view(np.int64)
+def marked_documents(texts: Texts) -> np.ndarray:
+    """The numbers of the texts that hold a digit or ``@``, as all entities do."""
+    return np.unique(np.searchsorted(texts.offsets, np.flatnonzero(MARKED[texts.data]), "right") - 1)
 
 
-BASE = "n_email long, n_ip long, n_card long, n_phone long, base string, near array<struct<entity:long,term:long,context:long,start:int,end:int>>"
+BASE = "n_email long, n_ip long, n_card long, n_phone long, base string, entities array<long>, words array<long>"
 
 
 def find_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans of each document, and the words near them."""
+    """Base spans of each document; where there are any, also its distinct entities and words."""
     names = [c.split()[0] for c in BASE.split(", ")]
-    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("context", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
         for texts in text_slices(batch.column("text")):
             n = len(texts)
-            counts, base, near = np.zeros((len(KINDS), n), np.int64), [""] * n, [[] for _ in range(n)]
-            marks = np.flatnonzero(MARKED[texts.data])
-            for d in np.unique(np.searchsorted(texts.offsets, marks, "right") - 1).tolist():
+            counts, base, held, own = np.zeros((len(KINDS), n), np.int64), [""] * n, [[] for _ in range(n)], [[] for _ in range(n)]
+            words = words_of(texts, ALPHANUMERIC)
+            for d in marked_documents(texts).tolist():
                 text = texts.text(d)
                 spans = entities(text)
                 base[d] = ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
-                rows = []
-                for kind, start, end in spans:
+                for kind, *_ in spans:
                     counts[kind, d] += 1
-                    entity = digest(KINDS[kind] + text[start:end].lower())
-                    own = neighbours(text, spans, start, end)
-                    context = digest(" ".join(text[a:b] for a, b in own))
-                    rows += [(entity, context, a, b) for a, b in own]
-                if rows:
-                    terms = term_hashes([text[a:b] for *_, a, b in rows]).tolist()
-                    near[d] = [dict(entity=e, term=t, context=c, start=a, end=b) for (e, c, a, b), t in zip(rows, terms)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(texts.first_row, n), *(pa.array(c) for c in counts), pa.array(base), pa.array(near, near_type)], ["doc_id", *names]
-            )
+                if spans:
+                    held[d] = list({digest(KINDS[k] + text[a:b].lower()) for k, a, b in spans})
+                    own[d] = np.unique(words.hash[words.first[d] : words.first[d + 1]]).view(np.int64)
+            lists = (pa.array(x, pa.list_(pa.int64())) for x in (held, own))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(texts.first_row, n), *(pa.array(c) for c in counts), pa.array(base), *lists], ["doc_id", *names])
+
+
+def sieve_of(terms: DataFrame):
+    """A sieve of a fixed megabyte that lets these terms and a few other words through, on all executors."""
+    slot = F.col("term").bitwiseAND(SIEVE_WORDS - 1)
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(term, 58)))")
+    sieve = np.zeros(SIEVE_WORDS, np.uint64)
+    for at, bits in terms.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect():
+        sieve[at] = bits % 2**64
+    return terms.sparkSession.sparkContext.broadcast(sieve)
+
+
+def passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The positions of the words that pass the sieve."""
+    return np.flatnonzero(sieve[hashes & np.uint64(SIEVE_WORDS - 1)] >> (hashes >> np.uint64(58)) & np.uint64(1))
 
 
 def sieve_counts(sieve):
@@ -139,7 +136,7 @@ def sieve_counts(sieve):
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 words = words_of(texts, ALPHANUMERIC)
-                passed = np.flatnonzero(sieve.value[words.hash & np.uint64(SIEVE_WORDS - 1)] >> (words.hash >> np.uint64(58)) & np.uint64(1))
+                passed = passing(sieve.value, words.hash)
                 pairs = np.stack([words.hash[passed], words.document()[passed].astype(np.uint64)])
                 pairs = pairs[:, np.lexsort(pairs)]
                 new = np.ones(pairs.shape[1], bool)
@@ -150,44 +147,75 @@ def sieve_counts(sieve):
     return count
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, contexts: int = CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``entity, term, disclosure`` of all terms that give an entity away.
+def sieve_places(sieve):
+    """Where words that pass the sieve stand, in characters, outside of entities."""
 
-    Only terms seen in ``contexts`` different contexts of an entity are
-    candidates. Their document counts come from all documents: a sieve of a
-    fixed megabyte lets the candidates and a few other words through, and a
-    join keeps the candidates.
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                words = words_of(texts, ALPHANUMERIC)
+                passed = passing(sieve.value, words.hash)
+                document = words.document()[passed]
+                chars = np.concatenate([[0], np.cumsum(texts.data & 0xC0 != 0x80)])
+                start, end = (chars[x[passed]] - chars[texts.offsets[document]] for x in (words.start, words.end))
+                free = np.ones(len(passed), bool)
+                for d in np.intersect1d(marked_documents(texts), document).tolist():
+                    text = texts.text(d)
+                    if spans := entities(text):
+                        _, starts, ends = np.array(spans).T
+                        inside = np.concatenate([[0], np.cumsum(spans_covered(starts, ends, len(text)))])
+                        own = slice(*np.searchsorted(document, [d, d + 1]))
+                        free[own] = inside[start[own]] == inside[end[own]]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(document[free] + texts.first_row)),
+                        pa.array(words.hash[passed][free].view(np.int64)),
+                        pa.array(start[free], pa.int32()),
+                        pa.array(end[free], pa.int32()),
+                    ],
+                    ["doc_id", "term", "start", "end"],
+                )
+
+    return find
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """``term, disclosure`` of all terms that give an entity away, by the entity they tell most about.
+
+    Every word of a document with an entity is a candidate. Entities that stand
+    in the same documents have the same figures and count as one. Words in more
+    documents than could disclose even the most frequent entity are left out
+    before entities and terms meet.
     """
-    near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together"))
-    candidates = store_once(pairs.where(F.col("contexts") >= contexts), "candidate-terms")
-    slot = F.col("term").bitwiseAND(SIEVE_WORDS - 1)
-    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(term, 58)))")
-    sieve = np.zeros(SIEVE_WORDS, np.uint64)
-    for at, bits in candidates.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect():
-        sieve[at] = bits % 2**64
-    counted = docs.select("text").mapInArrow(sieve_counts(docs.sparkSession.sparkContext.broadcast(sieve)), "term long, documents long")
-    terms = counted.groupBy("term").agg(F.sum("documents").alias("documents"))
-    owners = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("owners"))
-    total = F.lit(float(max(2, found.count())))
-    information = F.log(total / F.col("owners"))
-    share = F.log(total * F.col("together") / (F.col("owners") * F.col("documents"))) / F.when(information > 0, information)
-    return candidates.join(terms, "term").join(owners, "entity").select("entity", "term", share.alias("disclosure")).where(F.col("disclosure") >= disclosure)
-
-
-def personal_data(docs: DataFrame, contexts: int = CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+    total = float(max(2, found.count()))
+    held = found.select("doc_id", F.explode("entities").alias("entity"))
+    sets = held.groupBy("entity").agg(F.count("*").alias("owners"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
+    sets = store_once(held.join(sets, "entity").select("doc_id", "owners", "set").distinct(), "entity-documents")
+    most = (sets.agg(F.max("owners")).first()[0] or 0) / total
+    words = found.select("doc_id", F.explode("words").alias("term"))
+    counted = docs.select("text").mapInArrow(sieve_counts(sieve_of(words)), "term long, documents long")
+    terms = counted.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") + 1 <= most**disclosure * (total + 1) * (1 + 1e-9))
+    together = words.join(terms, "term").join(sets, "doc_id").groupBy("set", "owners", "term", "documents").agg(F.count("*").alias("together"))
+    known = F.col("owners") / total
+    given = (F.col("together") + known) / (F.col("documents") + 1)
+    share = F.log(given / known) / F.when(known < 1, -F.log(known))
+    return together.select("term", share.alias("disclosure")).where(F.col("disclosure") >= disclosure).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``doc_id``, counts by kind, ``base`` spans, and ``terms``: the spans of disclosing terms.
 
     Spans are in characters, end exclusive; ``base`` lists them as
     ``kind:start:end``, by kind and start. A null or empty text has none.
+    Terms count in documents that hold an entity.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
-    schema = schema_of(docs.select("doc_id"), BASE)
-    found = store_once(docs.select("doc_id", "text").mapInArrow(find_entities, schema), "personal-data")
-    near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-    terms = near.join(disclosing_terms(docs, found, contexts, disclosure), ["entity", "term"])
-    spans = terms.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    return found.drop("near").join(spans, "doc_id", "left")
+    docs = docs.select("doc_id", "text")
+    found = store_once(docs.mapInArrow(find_entities, schema_of(docs.select("doc_id"), BASE)), "personal-data")
+    terms = store_once(disclosing_terms(docs, found, disclosure), "disclosing-terms")
+    places = docs.mapInArrow(sieve_places(sieve_of(terms)), schema_of(docs.select("doc_id"), "term long, start int, end int"))
+    spans = places.join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
+    return found.drop("entities", "words").join(spans, "doc_id", "left").withColumn("terms", F.when(F.col("base") != "", F.col("terms")))
 
 
 def span_list(found: DataFrame) -> DataFrame:
@@ -214,13 +242,13 @@ def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def sanitised(docs: DataFrame, contexts: int = CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+def sanitised(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """The documents with personal data masked by kind and disclosing terms removed.
 
     Rows and columns stay as they are but for ``text``; ``n_chars``, if there,
-    is brought up to date. Documents without personal data are not changed.
+    is brought up to date. Documents without either are not changed.
     """
-    spans = span_list(personal_data(docs, contexts, disclosure)).where("spans <> ''").select(F.col("doc_id").alias("__id"), "spans")
+    spans = span_list(personal_data(docs, disclosure)).where("spans <> ''").select(F.col("doc_id").alias("__id"), "spans")
     joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left").drop("__id")
     out = joined.mapInArrow(mask, docs.schema)
     if "n_chars" in docs.columns:

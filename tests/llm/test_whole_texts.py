@@ -75,6 +75,14 @@ def test_terms_that_disclose_an_entity_are_removed(make_docs):
     assert clean[10].text == texts[10] and clean[0].words == 7
 
 
+def test_terms_far_from_an_entity_of_one_document_disclose_it(make_docs):
+    # a made-up person named once, far from the only place of the address
+    common = "the cat wrote about the dog and the hen "
+    texts = [f"Zorblax é {common * 5}z@mail.example.org"] + [f"é {common}"] * 99
+    clean = by_id(sanitise.sanitised(make_docs(texts)))
+    assert clean[0].text == f" é {common * 5}[email]" and clean[1].text == texts[1]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_counts_equal_the_library(make_docs, odd_texts, scratch, name):
     from tokenizers import Tokenizer

@@ -207,7 +207,7 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
 
     Spans are in characters, end exclusive; ``base`` lists them as
     ``kind:start:end``, by kind and start. A null or empty text has none.
-    Terms count in documents that hold an entity.
+    A disclosing term counts wherever it stands, also in documents without the entity.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
     docs = docs.select("doc_id", "text")
@@ -215,7 +215,7 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     terms = store_once(disclosing_terms(docs, found, disclosure), "disclosing-terms")
     places = docs.mapInArrow(sieve_places(sieve_of(terms)), schema_of(docs.select("doc_id"), "term long, start int, end int"))
     spans = places.join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
-    return found.drop("entities", "words").join(spans, "doc_id", "left").withColumn("terms", F.when(F.col("base") != "", F.col("terms")))
+    return found.drop("entities", "words").join(spans, "doc_id", "left")
 
 
 def span_list(found: DataFrame) -> DataFrame:

@@ -83,6 +83,15 @@ def test_terms_far_from_an_entity_of_one_document_disclose_it(make_docs):
     assert clean[0].text == f" é {common * 5}[email]" and clean[1].text == texts[1]
 
 
+def test_disclosing_terms_go_from_all_documents(make_docs):
+    # a made-up person whose nickname also stands in a document without the address
+    texts = ["Zorblax wrote from z@mail.example.org"] + ["é ask ZORBLAX, then zorblax"] + ["wrote from é ask then"] * 398
+    docs = make_docs(texts)
+    clean = by_id(sanitise.sanitised(docs))
+    assert clean[0].text == " wrote from [email]" and clean[1].text == "é ask , then "
+    assert [tuple(s) for s in by_id(sanitise.personal_data(docs))[1].terms] == [(6, 13), (20, 27)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_counts_equal_the_library(make_docs, odd_texts, scratch, name):
     from tokenizers import Tokenizer

@@ -1,10 +1,11 @@
 """Find licence statements in texts with a positional index of rare words.
 
-The index holds each phrase and notice by its rarest words, with their places.
-A document's rare licence words are looked up, each gives the place where the
-whole phrase or notice would start, and the words standing there decide: a
-phrase must match in full; of a notice most words must match and its key
-phrase in full. How rare a word is comes from the documents themselves.
+The index holds each phrase, name and notice by its rarest words, with their
+places. A document's rare licence words are looked up, each gives the place where
+the whole would start, and the words standing there decide: phrases and names of
+licences with their version must match in full; of a notice most words must stand
+within a few words of their place, and its key phrase in full. How rare a word is
+comes from the documents themselves.
 """
 
 from __future__ import annotations
@@ -30,13 +31,57 @@ PHRASES = {
 NOTICES = [
     ("mit-notice", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit-reference", "mit license", "released under the mit license"),
-    ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
     ("gpl-notice", "gnu general public license", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("lgpl-notice", "gnu lesser general public license", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl-notice", "gnu affero general public license", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     ("bsd-notice", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "cc by 4 0", "licensed under cc by 4 0"),
+    ("mpl-notice", "mozilla public license", "this source code form is subject to the terms of the mozilla public license"),
+    ("isc-notice", "with or without fee", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
 ]
 ANCHORS = 3
 NOTICE_SHARE = 0.8
+#: By how many words a notice's words may be out of place.
+SHIFT = 3
+
+#: Licences with versions: label, versions, long names, short names.
+VERSIONED = [
+    ("gpl", "1 2 3", ["gnu general public license", "gnu general public licence"], ["gpl"]),
+    ("lgpl", "2 2.1 3", ["gnu lesser general public license", "gnu library general public license"], ["lgpl"]),
+    ("agpl", "3", ["gnu affero general public license"], ["agpl"]),
+    ("apache", "1.0 1.1 2.0", ["apache license", "apache software license"], ["apache"]),
+    ("mpl", "1.0 1.1 2.0", ["mozilla public license"], ["mpl"]),
+    ("epl", "1.0 2.0", ["eclipse public license"], ["epl"]),
+    ("eupl", "1.1 1.2", ["european union public licence"], ["eupl"]),
+    ("artistic", "1.0 2.0", ["artistic license"], []),
+    ("bsl", "1.0", ["boost software license"], ["bsl"]),
+]
+CREATIVE_COMMONS = {"by": "attribution", "nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+
+
+def licence_names() -> dict[str, str]:
+    """Names of common licences in all usual spellings, with their labels."""
+    names = {"cc0": "cc0", "isc license": "isc", "zlib license": "zlib", "bsd license": "bsd"}
+    for label, versions, long, short in VERSIONED:
+        names |= {name: label for name in long}
+        for version in versions.split():
+            number = version.replace(".", " ")
+            for digits in {number, number if "." in version else f"{number} 0"}:
+                names |= {f"{name} {v}{digits}": f"{label}-{version}" for name in long + short for v in ("", "v", "version ")}
+                names |= {f"{name}v{digits}": f"{label}-{version}" for name in short}
+    for clauses, word in ((2, "two"), (3, "three"), (4, "four")):
+        names |= {name: f"bsd-{clauses}-clause" for n in (clauses, word) for name in (f"bsd {n} clause", f"{n} clause bsd")}
+    for kind in ("by", "by nc", "by sa", "by nd", "by nc sa", "by nc nd"):
+        label, long = "cc-" + kind.replace(" ", "-"), " ".join(CREATIVE_COMMONS[k] for k in kind.split())
+        older = long.replace("noncommercial", "non commercial").replace("sharealike", "share alike").replace("noderivatives", "no derivatives")
+        for name in {f"cc {kind}", f"creative commons {long}", f"creative commons {older}"}:
+            names[name] = label
+            for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+                names |= {f"{name} {v}{version.replace('.', ' ')}": f"{label}-{version}" for v in ("", "license ", "version ")}
+    return names
+
+
+NAMES = licence_names()
 
 
 def hashes(phrase: str) -> np.ndarray:
@@ -44,11 +89,12 @@ def hashes(phrase: str) -> np.ndarray:
 
 
 class LicenceIndex:
-    """Phrases and notices by their rarest words; ``frequency`` counts a word's documents."""
+    """Phrases, names and notices by their rarest words; ``frequency`` counts a word's documents."""
 
     def __init__(self, frequency: dict[int, int]):
         rank = lambda words: np.argsort([frequency.get(int(w), 0) for w in words], kind="stable")
         self.phrases = [(label, words, rank(words)[:1]) for phrase, label in PHRASES.items() for words in [hashes(phrase)]]
+        self.names = [(label, words, rank(words)[:1]) for name, label in NAMES.items() for words in [hashes(name)]]
         self.notices = []
         for label, key, text in NOTICES:
             words, texts = hashes(text), text.split()
@@ -62,10 +108,38 @@ class LicenceIndex:
         starts = starts[document[starts] == document[starts + len(text) - 1]] if len(starts) else starts
         return starts, words.hash[starts[:, None] + np.arange(len(text))] == text
 
+    def near(self, found: dict[int, np.ndarray], words, document: np.ndarray, text: np.ndarray, anchors: np.ndarray, key: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Documents that may hold the notice with its key phrase, and the share of its words near their places."""
+        hits = np.concatenate([found[int(text[a])] for a in anchors])
+        starts, one = np.unique(np.concatenate([found[int(text[a])] - a for a in anchors]) if len(hits) else hits, return_index=True)
+        own = document[hits[one]]
+        same, whole = np.zeros((len(starts), len(text)), bool), np.zeros(len(starts), bool)
+        for shift in range(-SHIFT, SHIFT + 1) if len(starts) else ():
+            at = starts[:, None] + np.arange(len(text)) + shift
+            inside = (at >= words.first[own][:, None]) & (at < words.first[own + 1][:, None])
+            here = inside & (words.hash[np.clip(at, 0, len(words.hash) - 1)] == text)
+            same |= here
+            whole |= here[:, key].all(axis=1)
+        return own[whole], same[whole].mean(axis=1)
+
+
+def outside_longer(spans: list[tuple[int, int, str]]) -> Iterator[str]:
+    """Labels of the names that no longer name covers, so that CC BY-NC is not taken for CC BY.
+
+    A name without version keeps its label beside the one with version.
+    """
+    reach, longest = -1, ""
+    for start, end, label in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if end > reach:
+            reach, longest = end, label
+            yield label
+        elif longest == label or longest.startswith(f"{label}-") and longest[len(label) + 1].isdigit() and label in PHRASES.values():
+            yield label
+
 
 def vocabulary() -> np.ndarray:
-    """The hashes of all words in phrases and notices."""
-    return np.unique(np.concatenate([hashes(x) for x in [*PHRASES, *(text for _, _, text in NOTICES)]]))
+    """The hashes of all words in phrases, names and notices."""
+    return np.unique(np.concatenate([hashes(x) for x in [*PHRASES, *NAMES, *(text for _, _, text in NOTICES)]]))
 
 
 def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +161,7 @@ RESULT = "n_words long, n_base long, first_word long, last_word long, base_label
 def scanner(shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        anchors = np.unique(np.concatenate([text[a] for _, text, a, *_ in index.phrases + index.notices]))
+        anchors = np.unique(np.concatenate([text[a] for _, text, a, *_ in index.phrases + index.names + index.notices]))
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 words = words_of(texts, ALPHANUMERIC)
@@ -99,6 +173,7 @@ def scanner(shared):
                 count, first, last, share = np.zeros(n, np.int64), np.full(n, 2**62), np.full(n, -1), np.zeros(n)
                 base: dict[int, set[str]] = {}
                 labels: dict[int, set[str]] = {}
+                named: dict[int, list[tuple[int, int, str]]] = {}
                 for label, text, rare in index.phrases:
                     starts, same = index.places(found, words, document, text, rare)
                     starts = starts[same.all(axis=1)]
@@ -109,14 +184,23 @@ def scanner(shared):
                     np.maximum.at(last, own, place)
                     for d in np.unique(own).tolist():
                         base.setdefault(d, set()).add(label)
-                for label, text, rare, key in index.notices:
+                    for d, start in zip(own.tolist(), starts.tolist()):
+                        named.setdefault(d, []).append((start, start + len(text), label))
+                for label, text, rare in index.names:
                     starts, same = index.places(found, words, document, text, rare)
-                    matched = same.mean(axis=1) if len(starts) else np.zeros(0)
-                    good = (matched >= NOTICE_SHARE) & same[:, key].all(axis=1)
-                    np.maximum.at(share, document[starts[good]], matched[good])
-                    for d in np.unique(document[starts[good]]).tolist():
+                    starts = starts[same.all(axis=1)]
+                    share[document[starts]] = 1
+                    for d, start in zip(document[starts].tolist(), starts.tolist()):
+                        named.setdefault(d, []).append((start, start + len(text), label))
+                for d, spans in named.items():
+                    labels[d] = set(outside_longer(spans))
+                for label, text, rare, key in index.notices:
+                    own, matched = index.near(found, words, document, text, rare, key)
+                    good = matched >= NOTICE_SHARE
+                    np.maximum.at(share, own[good], matched[good])
+                    for d in np.unique(own[good]).tolist():
                         labels.setdefault(d, set()).add(label)
-                joined = lambda d, *sets: ",".join(sorted(set().union(*(s.get(d, ()) for s in sets))))
+                joined = lambda d, found: ",".join(sorted(found.get(d, ())))
                 none = count == 0
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -126,7 +210,7 @@ def scanner(shared):
                         pa.array(first, pa.int64(), mask=none),
                         pa.array(last, pa.int64(), mask=none),
                         pa.array([joined(d, base) for d in range(n)], pa.string()),
-                        pa.array([joined(d, base, labels) for d in range(n)], pa.string()),
+                        pa.array([joined(d, labels) for d in range(n)], pa.string()),
                         pa.array((~none + share) / 2, pa.float64()),
                     ],
                     ["doc_id", *(c.split()[0] for c in RESULT.split(", "))],
@@ -136,12 +220,12 @@ def scanner(shared):
 
 
 def licence_statements(docs: DataFrame) -> DataFrame:
-    """One row per document: where licences are named, and the labels of phrases and notices.
+    """One row per document: where licences are named, and the labels of phrases, names and notices.
 
     ``n_base`` places name a licence; ``first_word`` and ``last_word`` are the
     smallest and largest start, in words from 0, null if there is none. ``score``
     is half for a licence named and half for the matched share of the best
-    notice. A null or empty text has no words and empty labels. Columns other
+    notice, 1 for a licence's full name. A null or empty text has no words and empty labels. Columns other
     than ``doc_id`` and ``text`` are not read.
     """
     texts = docs.select("doc_id", "text")

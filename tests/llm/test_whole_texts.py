@@ -114,6 +114,20 @@ def test_licence_phrases_and_notices(make_docs, odd_texts):
     assert got[len(odd_texts)].labels == "mit,mit-reference" and got[0].n_words == 0
 
 
+def test_statements_of_common_licences_are_labelled(make_docs):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "CC BY and CC BY-SA 3.0": "cc-by,cc-by-sa-3.0",
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        "GNU Lesser General Public License v2.1": "lgpl-2.1",
+        "BSD 3-Clause or MPL 2.0": "bsd-3-clause,mpl-2.0",
+        "Redistribution and any use in source and binary forms, with or without modification, are permitted provided the following conditions are met": "bsd-notice",
+    }
+    got = by_id(licences.licence_statements(make_docs(list(texts))))
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality_figures(make_docs, odd_texts):
     texts = odd_texts + ["the cat sat on the mat and " * 3 + "then it left", "a b c\na b c\n \n \nd | $5", " ".join(f"word{i}" for i in range(40)), "LOUD NOISE! " * 3 + " ".join(f"N{i}OISE" for i in range(30))]
     got = by_id(quality_cascade.quality_figures(make_docs(texts)))

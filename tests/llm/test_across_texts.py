@@ -71,6 +71,17 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert got == {1: "first story here", 2: "another tale entirely", 3: f"far away {notice}", 4: "", 5: ""}
 
 
+def test_copies_and_quotes_stay_on_pages_without_an_article(spark):
+    # made-up pages
+    quote = "a wise saying of more than eight words stands here in full"
+    page = lambda *blocks: "".join(f"<div>{b}</div>" for b in blocks)
+    copy = page("one story told twice under two different addresses of a host")
+    rows = [(1, "http://a.example/1", copy), (2, "http://a.example/2", copy), (3, None, copy), (4, None, copy), (5, "http://b.example/1", page("left", quote)), (6, "http://b.example/2", page("right", quote))]
+    rows += [(k, f"http://b.example/{k}", page(f"page {k}")) for k in range(7, 12)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[k] for k in (1, 2, 3, 4)} == {copy[5:-6]} and got[5] == f"left {quote}" and got[6] == f"right {quote}"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # a made-up conversation: calls out of order, a repeated result, a circle and a result without a call
     calls = [("b", "open", '{"page": {"$result": "a"}}'), ("a", "find", '{"n": 2, "q": "x"}'), ("c", "find", '{"n": "two", "z": 1}'), ("d", "open", '{"page": {"$result": "e"}}'), ("e", "open", '{"page": {"$result": "d"}}'), ("f", "fly", "{}"), ("g", "find", "[")]

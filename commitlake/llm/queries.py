@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import decontaminate, licences, main_text, near_duplicates, quality_cascade, repeated_passages, sanitise, source_mix, token_counts
+from commitlake.llm import decontaminate, licences, main_text, near_duplicates, packing, quality_cascade, repeated_passages, sanitise, source_mix, token_counts
 from commitlake.sources.tables import fresh_work_dir, read_table
 
 
@@ -79,3 +79,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens; token 1 ends a document."""
+    return packing.packed_sequences(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)

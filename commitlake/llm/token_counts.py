@@ -22,14 +22,17 @@ MAX_TOKENIZER_BYTES = 64 << 20
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that every version of Unicode classes alike: ASCII and Latin letters.
 LATIN = re.compile("[\x20-\x7e\n\r\t\u00a1-\u024f]*")
+#: ``tiktoken`` gives up on much longer runs of white space.
+LONG_GAP = re.compile(r"\s{10000}")
 
 
-class TokenCounter:
-    """Token counts of texts as the ``tokenizers`` library gives them.
+class TextTokenizer:
+    """Tokens of texts as the ``tokenizers`` library gives them.
 
     For texts in Latin script, a byte-level vocabulary is run by ``tiktoken``,
     which merges the same bytes in a quarter of the time. All other texts and
-    tokenizers, and texts that name a special token, go to ``tokenizers``.
+    tokenizers, texts that name a special token and texts with very long runs of
+    white space go to ``tokenizers``.
     """
 
     def __init__(self, definition: str):
@@ -40,10 +43,10 @@ class TokenCounter:
         self.special = [t["content"] for t in parts.get("added_tokens") or []]
         self.fast = byte_merges(parts)
 
-    def count(self, text: str) -> int:
-        if self.fast and LATIN.fullmatch(text) and not any(s in text for s in self.special):
-            return len(self.fast.encode_ordinary(text))
-        return len(self.tokenizer.encode(text, add_special_tokens=False))
+    def ids(self, text: str) -> list[int]:
+        if self.fast and LATIN.fullmatch(text) and not any(s in text for s in self.special) and not LONG_GAP.search(text):
+            return self.fast.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def byte_merges(parts: dict):
@@ -65,18 +68,32 @@ def byte_merges(parts: dict):
     return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
-_counters: dict[str, TokenCounter] = {}
+_tokenizers: dict[str, TextTokenizer] = {}
+
+
+def tokenizer_for(definition: str, version: str) -> TextTokenizer:
+    """The tokenizer of this digest, made once in each worker."""
+    if version not in _tokenizers:
+        _tokenizers[version] = TextTokenizer(definition)
+    return _tokenizers[version]
+
+
+def read_tokenizer(tokenizer_file: str) -> tuple[str, str]:
+    """A tokenizer file's content, small enough to send to every executor, and its digest."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    if len(definition) > MAX_TOKENIZER_BYTES:
+        raise ValueError(f"{tokenizer_file} is too large to send to every executor")
+    return definition, hashlib.sha256(definition.encode()).hexdigest()
 
 
 def encoder(definition, version: str):
     """A function for ``mapInArrow`` from (content, text) to (content, n_tokens)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if version not in _counters:
-            _counters[version] = TokenCounter(definition.value)
-        counter = _counters[version]
+        tokenizer = tokenizer_for(definition.value, version)
         for batch in batches:
-            counts = [counter.count(text.as_py() or "") for text in batch.column("text")]
+            counts = [len(tokenizer.ids(text.as_py() or "")) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array(counts, pa.int64())], ["content", "n_tokens"])
 
     return encode
@@ -91,11 +108,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, key: str
     Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    if len(definition) > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{tokenizer_file} is too large to send to every executor")
-    version = hashlib.sha256(definition.encode()).hexdigest()
+    definition, version = read_tokenizer(tokenizer_file)
     path = f"{cache_dir.rstrip('/')}/tokenizer={version}"
     schema = "content binary, n_tokens long"
 

@@ -4,7 +4,8 @@ Two such sets share tokens at the front of both, in whatever order all sets are
 sorted alike. Candidates must pass this test under several orders:
 
 1. By hash. The first quarter of each set must share enough tokens with other
-   sets; most documents drop out here, and only the others go on.
+   sets; most documents drop out here, and only the others go on. A set whose very
+   first tokens are mostly shared goes on at once and is no longer counted.
 2. Rarest first. The front now holds tokens of few sets, so its postings are
    short, and a shared token's place bounds how much two sets can share.
 3. By hash range. Counts of tokens in 64 ranges bound the overlap once more.
@@ -33,6 +34,8 @@ from commitlake.sources.tables import store_once
 SHINGLE = 5
 RANGES = 64
 BROADCAST_ROWS = 1_000_000
+#: Of so many first tokens, half have to be shared for a set to go on at once.
+FIRST = 8
 
 
 def shingle_sets(texts: Texts) -> list[np.ndarray]:
@@ -64,14 +67,22 @@ def signed(values: np.ndarray) -> pa.Array:
 
 
 def set_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and 128-bit digest of each document's set."""
+    """Size, 128-bit digest and first tokens by hash of each document's set; of equal sets in a batch, one has the tokens."""
     for batch in batches:
+        seen = set()
         for texts in text_slices(batch.column("text")):
             sets = shingle_sets(texts)
             digests = [[s.sum(dtype=np.uint64) for s in sets], [mixed(s).sum(dtype=np.uint64) for s in sets]]
             sizes = pa.array([len(s) for s in sets], pa.int64())
+            fronts = []
+            for s, owner in zip(sets, map(int, digests[0])):
+                n = 0 if owner in seen else len(s)
+                fronts.append(s[: n - shared_at_least(n) + max(1, n // 16)] if n else s[:0])
+                seen.add(owner)
+            offsets = np.concatenate([[0], np.cumsum([len(f) for f in fronts])]).astype(np.int32)
+            fronts = pa.ListArray.from_arrays(pa.array(offsets), signed(np.concatenate(fronts)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(texts.first_row, len(texts)), sizes, *(signed(np.array(d, np.uint64)) for d in digests)], ["doc_id", "n_shingles", "set_a", "set_b"]
+                [batch.column("doc_id").slice(texts.first_row, len(texts)), sizes, *(signed(np.array(d, np.uint64)) for d in digests), fronts], ["doc_id", "n_shingles", "set_a", "set_b", "front"]
             )
 
 
@@ -80,35 +91,33 @@ ALONE, KNOWN_SHARED = -1, -2
 
 
 def front_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first tokens of each set by hash, one row for each that the batch does not settle.
+    """The first tokens of each set, one row for each that the batch does not settle.
 
     Tokens that two sets of the batch share are credited here and sent once,
-    however many documents repeat them.
+    however many documents repeat them. Sets that are ``settled`` get no credit,
+    but others get it for sharing a token with them.
     """
     for batch in batches:
-        tokens, owners, seen = [], [], set()
-        for texts in text_slices(batch.column("text")):
-            for s in shingle_sets(texts):
-                n, owner = len(s), int(s.sum(dtype=np.uint64))
-                if n and owner not in seen:
-                    seen.add(owner)
-                    front = s[: n - shared_at_least(n) + max(1, n // 16)]
-                    tokens.append(front)
-                    owners.append(np.full(len(front), owner, np.uint64))
-        if not tokens:
+        fronts = batch.column("front")
+        token = fronts.flatten().to_numpy().view(np.uint64)
+        if not len(token):
             continue
-        token, owner = np.concatenate(tokens), np.concatenate(owners)
-        order = np.argsort(token, kind="stable")
-        token, owner = token[order], owner[order]
+        each = np.diff(fronts.offsets.to_numpy())
+        owner = np.repeat(batch.column("set_a").to_numpy().view(np.uint64), each)
+        settled = np.repeat(batch.column("settled").to_numpy(zero_copy_only=False), each)
+        order = np.lexsort((owner, token))
+        token, owner, settled = token[order], owner[order], settled[order]
+        own = np.append(True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1]))  # equal sets of two batches may meet again
+        token, owner, settled = token[own], owner[own], settled[own]
         new = np.append(True, token[1:] != token[:-1])
         group = np.cumsum(new) - 1
         shared = np.bincount(group)[group] > 1
-        credited, credit = np.unique(owner[shared], return_counts=True)
+        credited, credit = np.unique(owner[shared & ~settled], return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [
                 signed(np.concatenate([token[new], credited])),
                 signed(np.concatenate([owner[new], credited])),
-                pa.array(np.concatenate([np.where(shared[new], KNOWN_SHARED, ALONE), credit]), pa.int32()),
+                pa.array(np.concatenate([np.where((shared | settled)[new], KNOWN_SHARED, ALONE), credit]), pa.int32()),
             ],
             ["token", "owner", "credit"],
         )
@@ -237,6 +246,12 @@ def links_of(lists: DataFrame, sets: DataFrame, across: bool) -> DataFrame:
     return store_once(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verified, f"a {key}, b {key}"), "similar-pairs")
 
 
+def shared_tokens(fronts: DataFrame) -> DataFrame:
+    """``set_a, shared``: how many of its front's tokens each set that is not settled shares with others."""
+    counts = fronts.mapInArrow(front_tokens, "token long, owner long, credit int").repartition("token").mapInArrow(count_shared, "owner long, shared long")
+    return counts.groupBy(F.col("owner").alias("set_a")).agg(F.sum("shared").alias("shared"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document.
 
@@ -247,14 +262,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``text`` are not read.
     """
     texts = docs.select("doc_id", "text")
-    digests = store_once(texts.mapInArrow(set_digests, schema_of(texts.select("doc_id"), "n_shingles long, set_a long, set_b long")), "shingle-sets")
+    digests = store_once(texts.mapInArrow(set_digests, schema_of(texts.select("doc_id"), "n_shingles long, set_a long, set_b long, front array<long>")), "shingle-sets")
     classes = digests.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("owner"), F.first("n_shingles").alias("size"))
 
     # first order: which classes may have a partner at all
-    tokens = texts.select("text").mapInArrow(front_tokens, "token long, owner long, credit int")
-    shared = tokens.repartition("token").mapInArrow(count_shared, "owner long, shared long").groupBy(F.col("owner").alias("set_a")).agg(F.sum("shared").alias("shared"))
+    fronts = digests.where(F.size("front") > 0).select("set_a", "front")
+    first = fronts.select("set_a", F.slice("front", 1, FIRST).alias("front"), F.lit(False).alias("settled"))
+    settled = store_once(shared_tokens(first).where(F.col("shared") >= FIRST // 2).select("set_a", F.lit(True).alias("known")), "settled-sets")
+    shared = shared_tokens(fronts.join(settled, "set_a", "left").select("set_a", "front", F.coalesce("known", F.lit(False)).alias("settled")))
     needed = F.greatest(F.lit(1), F.floor(F.floor((4 * F.col("size") + 4) / 5) / 16))
-    going_on = store_once(classes.join(shared, "set_a").where(F.col("shared") >= needed).select(F.col("owner").alias("doc_id")), "candidate-sets")
+    counted = classes.join(shared, "set_a").where(F.col("shared") >= needed).select(F.col("owner").alias("doc_id"))
+    going_on = store_once(counted.unionByName(classes.join(settled, "set_a").select(F.col("owner").alias("doc_id"))).distinct(), "candidate-sets")
     small = going_on.count() <= BROADCAST_ROWS
     sets = store_once(texts.join(F.broadcast(going_on) if small else going_on, "doc_id").mapInArrow(full_sets, schema_of(classes.select("owner"), "tokens array<long>")), "token-sets")
 
@@ -269,7 +287,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     merged = components(links.unionByName(links_of(apart, sets, across=True)))
 
     named = classes.join(merged, F.col("owner") == F.col("node"), "left").select("set_a", "set_b", F.coalesce("component", "owner").alias("component"))
-    out = digests.join(named, ["set_a", "set_b"], "left")
+    out = digests.drop("front").join(named, ["set_a", "set_b"], "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 

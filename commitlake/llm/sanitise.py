@@ -3,23 +3,23 @@
 E-mail addresses, IP addresses, card and phone numbers are the protected
 entities. A term that stands in the same documents as one entity, and in few
 others, tells who or what is meant even when the entity itself is masked. How
-strongly it does is estimated from co-occurrence in whole texts: the pointwise
-mutual information of entity and term as a share of the entity's own information,
+strongly it does is estimated from co-occurrence in whole texts. From the share of
+the term's documents that have the entity, a lower confidence bound of p(entity | term)
+is taken. A term discloses the entity if
 
-    log(p(entity | term) / p(entity)) / log(1 / p(entity))
+- it leaves at most one bit of doubt: -log2 p(entity | term) <= 1, and
+- it tells at least two bits: log2(p(entity | term) / p(entity)) >= 2.
 
-with p(entity) = n(entity) / N from document counts n, and
-
-    p(entity | term) = (n(entity, term) + p(entity)) / (n(term) + 1)
-
-smoothed as if one more document with the term had been seen, so that small
-corpora and single documents count for less. Terms at or above the disclosure
-threshold are removed with the entity.
+The bound counts each surrounding of the term (the words before and after) as one
+observation. So one shared document proves nothing, nor do its copies: ordinary rare
+words stay, and the bar is the same for corpora of any size. Disclosing terms are
+removed with the entity; numbers are generalised instead, and keep their first digits.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -28,10 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.llm.textbytes import ALPHANUMERIC, Texts, byte_classes, schema_of, spans_covered, text_slices, words_of
+from commitlake.llm.textbytes import ALPHANUMERIC, BASE as HASH_BASE, Texts, byte_classes, mixed, schema_of, spans_covered, text_slices, words_of
 from commitlake.sources.tables import store_once
 
-DISCLOSURE = 0.8
+#: Bits of doubt that a disclosing term leaves at most, and bits that it tells at least.
+DOUBT = 1.0
+TOLD = 2.0
+#: Standard errors of the lower bound: 97.5 % confidence.
+ERRORS = 1.96
 SIEVE_WORDS = 1 << 17
 
 KINDS = ("email", "ip", "card", "phone")
@@ -90,17 +94,18 @@ def marked_documents(texts: Texts) -> np.ndarray:
     return np.unique(np.searchsorted(texts.offsets, np.flatnonzero(MARKED[texts.data]), "right") - 1)
 
 
-BASE = "n_email long, n_ip long, n_card long, n_phone long, base string, entities array<long>, words array<long>"
+BASE = "n_email long, n_ip long, n_card long, n_phone long, base string, entities array<long>, words array<struct<term:long,context:long>>"
 
 
 def find_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans of each document; where there are any, also its distinct entities and words."""
-    names = [c.split()[0] for c in BASE.split(", ")]
+    """Base spans of each document; where there are any, also its distinct entities, and its words with the surroundings of each."""
+    names = ["n_email", "n_ip", "n_card", "n_phone", "base", "entities", "words"]
     for batch in batches:
         for texts in text_slices(batch.column("text")):
             n = len(texts)
-            counts, base, held, own = np.zeros((len(KINDS), n), np.int64), [""] * n, [[] for _ in range(n)], [[] for _ in range(n)]
+            counts, base, held, own = np.zeros((len(KINDS), n), np.int64), [""] * n, [[] for _ in range(n)], [np.zeros(0, np.int64)] * n
             words = words_of(texts, ALPHANUMERIC)
+            context = mixed(np.append(0, words.hash[:-1]).astype(np.uint64) + HASH_BASE * np.append(words.hash[1:], 0).astype(np.uint64))[: len(words.hash)].view(np.int64)
             for d in marked_documents(texts).tolist():
                 text = texts.text(d)
                 spans = entities(text)
@@ -109,8 +114,11 @@ def find_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     counts[kind, d] += 1
                 if spans:
                     held[d] = list({digest(KINDS[k] + text[a:b].lower()) for k, a, b in spans})
-                    own[d] = np.unique(words.hash[words.first[d] : words.first[d + 1]]).view(np.int64)
-            lists = (pa.array(x, pa.list_(pa.int64())) for x in (held, own))
+                    own[d] = words.first[d] + np.unique(words.hash[words.first[d] : words.first[d + 1]], return_index=True)[1]
+            places = np.concatenate(own)
+            pairs = pa.StructArray.from_arrays([pa.array(words.hash.view(np.int64)[places]), pa.array(context[places])], ["term", "context"])
+            offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32))
+            lists = [pa.array(held, pa.list_(pa.int64())), pa.ListArray.from_arrays(offsets, pairs)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(texts.first_row, n), *(pa.array(c) for c in counts), pa.array(base), *lists], ["doc_id", *names])
 
 
@@ -119,8 +127,8 @@ def sieve_of(terms: DataFrame):
     slot = F.col("term").bitwiseAND(SIEVE_WORDS - 1)
     bit = F.expr("shiftleft(1L, int(shiftrightunsigned(term, 58)))")
     sieve = np.zeros(SIEVE_WORDS, np.uint64)
-    for at, bits in terms.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect():
-        sieve[at] = bits % 2**64
+    slots = terms.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    sieve[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy().view(np.uint64)
     return terms.sparkSession.sparkContext.broadcast(sieve)
 
 
@@ -179,43 +187,46 @@ def sieve_places(sieve):
     return find
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``term, disclosure`` of all terms that give an entity away, by the entity they tell most about.
+def disclosing_terms(docs: DataFrame, found: DataFrame, doubt: float = DOUBT) -> DataFrame:
+    """``term`` of all terms that give an entity away.
 
-    Every word of a document with an entity is a candidate. Entities that stand
-    in the same documents have the same figures and count as one. Words in more
-    documents than could disclose even the most frequent entity are left out
-    before entities and terms meet.
+    Entities that stand in the same documents have the same figures and count as
+    one. Entities and terms in fewer documents than a proof needs are left out
+    before they meet.
     """
-    total = float(max(2, found.count()))
+    bar = 2.0**-doubt
+    least = math.ceil(ERRORS**2 * bar / (1 - bar))  # with fewer observations, no bound reaches the bar
+    total = float(max(1, found.count()))
     held = found.select("doc_id", F.explode("entities").alias("entity"))
     sets = held.groupBy("entity").agg(F.count("*").alias("owners"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
-    sets = store_once(held.join(sets, "entity").select("doc_id", "owners", "set").distinct(), "entity-documents")
-    most = (sets.agg(F.max("owners")).first()[0] or 0) / total
-    words = found.select("doc_id", F.explode("words").alias("term"))
+    told = (F.col("owners") >= least) & (F.col("owners") * 2**TOLD <= total)
+    sets = store_once(held.join(sets.where(told), "entity").select("doc_id", "owners", "set").distinct(), "entity-documents")
+    words = found.join(sets.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.inline("words"))
     counted = docs.select("text").mapInArrow(sieve_counts(sieve_of(words)), "term long, documents long")
-    terms = counted.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") + 1 <= most**disclosure * (total + 1) * (1 + 1e-9))
-    together = words.join(terms, "term").join(sets, "doc_id").groupBy("set", "owners", "term", "documents").agg(F.count("*").alias("together"))
-    known = F.col("owners") / total
-    given = (F.col("together") + known) / (F.col("documents") + 1)
-    share = F.log(given / known) / F.when(known < 1, -F.log(known))
-    return together.select("term", share.alias("disclosure")).where(F.col("disclosure") >= disclosure).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    terms = counted.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents").between(least, total * bar))
+    together = words.join(terms, "term").join(sets, "doc_id").groupBy("set", "owners", "term", "documents").agg(F.count("*").alias("together"), F.count_distinct("context").alias("seen"))
+    share, n, z = F.col("together") / F.col("documents"), F.col("seen"), ERRORS
+    bound = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    given = together.where(F.col("seen") >= least).select("term", "owners", bound.alias("given"))
+    return given.where((F.col("given") >= bar) & (F.col("given") * total >= F.col("owners") * 2**TOLD)).select("term").distinct()
 
 
-def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+def personal_data(docs: DataFrame, doubt: float = DOUBT) -> DataFrame:
     """``doc_id``, counts by kind, ``base`` spans, and ``terms``: the spans of disclosing terms.
 
     Spans are in characters, end exclusive; ``base`` lists them as
     ``kind:start:end``, by kind and start. A null or empty text has none.
     A disclosing term counts wherever it stands, also in documents without the entity.
+    Rows that share a ``doc_id``, null included, should be equal: each gets the terms of all.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
     docs = docs.select("doc_id", "text")
     found = store_once(docs.mapInArrow(find_entities, schema_of(docs.select("doc_id"), BASE)), "personal-data")
-    terms = store_once(disclosing_terms(docs, found, disclosure), "disclosing-terms")
+    terms = store_once(disclosing_terms(docs, found, doubt), "disclosing-terms")
     places = docs.mapInArrow(sieve_places(sieve_of(terms)), schema_of(docs.select("doc_id"), "term long, start int, end int"))
-    spans = places.join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
-    return found.drop("entities", "words").join(spans, "doc_id", "left")
+    spans = places.join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
+    spans = spans.withColumnRenamed("doc_id", "id")
+    return found.drop("entities", "words").join(spans, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
 
 
 def span_list(found: DataFrame) -> DataFrame:
@@ -224,32 +235,38 @@ def span_list(found: DataFrame) -> DataFrame:
     return found.withColumn("spans", F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.when(F.size("terms") > 0, terms)))
 
 
+def generalised(term: str) -> str:
+    """What stands for a disclosing term: a number keeps its first half, other terms go without trace."""
+    return term[: len(term) // 2] + "x" * (len(term) - len(term) // 2) if term.isdigit() else ""
+
+
 def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each span of ``spans`` in ``text`` by its kind in brackets; terms go without trace."""
+    """Replace each span of the last column in ``text`` by its kind in brackets, and terms by what they generalise to."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
-        for i, listed in enumerate(batch.column("spans").to_pylist()):
+        for i, listed in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
             if listed:
                 spans = sorted((int(a), -int(b), kind) for kind, a, b in (s.split(":") for s in listed.split(",")))
                 parts, at = [], 0
                 for start, end, kind in spans:
                     if start >= at:
-                        parts += [texts[i][at:start], "" if kind == "term" else f"[{kind}]"]
+                        parts += [texts[i][at:start], generalised(texts[i][start:-end]) if kind == "term" else f"[{kind}]"]
                     at = max(at, -end)
                 texts[i] = "".join(parts) + texts[i][at:]
-        columns = {name: batch.column(name) for name in batch.schema.names if name != "spans"}
+        columns = dict(zip(batch.schema.names[:-1], batch.columns))
         columns["text"] = pa.array(texts, pa.string())
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def sanitised(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """The documents with personal data masked by kind and disclosing terms removed.
+def sanitised(docs: DataFrame, doubt: float = DOUBT) -> DataFrame:
+    """The documents with personal data masked by kind, and disclosing terms removed or generalised.
 
     Rows and columns stay as they are but for ``text``; ``n_chars``, if there,
     is brought up to date. Documents without either are not changed.
     """
-    spans = span_list(personal_data(docs, disclosure)).where("spans <> ''").select(F.col("doc_id").alias("__id"), "spans")
-    joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left").drop("__id")
+    new = max(docs.columns, key=len) + "_"  # clashes with no column
+    spans = span_list(personal_data(docs, doubt)).where("spans <> ''").select(F.col("doc_id").alias(f"{new}id"), F.col("spans").alias(new)).dropDuplicates([f"{new}id"])
+    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans[f"{new}id"]), "left").drop(f"{new}id")
     out = joined.mapInArrow(mask, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

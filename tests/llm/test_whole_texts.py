@@ -66,30 +66,25 @@ def test_personal_data_spans(make_docs, odd_texts):
     assert all(found[i].base == "" for i in range(len(odd_texts)))
 
 
-def test_terms_that_disclose_an_entity_are_removed(make_docs):
-    # a made-up person whose nickname stands beside the address only
-    texts = [f"{w} Zorblax wrote from z@mail.example.org about {w}s" for w in ("cat", "dog", "cow", "hen")] + [f"{w} wrote about {w}s" for w in ("cat", "dog", "cow", "hen")] * 10
-    docs = make_docs(texts)
+def test_terms_that_disclose_an_entity_go_from_all_documents(make_docs):
+    # a made-up person whose nickname and number often stand in documents with the address, and once without it
+    animals = "cat dog cow hen fox owl bee ant elk yak bat eel".split()
+    texts = [f"{w} Zorblax {w} 198745 wrote about {w}s {'and so on ' * (k % 3)} to z@mail.example.org" for k, w in enumerate(animals)]
+    texts += ["é ask ZORBLAX, then zorblax"] + [f"{w} wrote about {w}s and so on to é ask then" for w in animals] * 10
+    docs = make_docs(texts).withColumn("spans", F.lit("own"))
     clean = by_id(sanitise.sanitised(docs))
-    assert clean[0].text == "cat  wrote  [email] about cats"
-    assert clean[10].text == texts[10] and clean[0].words == 7
+    assert clean[0].text == "cat  cat 198xxx wrote about cats  to [email]" and clean[12].text == "é ask , then "
+    assert clean[20].text == texts[20] and clean[0].words == 7 and clean[0].spans == "own"
+    found = by_id(sanitise.personal_data(docs))
+    assert [tuple(s) for s in found[12].terms] == [(6, 13), (20, 27)] and found[13].terms is None
 
 
-def test_terms_far_from_an_entity_of_one_document_disclose_it(make_docs):
-    # a made-up person named once, far from the only place of the address
-    common = "the cat wrote about the dog and the hen "
-    texts = [f"Zorblax é {common * 5}z@mail.example.org"] + [f"é {common}"] * 99
+def test_rare_words_beside_an_entity_stay(make_docs):
+    # made-up texts: one document with an address, and many copies of another
+    texts = ["Quixotic words about z@mail.example.org"] + ["a peculiar notice from y@mail.example.org"] * 30 + ["quite common words"] * 300
     clean = by_id(sanitise.sanitised(make_docs(texts)))
-    assert clean[0].text == f" é {common * 5}[email]" and clean[1].text == texts[1]
-
-
-def test_disclosing_terms_go_from_all_documents(make_docs):
-    # a made-up person whose nickname also stands in a document without the address
-    texts = ["Zorblax wrote from z@mail.example.org"] + ["é ask ZORBLAX, then zorblax"] + ["wrote from é ask then"] * 398
-    docs = make_docs(texts)
-    clean = by_id(sanitise.sanitised(docs))
-    assert clean[0].text == " wrote from [email]" and clean[1].text == "é ask , then "
-    assert [tuple(s) for s in by_id(sanitise.personal_data(docs))[1].terms] == [(6, 13), (20, 27)]
+    assert clean[0].text == "Quixotic words about [email]" and clean[1].text == "a peculiar notice from [email]"
+    assert sanitise.sanitised(make_docs(texts).limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -124,16 +124,11 @@ class LicenceIndex:
 
 
 def outside_longer(spans: list[tuple[int, int, str]]) -> Iterator[str]:
-    """Labels of the names that no longer name covers, so that CC BY-NC is not taken for CC BY.
-
-    A name without version keeps its label beside the one with version.
-    """
-    reach, longest = -1, ""
+    """Labels of the names that no longer name covers, so that CC BY-NC is not taken for CC BY-NC-SA."""
+    reach = -1
     for start, end, label in sorted(spans, key=lambda s: (s[0], -s[1])):
         if end > reach:
-            reach, longest = end, label
-            yield label
-        elif longest == label or longest.startswith(f"{label}-") and longest[len(label) + 1].isdigit() and label in PHRASES.values():
+            reach = end
             yield label
 
 
@@ -184,16 +179,14 @@ def scanner(shared):
                     np.maximum.at(last, own, place)
                     for d in np.unique(own).tolist():
                         base.setdefault(d, set()).add(label)
-                    for d, start in zip(own.tolist(), starts.tolist()):
-                        named.setdefault(d, []).append((start, start + len(text), label))
                 for label, text, rare in index.names:
                     starts, same = index.places(found, words, document, text, rare)
                     starts = starts[same.all(axis=1)]
                     share[document[starts]] = 1
                     for d, start in zip(document[starts].tolist(), starts.tolist()):
                         named.setdefault(d, []).append((start, start + len(text), label))
-                for d, spans in named.items():
-                    labels[d] = set(outside_longer(spans))
+                for d in base.keys() | named.keys():
+                    labels[d] = base.get(d, set()).union(outside_longer(named.get(d, [])))
                 for label, text, rare, key in index.notices:
                     own, matched = index.near(found, words, document, text, rare, key)
                     good = matched >= NOTICE_SHARE
@@ -223,7 +216,8 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     """One row per document: where licences are named, and the labels of phrases, names and notices.
 
     ``n_base`` places name a licence; ``first_word`` and ``last_word`` are the
-    smallest and largest start, in words from 0, null if there is none. ``score``
+    smallest and largest start, in words from 0, null if there is none. ``labels`` holds
+    all of ``base_labels``: a text under CC BY-NC also names CC BY. ``score``
     is half for a licence named and half for the matched share of the best
     notice, 1 for a licence's full name. A null or empty text has no words and empty labels. Columns other
     than ``doc_id`` and ``text`` are not read.

@@ -59,6 +59,8 @@ def test_marked_articles():
     <p>one <b>t</b>wo<br>three<p>four <form>mail</form><!-- note --><div id=comments><article>reader</article></div></article><footer>end</footer>"""
     assert blocks_of(page) == ("A & B one two three four", [])
     assert blocks_of("") == (None, []) and blocks_of("a < b <") == (None, ["a < b <"])
+    named = '<article><h2 id="social-impact">A</h2><div class="search-engine">B</div><p class="notice">C</p><div class="site-footer">D</div><div id="comment_list">E</div><h2 id="related-work">F</h2></article>'
+    assert blocks_of(named) == ("A B C F", [])
     assert blocks_of("<article>cut sho")[0] == "cut sho" and blocks_of("<article></article>")[0] == ""
 
 

@@ -112,7 +112,7 @@ def test_licence_phrases_and_notices(make_docs, odd_texts):
 def test_statements_of_common_licences_are_labelled(make_docs):
     texts = {
         "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3",
-        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0",
         "CC BY and CC BY-SA 3.0": "cc-by,cc-by-sa-3.0",
         "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
         "GNU Lesser General Public License v2.1": "lgpl-2.1",

@@ -38,9 +38,9 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often it takes each."""
+    """The documents that the mix takes, with ``copies``, how often it takes each; a column of that name is replaced."""
     taken = mixed_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    return docs.drop("copies").join(taken, "doc_id")
 
 
 STAGES = [

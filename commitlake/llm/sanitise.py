@@ -191,23 +191,24 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, doubt: float = DOUBT) ->
     """``term`` of all terms that give an entity away.
 
     Entities that stand in the same documents have the same figures and count as
-    one. Entities and terms in fewer documents than a proof needs are left out
-    before they meet.
+    one. Entities in fewer different documents than a proof needs are left out, and
+    so are terms with fewer surroundings beside an entity, or that stand beside
+    others too often. All documents are searched only for the terms that are left.
     """
     bar = 2.0**-doubt
     least = math.ceil(ERRORS**2 * bar / (1 - bar))  # with fewer observations, no bound reaches the bar
     total = float(max(1, found.count()))
-    held = found.select("doc_id", F.explode("entities").alias("entity"))
-    sets = held.groupBy("entity").agg(F.count("*").alias("owners"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
-    told = (F.col("owners") >= least) & (F.col("owners") * 2**TOLD <= total)
+    held = found.where(F.size("entities") > 0).select("doc_id", F.xxhash64("words").alias("content"), F.explode("entities").alias("entity"))
+    sets = held.groupBy("entity").agg(F.count("*").alias("owners"), F.count_distinct("content").alias("different"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
+    told = (F.col("different") >= least) & (F.col("owners") * 2**TOLD <= total)
     sets = store_once(held.join(sets.where(told), "entity").select("doc_id", "owners", "set").distinct(), "entity-documents")
-    words = found.join(sets.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.inline("words"))
-    counted = docs.select("text").mapInArrow(sieve_counts(sieve_of(words)), "term long, documents long")
-    terms = counted.groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents").between(least, total * bar))
-    together = words.join(terms, "term").join(sets, "doc_id").groupBy("set", "owners", "term", "documents").agg(F.count("*").alias("together"), F.count_distinct("context").alias("seen"))
+    beside = found.select(F.explode("words.term").alias("term")).groupBy("term").agg(F.count("*").alias("beside")).where(F.col("beside") >= least)
+    together = found.select("doc_id", "words").join(sets, "doc_id").select("set", "owners", F.inline("words")).groupBy("set", "owners", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("seen"))
+    likely = store_once(together.where(F.col("seen") >= least).join(beside, "term").where(F.col("together") >= bar * F.col("beside")), "likely-terms")
+    documents = docs.select("text").mapInArrow(sieve_counts(sieve_of(likely)), "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
     share, n, z = F.col("together") / F.col("documents"), F.col("seen"), ERRORS
     bound = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
-    given = together.where(F.col("seen") >= least).select("term", "owners", bound.alias("given"))
+    given = likely.join(documents, "term").select("term", "owners", bound.alias("given"))
     return given.where((F.col("given") >= bar) & (F.col("given") * total >= F.col("owners") * 2**TOLD)).select("term").distinct()
 
 

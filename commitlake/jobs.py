@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import analytics, corrected, forks, gold, history, incremental, quality, schema_profile, silver
+from commitlake.operators import analytics, corrected, forks, gold, history, incremental, quality, schema_profile, silver, succession
 from commitlake.plans import build, refresh, storage, views
 from commitlake.plans.scheduled import ScheduledRuns
 from commitlake.plans.storage import TableStore
 from commitlake.streaming import streams
 from commitlake.sources import archive
+from commitlake.sources.archive_files import load_new_files
 from commitlake.sources.tables import (
     ARCHIVE,
     BRONZE,
@@ -196,6 +197,11 @@ def team_push_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.team_push_cadence(Silver.load(spark, data_dir).pushes)
 
 
+def owner_push_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each push with the time of the next push to any repository of its owner."""
+    return succession.owner_push_gaps(Silver.load(spark, data_dir).pushes)
+
+
 def team_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return StoredSilver.load(spark, data_dir).team_performance(as_of)
 
@@ -536,6 +542,17 @@ def land_archive_files(spark: SparkSession, data_dir: str, work_dir: str | None
     return landing.own_rows()
 
 
+def load_archive_folder(spark: SparkSession, folder: str, work_dir: str, until=None) -> DataFrame:
+    """Load new compressed archive files under ``folder`` into bronze; returns the rows appended by this run.
+
+    Only files are opened that no earlier run with the same ``work_dir`` has loaded.
+    """
+    prepare_session(spark)
+    landing = _landing(spark, work_dir)
+    load_new_files(landing, folder, until)
+    return landing.own_rows()
+
+
 def restart_landing_after_stop(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
     """Land the archive in runs that stop part-way, resuming from the ledger.
 
@@ -558,7 +575,7 @@ def restart_landing_after_stop(spark: SparkSession, data_dir: str, stops: int =
 
 def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return streams.stream_source(spark, data_dir, read_bronze(spark, data_dir).schema, f"{BRONZE}.parquet")
+    return streams.stream_source(spark, table_path(data_dir, BRONZE), read_bronze(spark, data_dir).schema)
 
 
 def stream_typed_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -590,7 +607,7 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF, work
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     schema = read_table(spark, data_dir, ARCHIVE).schema
-    return streams.stream_source(spark, data_dir, schema, f"{ARCHIVE}.parquet")
+    return streams.stream_source(spark, table_path(data_dir, ARCHIVE), schema)
 
 
 def stream_land_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -67,3 +67,11 @@ def test_stream_upsert_replays_nothing_twice(spark, small_dir, scratch):
     second = lines.where(~F.col("file_name").isin(files[: len(files) // 2]))
     expected = incremental.delete_insert(incremental.delete_insert(prior, contributions(first)), contributions(second))
     _same(job.result(), expected)
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, small_dir, scratch):
+    for table in ("raw_events", "archive_lines", "prior_contributions"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    _same(jobs.stream_typed_events(spark, scratch), jobs.typed_events(spark, small_dir))
+    _same(jobs.stream_daily_activity(spark, scratch), jobs.daily_activity(spark, small_dir))
+    _same(jobs.stream_land_archive(spark, scratch), jobs.land_archive_files(spark, small_dir))

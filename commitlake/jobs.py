@@ -16,6 +16,7 @@ from commitlake.operators import analytics, corrected, forks, gold, history, inc
 from commitlake.plans import build, refresh, storage, views
 from commitlake.plans.scheduled import ScheduledRuns
 from commitlake.plans.storage import TableStore
+from commitlake.plans.stored_pushes import StoredPushes
 from commitlake.streaming import streams
 from commitlake.sources import archive
 from commitlake.sources.archive_files import load_new_files
@@ -553,6 +554,25 @@ def load_archive_folder(spark: SparkSession, folder: str, work_dir: str, until=N
     return landing.own_rows()
 
 
+def merge_stored_pushes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep typed pushes stored by day, and merge newly landed archive documents into them.
+
+    Bronze is parsed by the first run in a ``work_dir`` only. Later runs merge what was
+    landed since, including landings whose merge had stopped.
+    """
+    prepare_session(spark)
+    work = work_dir or fresh_work_dir(spark, "stored-pushes")
+    stored = StoredPushes(spark, f"{work}/pushes")
+    if stored.missing([BRONZE]):
+        stored.merge(read_bronze(spark, data_dir), [BRONZE])
+    landing = _landing(spark, work)
+    landing.land(read_table(spark, data_dir, ARCHIVE))
+    new = stored.missing(landing.landings())
+    if new:
+        stored.merge(landing.committed_rows(spark.createDataFrame([(i,) for i in new], "landing_id string")), new)
+    return stored.read()
+
+
 def restart_landing_after_stop(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
     """Land the archive in runs that stop part-way, resuming from the ledger.
 

@@ -16,6 +16,7 @@ from commitlake.operators import analytics, corrected, forks, gold, history, inc
 from commitlake.plans import build, refresh, storage, views
 from commitlake.plans.scheduled import ScheduledRuns
 from commitlake.plans.storage import TableStore
+from commitlake.plans.stored_contributions import StoredContributions
 from commitlake.plans.stored_pushes import StoredPushes
 from commitlake.streaming import streams
 from commitlake.sources import archive
@@ -302,16 +303,18 @@ def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_window(s.pushes, _prior(spark, data_dir))
 
 
-def incremental_delete_insert(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def incremental_delete_insert(spark: SparkSession, data_dir: str, as_of=AS_OF, work_dir: str | None = None) -> DataFrame:
     """Upsert contributions from newly arrived archive documents into the stored table.
 
-    The result is written as a new snapshot beside (never over) the target.
+    The table is kept in buckets of users beside the one it starts from, which is never
+    written to. Given the ``work_dir`` of an earlier run, only buckets with users of the
+    batch are read and written.
     """
     prepare_session(spark)
     batch = gold.user_contributions(silver.push_deliveries(_landed_bronze(spark, data_dir)), as_of)
-    result = incremental.delete_insert(_prior(spark, data_dir), batch)
-    store = TableStore(spark, fresh_work_dir(spark, "contributions"))
-    return store.replace("user_contributions_snapshot", result)
+    stored = StoredContributions(spark, f"{work_dir or fresh_work_dir(spark, 'contributions')}/contributions", _prior(spark, data_dir))
+    stored.upsert(batch, [])
+    return stored.read()
 
 
 def contributions_refresh_corrected(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -563,11 +566,11 @@ def merge_stored_pushes(spark: SparkSession, data_dir: str, work_dir: str | None
     prepare_session(spark)
     work = work_dir or fresh_work_dir(spark, "stored-pushes")
     stored = StoredPushes(spark, f"{work}/pushes")
-    if stored.missing([BRONZE]):
+    if stored.table.missing([BRONZE]):
         stored.merge(read_bronze(spark, data_dir), [BRONZE])
     landing = _landing(spark, work)
     landing.land(read_table(spark, data_dir, ARCHIVE))
-    new = stored.missing(landing.landings())
+    new = stored.table.missing(landing.landings())
     if new:
         stored.merge(landing.committed_rows(spark.createDataFrame([(i,) for i in new], "landing_id string")), new)
     return stored.read()

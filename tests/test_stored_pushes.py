@@ -17,24 +17,24 @@ def test_merge_equals_a_full_build(spark, scratch):
     stored = StoredPushes(spark, f"{scratch}/pushes")
     assert stored.read().count() == 0
     assert stored.merge(bronze(spark, first), ["a"]) == ["2024-03-10", "2024-03-11", "none"]
-    before = stored.paths()
+    before = stored.table.paths()
     assert stored.merge(bronze(spark, second), ["b", "c"]) == ["2024-03-10", "2024-03-12", "none"]
     assert stored.merge(bronze(spark, [fork()]), ["d"]) == []
-    assert {day for day, path in stored.paths().items() if before.get(day) == path} == {"2024-03-11"}
+    assert {day for day, path in stored.table.paths().items() if before.get(day) == path} == {"2024-03-11"}
     assert rows_multiset(stored.read().collect()) == rows_multiset(silver.push_events(bronze(spark, first + second)).collect())
-    assert stored.missing(["a", "b", "c", "d", "e"]) == ["e"]
+    assert stored.table.missing(["a", "b", "c", "d", "e"]) == ["e"]
     recent = stored.read(since="2024-03-12")
-    assert recent.count() == 1 and all("day=2024-03-12" in path for path in recent.inputFiles())
+    assert recent.count() == 1 and all("part=2024-03-12" in path for path in recent.inputFiles())
 
 
 def test_a_merge_that_stops_changes_nothing(spark, scratch, monkeypatch):
     stored = StoredPushes(spark, f"{scratch}/pushes")
     stored.merge(bronze(spark, [push("1")]), ["a"])
     with monkeypatch.context() as broken:
-        broken.setattr("commitlake.plans.stored_pushes.COMMIT", "no schema")
+        broken.setattr("commitlake.plans.parts.COMMIT", "no schema")
         with pytest.raises(Exception):
             stored.merge(bronze(spark, [push("1")]), ["b"])
-    assert [len(r.parsed_commits) for r in stored.read().collect()] == [1] and stored.missing(["b"]) == ["b"]
+    assert [len(r.parsed_commits) for r in stored.read().collect()] == [1] and stored.table.missing(["b"]) == ["b"]
 
 
 def test_landed_archive_is_merged_once(spark, small_dir, scratch):

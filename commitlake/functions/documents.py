@@ -165,11 +165,15 @@ def json_text(text: Column) -> Column:
     return F.when(F.contains(text, F.lit("\\u")), restored).otherwise(text)
 
 
+#: Digits with a sign or fraction. Spark writes large numbers with a fraction as 1.5E7; texts such as 1e2 are no numbers.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+(E[0-9]+)?)?$"
+
+
 def as_long(text: Column) -> Column:
     """JSON text to bigint: integers or digit strings, fractions truncated, else null."""
     return F.coalesce(
         text.try_cast("bigint"),
-        text.try_cast("decimal(38,9)").try_cast("bigint"),
+        F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,9)").try_cast("bigint")),
     )
 
 

@@ -176,7 +176,9 @@ def issue_label_daily(bronze: DataFrame) -> DataFrame:
     rows = documents(bronze).where(
         (d["type"] == ISSUES) & (p["action"] == "opened") & d["id"].isNotNull() & created.isNotNull()
     )
-    labels = F.transform(F.from_json(p["issue"]["labels"], LABELS_SCHEMA), lambda x: x["name"])
+    # element by element: one that is no object must not cost the others their names
+    each = F.filter(F.from_json(p["issue"]["labels"], "array<string>"), lambda e: F.startswith(e, F.lit("{")))
+    labels = F.transform(each, lambda e: F.from_json(e, LABELS_SCHEMA.elementType)["name"])
     return (
         rows.select(
             F.to_date(created).alias("event_date"),

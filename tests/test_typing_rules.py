@@ -50,3 +50,15 @@ def test_quality_stream_takes_pushes_without_a_time_at_any_point(spark, scratch)
     got = QualityMetricsStream(spark, f"{scratch}/facts", f"{scratch}/result", "2024-03-31 12:00:00").result()
     assert {str(r.metric_date)[:10]: r.total_events for r in got.collect()} == {"2024-03-10": 2, "None": 2, "2024-03-11": 1}
     assert got.where(F.col("unique_users") != 1).count() == 0
+
+
+def test_long_columns_take_digits_only(spark):
+    sizes = {"1": 34, "2": "34", "3": 3.9, "4": "1e2", "5": "x", "6": 15000000.5, "7": "-7", "8": "1.5.2", "9": True}
+    rows = silver.typed_events(bronze(spark, [push(i, size=n) for i, n in sizes.items()])).collect()
+    assert {r.event_id: r.push_size for r in rows} == {"1": 34, "2": 34, "3": 3, "4": None, "5": None, "6": 15000000, "7": -7, "8": None, "9": None}
+
+
+def test_labels_beside_other_elements_count(spark):
+    opened = lambda i, labels: json.dumps({"id": i, "type": "IssuesEvent", "repo": {"id": 1, "name": "a/b"}, "created_at": "2024-03-10T10:00:00Z", "payload": {"action": "opened", "issue": {"labels": labels}}})
+    rows = analytics.issue_label_daily(bronze(spark, [opened("1", ["odd", {"name": "bug"}]), opened("2", ["odd"]), opened("3", []), opened("4", [{"name": "bug"}, {"name": "ui"}])])).collect()
+    assert {r.label: r.issues for r in rows} == {"bug": 2, "ui": 1, None: 2}

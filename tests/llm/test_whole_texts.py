@@ -101,6 +101,16 @@ def test_token_counts_equal_the_library(make_docs, odd_texts, scratch, name):
     assert docs.sparkSession.read.parquet(scratch).count() == len({t or "" for t in odd_texts})
 
 
+def test_very_long_white_space_and_words_are_counted(make_docs, scratch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "y" * 300_000]
+    got = by_id(token_counts.count_tokens(make_docs(texts), path, scratch))
+    assert [got[i].n_tokens for i in range(3)] == [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False)) for t in texts]
+    assert token_counts.count_tokens(make_docs(texts).limit(0), path, scratch).count() == 0
+
+
 def test_licence_phrases_and_notices(make_docs, odd_texts):
     texts = odd_texts + ["Released under the MIT License. MIT license", "see Apache\nLicense", "apache", "CC-BY 4.0", "gnu general public", "general public license gnu general public license"]
     got = by_id(licences.licence_statements(make_docs(texts)))

@@ -66,7 +66,7 @@ DOCUMENT_SCHEMA = T.StructType(
                 "issue_labels",
                 forkee=_struct("id", "full_name"),
                 pull_request=_struct(merged=B),
-                issue=_struct("labels"),
+                issue=_struct("number", "labels"),
             ),
         ),
         T.StructField(CORRUPT, S),
@@ -131,7 +131,7 @@ def with_document(df: DataFrame, text_col: str = "event_data") -> DataFrame:
     )
 
 
-_SURROGATE_PAIR = r"(\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2})"
+SURROGATE_PAIR = r"(\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2})"
 
 
 def _utf8_of_pair(escape: Column) -> Column:
@@ -160,7 +160,7 @@ def json_text(text: Column) -> Column:
     as plain UTF-8. Each escaped pair is replaced by its character, so the text
     matches the document's own. Only texts containing an escape do the work.
     """
-    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 1))
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(SURROGATE_PAIR), 1))
     restored = F.aggregate(pairs, text, lambda acc, p: F.replace(acc, p, _utf8_of_pair(p)))
     return F.when(F.contains(text, F.lit("\\u")), restored).otherwise(text)
 

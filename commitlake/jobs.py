@@ -9,6 +9,8 @@ live in ``commitlake.operators``, ``commitlake.plans`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,13 +333,32 @@ def late_pushes_missed_by_refresh(spark: SparkSession, data_dir: str) -> DataFra
 def incremental_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
     store = TableStore(spark, fresh_work_dir(spark, "incremental-build"))
-    return build.incremental_build(spark, s.bronze, store, as_of, _prior(spark, data_dir))
+    return build.incremental_build(spark, s.bronze, store, as_of, _prior(spark, data_dir), views.folder(table_path(data_dir, BRONZE)))
 
 
 def full_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = Silver.load(spark, data_dir)
     store = TableStore(spark, fresh_work_dir(spark, "full-build"))
-    return build.full_build(spark, s.bronze, store, as_of)
+    return build.full_build(spark, s.bronze, store, as_of, views.folder(table_path(data_dir, BRONZE)))
+
+
+def build_in_namespace(spark: SparkSession, data_dir: str, as_of=AS_OF, prefix: str | None = None) -> DataFrame:
+    """Build recent and older history in databases of their own, land the archive in the recent bronze, and count what each name then shows.
+
+    Each build reads ``<prefix>_<build>_bronze.events`` and fills the database
+    ``<prefix>_<build>``. Without a ``prefix`` the databases are new ones.
+    """
+    prepare_session(spark)
+    work = fresh_work_dir(spark, "databases")
+    prefix = prefix or f"commitlake_{uuid.uuid4().hex}"
+    for name, table in (("recent", BRONZE), ("older", OLDER)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}_{name}_bronze`")
+        rows = read_table(spark, data_dir, table).select("event_data", F.col("event_time").cast("timestamp_ntz").alias("event_time"))
+        storage.TableStore(spark, f"{work}/{name}-bronze", f"{prefix}_{name}_bronze").replace("events", rows)
+        build.build_database(spark, f"{prefix}_{name}_bronze.events", f"{prefix}_{name}", f"{work}/{name}", as_of)
+    _landed_bronze(spark, data_dir).write.insertInto(f"`{prefix}_recent_bronze`.events")
+    recent, older = (build.database_counts(spark, f"{prefix}_{name}").select(F.lit(name).alias("build"), "*") for name in ("recent", "older"))
+    return recent.unionByName(older)
 
 
 def successive_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None, times=(DAY_BEFORE, AS_OF)) -> DataFrame:

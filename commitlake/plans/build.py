@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import gold, incremental, silver
-from commitlake.plans.storage import TableStore
+from commitlake.plans.storage import TableStore, quoted
+from commitlake.plans.views import register_event_views
 from commitlake.sources.tables import store_once
 
 VIEWS = ["typed_events", "push_events", "fork_events"]
@@ -35,15 +36,21 @@ def build_models(
     store: TableStore,
     as_of,
     contributions: Callable[[DataFrame], DataFrame] | None = None,
+    bronze_name: str | None = None,
 ) -> dict[str, DataFrame]:
     """Build all models; returns name -> stored relation.
 
+    Given ``bronze_name``, the table or folder of ``bronze`` as SQL names it, the
+    views show what it holds when they are read. Otherwise they show ``bronze``.
     ``contributions``, given the push events, replaces the full
     user_contributions build (the incremental run passes its refresh).
     """
-    silver.typed_events(bronze).createOrReplaceTempView("typed_events")
-    silver.push_events(bronze).createOrReplaceTempView("push_events")
-    silver.fork_events(bronze).createOrReplaceTempView("fork_events")
+    if bronze_name is not None:
+        register_event_views(spark, bronze_name, store.database)
+    else:
+        silver.typed_events(bronze).createOrReplaceTempView("typed_events")
+        silver.push_events(bronze).createOrReplaceTempView("push_events")
+        silver.fork_events(bronze).createOrReplaceTempView("fork_events")
 
     events = store_once(silver.parsed_events(bronze), "parsed-events")
     pushes = silver.with_parsed_commits(store_once(silver.collapsed_deliveries(silver.push_deliveries(events)), "pushes"))
@@ -78,15 +85,33 @@ def row_counts(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFram
     return result
 
 
-def full_build(spark: SparkSession, bronze: DataFrame, store: TableStore, as_of) -> DataFrame:
+def build_database(spark: SparkSession, bronze_table: str, database: str, root: str, as_of) -> None:
+    """Build all models from the table ``bronze_table`` into ``database``, made if missing.
+
+    Tables are stored under ``root``. The views read the bronze table by its name,
+    so rows appended to it show at once; tables stay as built.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    bronze = quoted(bronze_table)
+    build_models(spark, spark.table(bronze), TableStore(spark, root, database), as_of, bronze_name=bronze)
+
+
+def database_counts(spark: SparkSession, database: str) -> DataFrame:
+    """(relation, kind, row_count) of all models in ``database``, read by name."""
+    counts = row_counts(spark, {name: spark.table(quoted(f"{database}.{name}")) for name in VIEWS + TABLES})
+    kind = F.when(F.col("relation").isin(VIEWS), "view").otherwise("table")
+    return counts.select("relation", kind.alias("kind"), "row_count")
+
+
+def full_build(spark: SparkSession, bronze: DataFrame, store: TableStore, as_of, bronze_name: str | None = None) -> DataFrame:
     """Rebuild every model in full and report stored row counts per relation."""
-    relations = build_models(spark, bronze, store, as_of)
+    relations = build_models(spark, bronze, store, as_of, bronze_name=bronze_name)
     counts = row_counts(spark, {n: relations[n] for n in VIEWS + TABLES})
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
 def incremental_build(
-    spark: SparkSession, bronze: DataFrame, store: TableStore, as_of, target: DataFrame | None
+    spark: SparkSession, bronze: DataFrame, store: TableStore, as_of, target: DataFrame | None, bronze_name: str | None = None
 ) -> DataFrame:
     """Scheduled run: other models in full, contributions by lookback refresh.
 
@@ -94,5 +119,5 @@ def incremental_build(
     refreshed table is written as a new snapshot, never over its input.
     """
     refresh = None if target is None else (lambda pushes: incremental.incremental_refresh(pushes, target, as_of))
-    relations = build_models(spark, bronze, store, as_of, contributions=refresh)
+    relations = build_models(spark, bronze, store, as_of, contributions=refresh, bronze_name=bronze_name)
     return relations["user_contributions"]

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import analytics, corrected, forks, gold, history, incremental, quality, schema_profile, silver, succession
+from commitlake.operators import analytics, audits, community, corrected, forks, gold, history, incremental, quality, schema_profile, silver, succession
 from commitlake.plans import build, refresh, storage, views
 from commitlake.plans.scheduled import ScheduledRuns
 from commitlake.plans.storage import TableStore
@@ -461,6 +461,34 @@ def repository_name_history(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
     return history.repository_name_history(Silver.load(spark, data_dir).bronze, as_of)
 
 
+def _all_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent and older history together."""
+    prepare_session(spark)
+    return read_bronze(spark, data_dir).select("event_data").unionByName(read_table(spark, data_dir, OLDER).select("event_data"))
+
+
+def issue_first_response(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return community.issue_first_response(_all_bronze(spark, data_dir), as_of)
+
+
+def star_growth(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return community.star_growth(_all_bronze(spark, data_dir), as_of)
+
+
+def related_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.related_repositories(Silver.load(spark, data_dir).bronze)
+
+
+def archive_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return audits.archive_delivery_report(read_table(spark, data_dir, ARCHIVE))
+
+
+def audit_stored_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the stored contributions that a rebuild from all history would change."""
+    return audits.audit_contributions(_prior(spark, data_dir), silver.push_deliveries(_all_bronze(spark, data_dir)))
+
+
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile.document_schema_profile(Silver.load(spark, data_dir).bronze)
 

@@ -16,6 +16,7 @@ from commitlake.operators.silver import PULL_REQUEST, commit_shas, documents
 
 STALE_DAYS = 14
 RETENTION_WEEKS = 4
+REPOSITORY_NAME = r"\A[^/]+/[^/]+\z"
 
 
 def is_plausible(time: Column, as_of) -> Column:
@@ -97,7 +98,7 @@ def repository_name_history(bronze: DataFrame, as_of=None) -> DataFrame:
     """
     doc = F.col("doc")
     events = documents(bronze).select(as_long(doc["repo"]["id"]).alias("repo_id"), doc["repo"]["name"].alias("full_name"), as_wallclock(doc["created_at"]).alias("valid_from"))
-    named = events.where(F.col("repo_id").isNotNull() & F.col("full_name").rlike(r"\A[^/]+/[^/]+\z") & is_plausible(F.col("valid_from"), as_of))
+    named = events.where(F.col("repo_id").isNotNull() & F.col("full_name").rlike(REPOSITORY_NAME) & is_plausible(F.col("valid_from"), as_of))
     seen = named.groupBy("repo_id", "valid_from").agg(F.min("full_name").alias("full_name"))
 
     def changes(rows: DataFrame, *keys) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_events", "archive_lines", "prior_contributions")
+TABLES = ("raw_events", "older_events", "archive_lines", "prior_contributions")
 
 
 def data_root() -> str:

@@ -9,14 +9,16 @@ join into the longest verbatim matches.
 Only suffixes that begin with benchmark words throughout a shortest window can
 match, so the array leaves the others out; the search result is the same.
 
-The benchmark is sent to the executors in blocks of a bounded number of bytes,
-one narrow pass of the documents for each block; documents are never shuffled.
+The benchmark is sent to the executors in blocks of a bounded number of bytes. Each
+task looks up one block, so its memory does not grow with the benchmark. Of further
+blocks only the matches are kept, and brought to the documents by a digest of the text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,17 +129,34 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep_text: bool = T
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(1, math.ceil(2 * total / block_bytes)) if total > block_bytes else 1
-    kept = docs.drop("n_words", "matches")
-    out = kept.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)})
-    for block in range(blocks):
+    none = {"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)}
+
+    def looked_up(rows: DataFrame, block: int, returned: list[str]) -> DataFrame:
         own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(row) for row in own.collect()], window))
-        if block == blocks - 1 and not keep_text:
-            schema = out.drop("text").schema
-        else:
-            schema = out.schema
-        out = out.mapInArrow(matcher(index, schema.names), schema)
-    return out
+        rows = rows.withColumns(none)
+        return rows.mapInArrow(matcher(index, returned), rows.select(*[F.col(f"`{c}`") for c in returned]).schema)
+
+    kept = docs.drop("n_words", "matches")
+    names = [c for c in kept.columns if keep_text or c != "text"] + [*none]
+    if blocks == 1:
+        return looked_up(kept, 0, names)
+    digest = unused("text_digest", kept.columns)
+    further = [
+        looked_up(docs.select("text"), block, ["text", "matches"]).where(F.size("matches") > 0)
+        .select(F.sha2("text", 256).alias(digest), F.lit(block).alias("block"), "matches").dropDuplicates([digest, "block"])
+        for block in range(1, blocks)
+    ]
+    more = reduce(DataFrame.unionByName, further).groupBy(digest).agg(F.flatten(F.collect_list("matches")).alias("more"))
+    found = looked_up(kept.withColumn(digest, F.sha2("text", 256)), 0, [*names, digest]).join(more.withColumnRenamed("more", f"{digest}_more"), digest, "left")
+    return found.withColumn("matches", F.concat("matches", F.coalesce(f"{digest}_more", F.array().cast(MATCHES)))).select(*[F.col(f"`{c}`") for c in names])
+
+
+def unused(name: str, taken: list[str]) -> str:
+    """``name``, made longer until no column of ``taken`` begins with it."""
+    while any(column.lower().startswith(name) for column in taken):
+        name += "_"
+    return name
 
 
 def matcher(index, returned: list[str]):

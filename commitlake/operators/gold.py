@@ -90,11 +90,18 @@ def daily_activity(merged: DataFrame, as_of=None, keys=("repo_name",), ordered:
     rows = merged.where(F.col("event_created_at").isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    result = rows.groupBy(F.to_date("event_created_at").alias("activity_date"), *keys).agg(
-        _count_distinct("event_id").alias("total_events"),
-        _count_distinct(F.when(F.col("activity_type") == "Push", F.col("event_id"))).alias("push_events"),
-        _count_distinct(F.when(F.col("activity_type") == "Fork", F.col("event_id"))).alias("fork_events"),
-        _count_distinct("user_login").alias("active_users"),
+    day = ["activity_date", *keys]
+    nothing = F.lit(None).cast("string")
+    # one entry for each event with flags for its types, and one for its user; both are made distinct together
+    event = F.struct(F.col("event_id").alias("event"), nothing.alias("user"), (F.col("activity_type") == "Push").alias("is_push"), (F.col("activity_type") == "Fork").alias("is_fork"))
+    user = F.struct(nothing.alias("event"), F.col("user_login").alias("user"), F.lit(False).alias("is_push"), F.lit(False).alias("is_fork"))
+    entries = rows.select(F.to_date("event_created_at").alias("activity_date"), *keys, F.inline(F.array(event, user)))
+    distinct = entries.groupBy(*day, "event", "user").agg(F.bool_or("is_push").alias("is_push"), F.bool_or("is_fork").alias("is_fork"))
+    result = distinct.groupBy(*day).agg(
+        F.count("event").alias("total_events"),
+        F.count_if(F.col("is_push") & F.col("event").isNotNull()).alias("push_events"),
+        F.count_if(F.col("is_fork") & F.col("event").isNotNull()).alias("fork_events"),
+        F.count("user").alias("active_users"),
     ).withColumn("updated_at", as_of_literal(as_of))
     if ordered:
         result = result.orderBy(F.desc("activity_date"), F.desc("total_events"))

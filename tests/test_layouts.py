@@ -67,3 +67,21 @@ def test_partition_refresh_equals_full_recompute(spark, small_dir):
 
     expected = gold.daily_activity(silver.merged_events(silver.push_events(combined), silver.fork_events(combined)), jobs.AS_OF, ordered=False)
     assert rows_multiset(refreshed.collect()) == rows_multiset(expected.collect())
+
+
+def test_clustered_files_are_skipped_by_a_filter_on_any_cluster_column(spark, scratch):
+    rows = spark.range(64_000).select((F.col("id") % 251).alias("a"), F.concat(F.lit("user-"), F.lpad((F.col("id") * 7 % 257).cast("string"), 3, "0")).alias("b"), "id")
+    rows = rows.unionByName(spark.createDataFrame([(None, None, -1)], rows.schema))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        storage.write_layout(rows, f"{scratch}/curve", cluster_by=["a", "b"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = storage.read_layout(spark, f"{scratch}/curve", rows.schema)
+    assert rows_multiset(stored.collect()) == rows_multiset(rows.collect())
+    ranges = spark.read.parquet(f"{scratch}/curve").groupBy(F.input_file_name()).agg(F.min("a"), F.max("a"), F.min("b"), F.max("b")).collect()
+    assert len(ranges) == 64
+    for column, value in ((0, 100), (2, "user-100")):
+        assert 2 * sum(r[1 + column] <= value <= r[2 + column] for r in ranges) < len(ranges)  # most files are skipped

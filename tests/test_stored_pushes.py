@@ -42,3 +42,12 @@ def test_landed_archive_is_merged_once(spark, small_dir, scratch):
     expected = rows_multiset(silver.push_events(both).collect())
     for _ in range(2):
         assert rows_multiset(jobs.merge_stored_pushes(spark, small_dir, scratch).collect()) == expected
+
+
+def test_commits_are_stored_once_and_a_first_merge_groups_once(spark, scratch, monkeypatch):
+    # a made-up push with a long message
+    stored = StoredPushes(spark, f"{scratch}/pushes")
+    monkeypatch.setattr("commitlake.plans.stored_pushes.store_once", None)
+    stored.merge(bronze(spark, [push("1", commits=[commit("a1", message="long " * 50)])]), ["a"])
+    row = stored.table.read().first()
+    assert [name for name, value in row.asDict().items() if "long long" in str(value)] == ["push_commits_array"]

@@ -5,6 +5,8 @@ Repeated deliveries and the order of arrival change nothing.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from commitlake.sources.tables import store_once
 ISSUE_COMMENT = "IssueCommentEvent"
 STAR = "WatchEvent"
 RELATED = 10
+#: Blocks of repositories that are compared with all others in a task each.
+BLOCKS = 256
+PEOPLE_AT_ONCE = 2_000
 
 
 def issue_first_response(bronze: DataFrame, as_of=None) -> DataFrame:
@@ -88,14 +93,47 @@ def star_growth(bronze: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def most_similar(blocks: pa.Table, most: int) -> pa.Table:
+    """The ``most`` best related repositories of each repository in ``own``.
+
+    Each row is a person: the repositories of this block (``own``), and all of theirs
+    with the number of people of each. One repository is counted at a time, a piece
+    of its people's lists after the other.
+    """
+    own, every, sizes = (blocks[name].combine_chunks() for name in ("own", "repositories", "sizes"))
+    starts, ids, size_of = every.offsets.to_numpy(), every.values.to_numpy(), sizes.values.to_numpy()
+    known, places = np.unique(ids, return_inverse=True)
+    people_of = np.zeros(len(known), np.int64)
+    people_of[places] = size_of
+    holder = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
+    mine = np.searchsorted(known, own.values.to_numpy())
+    order = np.argsort(mine, kind="stable")
+    mine, holder = mine[order], holder[order]
+    counts = np.zeros(len(known), np.int64)
+    found = []
+    for people in np.split(np.arange(len(mine)), np.flatnonzero(np.diff(mine)) + 1) if len(mine) else []:
+        one, seen = mine[people[0]], []
+        for piece in np.array_split(holder[people], -(-len(people) // PEOPLE_AT_ONCE)):
+            others, times = np.unique(np.concatenate([places[starts[p]:starts[p + 1]] for p in piece]), return_counts=True)
+            counts[others] += times
+            seen.append(others)
+        others = np.unique(np.concatenate(seen))
+        shared, counts[others] = counts[others], 0
+        others, shared = others[others != one], shared[others != one]
+        similarity = shared / (people_of[one] + people_of[others] - shared)
+        best = np.lexsort((others, -shared, -similarity))[:most]
+        found.append((np.full(len(best), known[one]), np.arange(1, len(best) + 1), known[others[best]], shared[best], similarity[best]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 5
+    return pa.table([pa.array(c, kind) for c, kind in zip(columns, [pa.int64()] * 4 + [pa.float64()])], ["repo_id", "rank", "related_repo_id", "shared_people", "similarity"])
+
+
 def related_repositories(bronze: DataFrame, most: int = RELATED) -> DataFrame:
     """For each repository the ``most`` others whose people overlap most with its own, by Jaccard similarity.
 
     Accounts that any event shows with a login ending in ``[bot]`` are no people.
-    Every pair with a person in common is counted once, from its smaller id. A
-    person of many repositories is split by adaptive execution's skew join, as the
-    counts are shuffled anew by pair anyway; the ranking keeps only the best of each task
-    before its shuffle.
+    Pairs of repositories are far more than memberships, so they are never shuffled:
+    repositories are dealt into blocks, each person's list of repositories goes once to
+    every block that has one of them, and a block counts and ranks on its own.
     """
     doc = F.col("doc")
     seen = documents(bronze).select(
@@ -104,14 +142,13 @@ def related_repositories(bronze: DataFrame, most: int = RELATED) -> DataFrame:
     active = store_once(seen.where("person is not null").groupBy("repo_id", "person").agg(F.bool_or("is_bot").alias("is_bot")), "active-people")
     people = active.where("repo_id is not null").join(active.where("is_bot").select("person").distinct(), "person", "left_anti")
     sizes = people.groupBy("repo_id").agg(F.count("*").alias("size"))
-    members = store_once(people.join(sizes, "repo_id").select("person", "repo_id", "size"), "repository-people")
-    one, other = (members.select("person", F.struct("repo_id", "size").alias(side)) for side in ("one", "other"))
-    shared = one.join(other, "person").where("one.repo_id < other.repo_id").groupBy("one", "other").agg(F.count("*").alias("shared_people"))
-    both_ways = shared.select(
-        F.inline(F.array(F.struct(F.col("one.repo_id").alias("repo_id"), F.col("other.repo_id").alias("related_repo_id")), F.struct(F.col("other.repo_id").alias("repo_id"), F.col("one.repo_id").alias("related_repo_id")))),
-        "shared_people",
-        (F.col("shared_people") / (F.col("one.size") + F.col("other.size") - F.col("shared_people"))).alias("similarity"),
-    )
-    best = Window.partitionBy("repo_id").orderBy(F.desc("similarity"), F.desc("shared_people"), "related_repo_id")
-    ranked = both_ways.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-    return ranked.select("repo_id", F.col("rank").cast("bigint").alias("rank"), "related_repo_id", "shared_people", "similarity")
+    lists = people.join(sizes, "repo_id").groupBy("person").agg(F.sort_array(F.collect_list(F.struct("repo_id", "size"))).alias("listed")).where(F.size("listed") > 1)
+    lists = store_once(lists.select(F.col("listed.repo_id").alias("repositories"), F.col("listed.size").alias("sizes")), "lists-of-repositories")
+
+    def block(repository):
+        return F.pmod(F.xxhash64(repository), F.lit(BLOCKS))
+
+    dealt = lists.withColumn("block", F.explode(F.array_distinct(F.transform("repositories", block))))
+    dealt = dealt.select("block", F.filter("repositories", lambda r: block(r) == F.col("block")).alias("own"), "repositories", "sizes")
+    schema = "repo_id long, rank long, related_repo_id long, shared_people long, similarity double"
+    return dealt.groupBy("block").applyInArrow(lambda rows: most_similar(rows, most), schema)

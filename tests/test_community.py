@@ -88,3 +88,13 @@ def test_related_repositories_equal_all_pairs(spark):
 def test_reports_of_no_events(spark):
     nothing = bronze(spark, ["{broken", None])
     assert community.issue_first_response(nothing, AS_OF).count() == community.star_growth(nothing, AS_OF).count() == community.related_repositories(nothing).count() == 0
+
+
+def test_related_repositories_shuffle_no_pairs(spark, monkeypatch):
+    # twelve people who all share the same twenty repositories, counted two people at a time
+    monkeypatch.setattr(community, "PEOPLE_AT_ONCE", 2)
+    rows = bronze(spark, [event("WatchEvent", "2024-03-10T10:00:00Z", actor=a, repo=r) for a in range(12) for r in range(20)])
+    related = community.related_repositories(rows, most=3)
+    assert "Join" not in related._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted(tuple(r) for r in related.collect())
+    assert got == [(r, k + 1, [o for o in range(20) if o != r][k], 12, 1.0) for r in range(20) for k in range(3)]

@@ -12,13 +12,14 @@ Every other partition keeps its files. Late documents simply touch old dates.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators import gold, silver
 from commitlake.plans.storage import write_partitioned_by_date
+from commitlake.sources.tables import store_once
 
+FACTS_PER_TASK = 500_000
 FACT_COLUMNS = ["activity_date", "repo_name", "event_id", "activity_type", "user_login"]
 
 
@@ -33,7 +34,13 @@ def activity_facts(bronze: DataFrame) -> DataFrame:
 
 
 def daily_from_facts(facts: DataFrame, as_of) -> DataFrame:
-    shaped = facts.select(
+    """Daily activity of stored facts.
+
+    Stored facts are so small that one read task would get many millions of them
+    and hold them all to count distinct ones. They are dealt out by their number.
+    """
+    tasks = -(-facts.count() // FACTS_PER_TASK)
+    shaped = facts.repartition(max(1, tasks), "event_id").select(
         "event_id", F.col("activity_date").cast("timestamp_ntz").alias("event_created_at"),
         "user_login", "repo_name", "activity_type",
     )
@@ -61,12 +68,9 @@ class DailyActivityTable:
         Returns the number of touched dates. Re-adding the same documents
         changes nothing: facts are only counted distinctly.
         """
-        new_facts = activity_facts(new_bronze).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_facts.write.mode("append").partitionBy("activity_date").parquet(self.facts_dir)
-            dates = [r[0] for r in new_facts.select("activity_date").distinct().collect()]
-        finally:
-            new_facts.unpersist()
+        new_facts = store_once(activity_facts(new_bronze), "new-facts")
+        write_partitioned_by_date(new_facts, self.facts_dir, "activity_date", mode="append")
+        dates = [r[0] for r in new_facts.select("activity_date").distinct().collect()]
         if not dates:
             return 0
         touched = self.spark.read.parquet(self.facts_dir).where(F.col("activity_date").isin(dates))

@@ -1,7 +1,11 @@
 """Streaming jobs end equal to their batch models."""
 
+import glob
+
 from commitlake import jobs
+from commitlake.streaming.streams import QualityMetricsStream
 from compare import rows_multiset
+from events import bronze, push
 
 
 def _same(a, b):
@@ -75,3 +79,12 @@ def test_streams_read_a_table_that_is_a_folder(spark, small_dir, scratch):
     _same(jobs.stream_typed_events(spark, scratch), jobs.typed_events(spark, small_dir))
     _same(jobs.stream_daily_activity(spark, scratch), jobs.daily_activity(spark, small_dir))
     _same(jobs.stream_land_archive(spark, scratch), jobs.land_archive_files(spark, small_dir))
+
+
+def test_stream_quality_shuffles_no_commit_texts_and_writes_few_files(spark, scratch):
+    rows = bronze(spark, [push(str(k)) for k in range(40)])
+    job = QualityMetricsStream(spark, f"{scratch}/facts", f"{scratch}/result", "2024-03-31 12:00:00")
+    job.process_batch(rows, 0)
+    assert job.result().first().total_events == 40 and len(glob.glob(f"{scratch}/facts/*/*.parquet")) == 1
+    keys = job.identities(rows)._jdf.queryExecution().optimizedPlan().toString().split("\n")[0]
+    assert keys.startswith("Aggregate") and "push_commits_array" not in keys

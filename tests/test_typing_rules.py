@@ -62,3 +62,12 @@ def test_labels_beside_other_elements_count(spark):
     opened = lambda i, labels: json.dumps({"id": i, "type": "IssuesEvent", "repo": {"id": 1, "name": "a/b"}, "created_at": "2024-03-10T10:00:00Z", "payload": {"action": "opened", "issue": {"labels": labels}}})
     rows = analytics.issue_label_daily(bronze(spark, [opened("1", ["odd", {"name": "bug"}]), opened("2", ["odd"]), opened("3", []), opened("4", [{"name": "bug"}, {"name": "ui"}])])).collect()
     assert {r.label: r.issues for r in rows} == {"bug": 2, "ui": 1, None: 2}
+
+
+def test_the_text_of_a_document_is_tested_once(spark, scratch):
+    rows = bronze(spark, [push(), fork()])
+    rows.write.parquet(f"{scratch}/events")
+    views.register_event_views(spark, views.folder(f"{scratch}/events"))
+    for pushes in (silver.push_deliveries(rows), spark.table("push_events")):
+        plan = pushes._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("concat([, event_data") == 1

@@ -1,14 +1,15 @@
 """Extract the main text of web pages.
 
-Where markup names the article (``<article>``, ``<main>``), its blocks are the
-text. Where it does not, a host's own pages tell: their blocks are cut into
-suffixes of ``RUN`` words, equal suffixes are brought together, and a block whose
-every run stands on a large share of the host's different pages is boilerplate.
-Copies of a page count once. Menus, headers, footers, sidebars, notices,
-adverts, forms and comments that the markup declares go in either case.
-
-Repetition alone cannot decide inside an article: quotes, headings and whole
-articles recur on other pages and must stay.
+Markup and the host's other pages decide together. Markup says where an article is
+(``<article>``, ``<main>``) and which menus, headers, footers, sidebars, notices,
+adverts, forms and comments are none of it. What it leaves open, the host's suffix
+array tells: the suffixes of all blocks of the host's pages are sorted, so that equal
+beginnings of ``RUN`` words lie side by side, and a block all of whose runs stand on a
+large share of the host's different pages is boilerplate. Copies of a page count once.
+
+Headings, quotes and whole articles recur on other pages too and must stay. So inside a
+marked article a block goes only if it has ``RUN`` words or more and stands on at least
+``SURE_PAGES`` pages, and no article loses most of its text.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.textbytes import schema_of
@@ -27,6 +29,10 @@ from commitlake.sources.tables import store_once
 RUN = 8
 #: The share of a host's different pages from which a run of words is boilerplate.
 COMMON = 0.5
+#: The different pages that must share a block before it goes from a marked article.
+SURE_PAGES = 10
+#: Runs are first counted by this many hash values for each host.
+BUCKETS = 4096
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -54,11 +60,19 @@ PLAIN_WORDS = set("area articles bar bottom box buttons container form global in
 TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "li", "table", "figure", "body", "html"}
 #: Names with which even an <article> is no article of its page.
 SMALL_ARTICLES = {"ad", "advert", "comment", "promo", "related", "reply", "teaser"}
+#: Stands between blocks; no text holds it.
+BREAK = "\f"
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def blocks_of(page: str) -> tuple[str | None, list[str]]:
-    """(The marked article's text or None, the page's other blocks that could be text)."""
+    """What one page alone tells: (its marked article's text or None, else the blocks that could be text)."""
+    marked, blocks = marked_blocks(page)
+    return (" ".join(blocks), []) if marked else (None, blocks)
+
+
+def marked_blocks(page: str) -> tuple[bool, list[str]]:
+    """(Whether markup names an article, the blocks of the article or else of the page)."""
     article: list[str] = []
     other: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # name, beside the article, in an article
@@ -68,7 +82,7 @@ def blocks_of(page: str) -> tuple[str | None, list[str]]:
         found = MARKUP.search(page, at)
         stop = found.start() if found else len(page)
         if stop > at and not beside:
-            (article if inside else other).append(page[at:stop])
+            (article if inside else other).append(page[at:stop].replace(BREAK, " "))
         if not found:
             break
         at = found.end()
@@ -76,7 +90,7 @@ def blocks_of(page: str) -> tuple[str | None, list[str]]:
         if not name:
             continue
         if name not in INLINE:
-            (article if inside else other).append("\n")
+            (article if inside else other).append(BREAK)
         if found["end"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
@@ -92,9 +106,8 @@ def blocks_of(page: str) -> tuple[str | None, list[str]]:
             stack.append((name, beside or own, inside or name in ARTICLE and not beside and not own))
             marked |= stack[-1][2]
         beside, inside = stack[-1][1:] if stack else (False, False)
-    if marked:
-        return tidy("".join(article)), []
-    return None, [line for line in map(tidy, "".join(other).split("\n")) if line]
+    lines = "".join(article if marked else other).split(BREAK)
+    return marked, [line for line in map(tidy, lines) if line]
 
 
 def stands_beside(name: str, attributes: str) -> bool:
@@ -115,10 +128,10 @@ def tidy(text: str) -> str:
 
 def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parsed = [blocks_of(page or "") for page in batch.column("html").to_pylist()]
+        parsed = [marked_blocks(page or "") for page in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array([t for t, _ in parsed], pa.string()), pa.array([b for _, b in parsed], pa.list_(pa.string()))],
-            ["page_id", "url", "text", "blocks"],
+            [batch.column("page_id"), batch.column("url"), pa.array([m for m, _ in parsed], pa.bool_()), pa.array([b for _, b in parsed], pa.list_(pa.string()))],
+            ["page_id", "url", "from_article", "blocks"],
         )
 
 
@@ -128,29 +141,72 @@ def main_text(pages: DataFrame, run: int = RUN) -> DataFrame:
     A null or empty page has an empty text. Pages without a readable address
     belong to no host and keep all their blocks. Further columns of ``pages`` are not read.
     """
-    schema = schema_of(pages.select("page_id", "url"), "text string, blocks array<string>")
-    parsed = store_once(pages.select("page_id", "url", "html").mapInArrow(parse, schema), "page-blocks")
-    marked = parsed.where(F.col("text").isNotNull()).select("page_id", "url", "text", F.lit(True).alias("from_article"))
-    open_pages = parsed.where(F.col("text").isNull())
-    return marked.unionByName(own_blocks(open_pages, run))
+    schema = schema_of(pages.select("page_id", "url"), "from_article boolean, blocks array<string>")
+    parsed = pages.select("page_id", "url", "html").mapInArrow(parse, schema)
+    parsed = store_once(parsed.select("*", F.try_parse_url("url", F.lit("HOST")).alias("host"), F.monotonically_increasing_id().alias("row")), "page-blocks")
+    shared = store_once(common_runs(parsed, run), "common-runs")
+    judged = parsed.join(shared, HOST, "left")
+
+    def stays(block: Column) -> Column:
+        short = F.col("from_article") & (F.size(F.split(block, " ")) < run)
+        return short | F.exists(runs_of(block, run), lambda words: ~F.array_contains("runs", F.array_join(words, " ")))
+
+    whole = F.array_join("blocks", " ")
+    own = F.array_join(F.filter("blocks", stays), " ")
+    kept = judged.withColumn("own", F.when(F.col("runs").isNotNull(), own))
+    repeated = F.col("from_article") & (2 * F.length("own") < F.length(whole))
+    return kept.select("page_id", "url", F.when(F.col("own").isNull() | repeated, whole).otherwise(F.col("own")).alias("text"), "from_article")
+
+
+#: Pages with a marked article are compared with each other, and so are those without.
+HOST = ["host", "from_article"]
+
+
+def runs_of(block: Column, run: int) -> Column:
+    """The first ``run`` words of each suffix of a block; a shorter block is one run."""
+
+    def starts(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - run + 1, F.lit(1))), lambda i: F.slice(words, i, run))
 
+    return F.transform(F.array(F.split(block, " ")), starts)[0]  # a variable's value is not split again for each suffix
 
-def own_blocks(open_pages: DataFrame, run: int, common: float = COMMON) -> DataFrame:
-    """Keep the blocks that are not made of runs common to the host's pages.
 
-    A block of fewer than ``run`` words is one run. Equal runs are counted by
-    partial aggregation, so a footer on every page of a large host costs each
-    task one row.
+def bucket(words: Column) -> Column:
+    return F.pmod(F.xxhash64(words), F.lit(BUCKETS)).cast("int")
+
+
+def common_runs(parsed: DataFrame, run: int, common: float = COMMON) -> DataFrame:
+    """``runs``, for each host that has any: those on a large share of its different pages.
+
+    Most runs stand on one page only. A common run's hash value is on as many pages
+    as the run, so only runs with a common hash value are sorted. A host has no more
+    common runs than two of its pages hold on average.
     """
-    pages = open_pages.select("page_id", "url", "blocks", F.try_parse_url("url", F.lit("HOST")).alias("host"))
-    texts = pages.where("host is not null and size(blocks) > 0").select("host", F.sha2(F.array_join("blocks", "\n"), 256).alias("page"), "blocks").dropDuplicates(["host", "page"])
-    words = F.split("block", " ")
-    runs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - run + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, run))))
-    blocks = texts.select("host", "page", F.explode(F.array_distinct("blocks")).alias("block"))
-    counted = blocks.select("host", "page", F.explode(runs).alias("run")).distinct().groupBy("host", "run").agg(F.count("*").alias("pages")).where("pages > 1")
-    shared = counted.join(texts.groupBy("host").agg(F.count("*").alias("total")), "host").where(F.col("pages") >= common * F.col("total")).select("host", "run", F.lit(True).alias("shared"))
-    judged = blocks.select("host", "block").distinct().select("host", "block", F.explode(runs).alias("run")).join(shared, ["host", "run"], "left")
-    boilerplate = judged.groupBy("host", "block").agg(F.every(F.coalesce("shared", F.lit(False))).alias("boilerplate")).where("boilerplate")
-    placed = pages.select("page_id", "url", "host", F.posexplode_outer("blocks").alias("place", "block")).join(boilerplate, ["host", "block"], "left")
-    kept = F.sort_array(F.collect_list(F.when(F.col("boilerplate").isNull() & F.col("block").isNotNull(), F.struct("place", "block"))))
-    return placed.groupBy("page_id", "url").agg(F.array_join(kept["block"], " ").alias("text")).withColumn("from_article", F.lit(False))
+    pages = parsed.where("host is not null and size(blocks) > 0").withColumn("page", F.sha2(F.array_join("blocks", "\n"), 256))
+    copied = store_once(pages.groupBy(*HOST, "page").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied-pages")
+    different = pages.join(copied, [*HOST, "page"], "left").where("first is null or first = row").select(*HOST, "row", "blocks")
+
+    def enough(found: Column, total: Column) -> Column:
+        return (found >= common * total) & (found >= F.when(F.col("from_article"), SURE_PAGES).otherwise(2))
+
+    hashed = F.array_distinct(F.flatten(F.transform("blocks", lambda block: F.transform(runs_of(block, run), bucket))))
+    counted = different.select(*HOST, F.explode(F.array_append(hashed, F.lit(-1))).alias("bucket")).groupBy(*HOST, "bucket").agg(F.count("*").alias("pages"))
+    hosts = counted.groupBy(*HOST).agg(F.max(F.when(F.col("bucket") == -1, F.col("pages"))).alias("total"), F.collect_list(F.struct("bucket", "pages")).alias("counts"))
+    busy = F.filter("counts", lambda c: (c["bucket"] >= 0) & enough(c["pages"], F.col("total")))["bucket"]
+    hosts = store_once(hosts.select(*HOST, "total", busy.alias("busy")).where("size(busy) > 0"), "busy-hosts")
+
+    candidates = F.flatten(F.transform("blocks", lambda block: F.filter(runs_of(block, run), lambda words: F.array_contains("busy", bucket(words)))))
+    suffixes = different.join(hosts, HOST).select(*HOST, "row", F.explode(F.array_distinct(F.transform(candidates, lambda words: F.array_join(words, " ")))).alias("suffix"))
+    order = [*HOST, "suffix", "row"]
+    array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).select(*HOST, "suffix")
+    found = array.mapInArrow(count_neighbours, schema_of(array, "pages long")).groupBy(*HOST, "suffix").agg(F.sum("pages").alias("pages"))
+    return found.join(hosts, HOST).where(enough(F.col("pages"), F.col("total"))).groupBy(*HOST).agg(F.collect_list("suffix").alias("runs"))
+
+
+def count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of a sorted batch once, with the number of equal rows side by side."""
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        found = [(*row, sum(1 for _ in equal)) for row, equal in groupby(rows)]
+        columns = zip(*found) if found else [[]] * (batch.num_columns + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [*batch.schema.types, pa.int64()])], [*batch.schema.names, "pages"])

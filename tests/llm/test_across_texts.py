@@ -84,6 +84,22 @@ def test_copies_and_quotes_stay_on_pages_without_an_article(spark):
     assert {got[k] for k in (1, 2, 3, 4)} == {copy[5:-6]} and got[5] == f"left {quote}" and got[6] == f"right {quote}"
 
 
+def test_marked_articles_lose_what_their_host_repeats(spark):
+    # made-up pages: one notice inside every article, one heading and two quotes that recur, and near copies of one article
+    notice = "all rights reserved by the owners of this small made up site"
+    quote = "a wise saying of more than eight words stands here in full"
+    own = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    page = lambda *blocks: "<body><article><h2>Summary</h2>" + "".join(f"<div>{b}</div>" for b in blocks) + "</article></body>"
+    rows = [(k, f"http://a.example/{k}", page(own(k), notice, *[quote] * (k < 5))) for k in range(12)]
+    rows += [(20, "http://a.example/20", rows[0][2])] * 2
+    rows += [(k, f"http://b.example/{k}", page(own(0), own(1), f"copy {k}")) for k in range(30, 45)]
+    rows += [(k, f"http://c.example/{k}", page(own(k), notice)) for k in range(50, 54)]
+    got = sorted((r.page_id, r.text) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect())
+    want = [(k, f"Summary {own(k)}" + f" {quote}" * (k < 5)) for k in range(12)] + [(20, f"Summary {own(0)} {quote}")] * 2
+    want += [(k, f"Summary {own(0)} {own(1)} copy {k}") for k in range(30, 45)] + [(k, f"Summary {own(k)} {notice}") for k in range(50, 54)]
+    assert got == want
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # a made-up conversation: calls out of order, a repeated result, a circle and a result without a call
     calls = [("b", "open", '{"page": {"$result": "a"}}'), ("a", "find", '{"n": 2, "q": "x"}'), ("c", "find", '{"n": "two", "z": 1}'), ("d", "open", '{"page": {"$result": "e"}}'), ("e", "open", '{"page": {"$result": "d"}}'), ("f", "fly", "{}"), ("g", "find", "[")]

@@ -31,6 +31,24 @@ class ScheduledRuns:
         self.runs_dir = f"{work_dir}/runs"
         self.landing = ArchiveLanding(spark, f"{work_dir}/bronze_landed", f"{work_dir}/ledger", f"{work_dir}/quarantine")
         self.store = TableStore(spark, f"{work_dir}/tables")
+        self.parsed: DataFrame | None = None
+        self.parsed_landings: set[str] = set()
+
+    def documents(self) -> DataFrame:
+        """The parsed documents of ``bronze`` and of all landed lines.
+
+        A later run of this object parses only what landed since its last one.
+        """
+        landings = set(self.landing.landings()) - self.parsed_landings
+        if landings or self.parsed is None:
+            ids = self.spark.createDataFrame([(i,) for i in landings], "landing_id string")
+            new = self.landing.committed_rows(ids).select("event_data", "event_time")
+            if self.parsed is None:
+                new = self.bronze.unionByName(new)
+            stored = store_once(silver.parsed_events(new), "parsed-events")
+            self.parsed = stored if self.parsed is None else self.parsed.unionByName(stored)
+            self.parsed_landings |= landings
+        return self.parsed
 
     def contributions(self) -> DataFrame | None:
         """The table that the last finished run stored."""
@@ -51,8 +69,7 @@ class ScheduledRuns:
             rows = gold.qualifying_contributions(pushes).join(users, "user_id", "left_semi")
             return stored.join(users, "user_id", "left_anti").select(*gold.USER_CONTRIBUTION_COLUMNS).unionByName(gold.contributions_from_rows(rows, as_of))
 
-        everything = self.bronze.unionByName(self.landing.committed_rows().select("event_data", "event_time"))
-        build_models(self.spark, everything, self.store, as_of, contributions=None if stored is None else refreshed)
+        build_models(self.spark, self.documents(), self.store, as_of, contributions=None if stored is None else refreshed)
         number = 1 if runs is None else runs.agg(F.max("run")).first()[0] + 1
         covered = uncovered.unionByName(self.spark.createDataFrame([(None,)], "landing_id string"))
         covered.select("landing_id", F.lit(number).alias("run"), F.lit(self.store.locations["user_contributions"]).alias("location")).coalesce(1).write.mode("append").parquet(self.runs_dir)

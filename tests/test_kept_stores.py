@@ -5,8 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from commitlake import jobs
-from commitlake.operators import quality
+from commitlake.operators import quality, silver
 from commitlake.plans import storage
+from commitlake.plans.scheduled import ScheduledRuns
 
 VALUES = [None, "", "null", "v", "001", "1", "2024-01-01", "A", "a", " a ", "a/b", "k=v", "100%", "%41", "~41", "ä\U0001f600", "__HIVE_DEFAULT_PARTITION__", "a+b", "x\ny", "."]
 
@@ -44,6 +45,20 @@ def test_successive_runs_equal_one_build(spark, small_dir, scratch):
     assert Counter(map(tuple, again)) == Counter(map(tuple, after_two))
 
 
+def test_later_runs_parse_only_what_landed_since(spark, small_dir, scratch, monkeypatch):
+    parsed, parse = [], silver.parsed_events
+    monkeypatch.setattr(silver, "parsed_events", lambda bronze: parsed.append(bronze.count()) or parse(bronze))
+    bronze, lines = jobs.read_bronze(spark, small_dir), jobs.read_table(spark, small_dir, jobs.ARCHIVE)
+    runs, sizes = ScheduledRuns(spark, scratch, bronze), []
+    for as_of in (jobs.DAY_BEFORE, jobs.AS_OF, jobs.AS_OF):
+        runs.run(lines.where(F.col("received_at") <= F.lit(as_of).cast("timestamp_ntz")), as_of)
+        sizes.append(runs.documents().count())
+    assert parsed == [sizes[0], sizes[1] - sizes[0]] and 0 < parsed[1] < parsed[0] and sizes[2] == sizes[1]
+    everything = parse(bronze.select("event_data", "event_time").unionByName(runs.landing.committed_rows().select("event_data", "event_time")))
+    text = F.to_json(F.struct("doc", "has_id"))
+    assert Counter(map(tuple, runs.documents().select(text).collect())) == Counter(map(tuple, everything.select(text).collect()))
+
+
 def test_second_landing_appends_nothing(spark, small_dir, scratch):
     first = jobs.land_archive_files(spark, small_dir, scratch)
     assert first.count() > 0
